@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskbook.functions.numeric import normal_constants
+from riskbook.session import spread
 from riskbook.operators.market import (
     DEFAULT_CONFIDENCE,
     DEFAULT_HORIZON,
@@ -103,7 +104,7 @@ def rolling_historical_var(
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         return rolling_quantile_block(pdf, window, prob, blk)
 
-    return rows.groupBy(PID, "block").applyInPandas(solve, _VAR_SCHEMA)
+    return spread(rows, PID, "block").groupBy(PID, "block").applyInPandas(solve, _VAR_SCHEMA)
 
 
 def rolling_parametric_var(
@@ -187,4 +188,4 @@ def rolling_scenario_var(
                 out[idx] = -linear_quantile(scale * sigma * z, prob)
             yield pd.DataFrame({PID: pdf[PID], "date": pdf["date"], "pos": pdf["pos"], "var": out})
 
-    return param_var.select(PID, "date", "pos", "sigma").mapInPandas(simulate, _VAR_SCHEMA)
+    return spread(param_var.select(PID, "date", "pos", "sigma"), PID, "date").mapInPandas(simulate, _VAR_SCHEMA)

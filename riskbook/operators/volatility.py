@@ -15,12 +15,13 @@ from itertools import accumulate
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskbook.functions.numeric import normal_constants
 from riskbook.operators.market import DEFAULT_CONFIDENCE, DEFAULT_HORIZON, DEFAULT_VALUE, PID
+from riskbook.session import spread
 
 LOG_2PI = math.log(2.0 * math.pi)
 
@@ -215,7 +216,7 @@ def garch_volatility(returns: DataFrame, scale: float = 100.0, min_returns: int
             }
         )
 
-    return returns.select(PID, "date", "pos", "r").groupBy(PID).applyInPandas(run, _GARCH_SCHEMA)
+    return spread(returns.select(PID, "date", "pos", "r"), PID).groupBy(PID).applyInPandas(run, _GARCH_SCHEMA)
 
 
 garch_var = vol_var
@@ -229,3 +230,210 @@ def standardized_residuals(returns: DataFrame, vol: DataFrame) -> DataFrame:
         .withColumn("z_resid", F.col("r") / F.col("vol"))
         .select(PID, "date", "r", "vol", "z_resid")
     )
+
+
+# ---- filtered historical simulation ---------------------------------------------
+
+
+STEP_SIZES = np.array([1.0, 0.5, 0.25, 0.125, 0.0625, 0.03125, 0.0078125])
+
+
+def _batch_loglik(theta: np.ndarray, y2t: np.ndarray, v0: np.ndarray) -> np.ndarray:
+    """Gaussian log-likelihood of many windows at once.
+
+    ``y2t`` is time-major (n, d); ``theta`` is (..., d, 3) so several candidate
+    parameter sets per window are evaluated in the same pass.
+    """
+    om, a, b = theta[..., 0], theta[..., 1], theta[..., 2]
+    s2 = np.broadcast_to(v0, om.shape).copy()
+    acc = np.log(s2) + y2t[0] / s2
+    for t in range(1, y2t.shape[0]):
+        s2 = om + a * y2t[t - 1] + b * s2
+        acc += np.log(s2) + y2t[t] / s2
+    return -0.5 * (acc + y2t.shape[0] * LOG_2PI)
+
+
+def _batch_scores(theta: np.ndarray, y2t: np.ndarray, v0: np.ndarray):
+    """Log-likelihood, gradient and outer-product (BHHH) matrix per window."""
+    n, d = y2t.shape
+    om, a, b = theta[:, 0], theta[:, 1], theta[:, 2]
+    s2 = v0.copy()
+    d_om = np.zeros(d)
+    d_a = np.zeros(d)
+    d_b = np.zeros(d)
+    grad = np.zeros((3, d))
+    outer = np.zeros((6, d))
+    acc = np.log(s2) + y2t[0] / s2
+    for t in range(1, n):
+        prev = s2
+        d_om = 1.0 + b * d_om
+        d_a = y2t[t - 1] + b * d_a
+        d_b = prev + b * d_b
+        s2 = om + a * y2t[t - 1] + b * prev
+        inv = 1.0 / s2
+        acc += np.log(s2) + y2t[t] * inv
+        k = -0.5 * inv * (1.0 - y2t[t] * inv)
+        g0, g1, g2 = k * d_om, k * d_a, k * d_b
+        grad[0] += g0
+        grad[1] += g1
+        grad[2] += g2
+        outer[0] += g0 * g0
+        outer[1] += g0 * g1
+        outer[2] += g0 * g2
+        outer[3] += g1 * g1
+        outer[4] += g1 * g2
+        outer[5] += g2 * g2
+    full = np.empty((d, 3, 3))
+    for (i, j), row in zip(((0, 0), (0, 1), (0, 2), (1, 1), (1, 2), (2, 2)), outer):
+        full[:, i, j] = row
+        full[:, j, i] = row
+    return -0.5 * (acc + n * LOG_2PI), grad.T, full
+
+
+def _project(theta: np.ndarray, v0: np.ndarray) -> np.ndarray:
+    out = theta.copy()
+    out[..., 0] = np.maximum(out[..., 0], 1e-10 * v0)
+    out[..., 1:] = np.maximum(out[..., 1:], 0.0)
+    total = out[..., 1] + out[..., 2]
+    factor = np.where(total > 0.9999, 0.9999 / np.maximum(total, 1e-300), 1.0)
+    out[..., 1] *= factor
+    out[..., 2] *= factor
+    return out
+
+
+def fit_garch_windows(y: np.ndarray, iterations: int = 25, tol: float = 1e-8):
+    """Fit zero-mean GARCH(1,1) to every row of ``y`` at once with BHHH steps.
+
+    Each iteration evaluates a ladder of step sizes in one pass and keeps the
+    best improving one per window.  Every window starts from the same rule -
+    omega = 5% of its mean square, alpha = 0.05, beta = 0.90 - so a window's
+    fit does not depend on which other windows share the batch.
+
+    Returns (theta[d, 3], loglik[d], start_var[d]).
+    """
+    y2t = np.ascontiguousarray((y * y).T)
+    v0 = np.maximum(y2t.mean(axis=0), 1e-12)
+    d = len(v0)
+    theta = np.column_stack([0.05 * v0, np.full(d, 0.05), np.full(d, 0.90)])
+    active = np.ones(d, dtype=bool)
+    ll, grad, outer = _batch_scores(theta, y2t, v0)
+    ridge = np.eye(3) * 1e-12
+    for _ in range(iterations):
+        if not active.any():
+            break
+        step = np.linalg.solve(outer + ridge, grad[..., None])[..., 0]
+        step[~np.isfinite(step)] = 0.0
+        cands = _project(theta[None] + STEP_SIZES[:, None, None] * step[None], v0[None])
+        cand_ll = _batch_loglik(cands, y2t, v0)
+        cand_ll[~np.isfinite(cand_ll)] = -np.inf
+        best = np.argmax(cand_ll, axis=0)
+        best_ll = cand_ll[best, np.arange(d)]
+        better = active & (best_ll > ll)
+        gain = np.where(better, best_ll - ll, 0.0)
+        theta[better] = cands[best, np.arange(d)][better]
+        active &= better & (gain > tol * (1.0 + np.abs(ll)))
+        ll, grad, outer = _batch_scores(theta, y2t, v0)
+    return theta, ll, v0
+
+
+def fhs_window_var(y: np.ndarray, theta, v0: float, rng: np.random.Generator, paths: int, horizon: int,
+                   value: float, scale: float, prob: float) -> float:
+    """Bootstrap ``paths`` h-step paths from the window's standardised residuals."""
+    om, a, b = theta
+    s2 = garch_variance((om, a, b), y * y, v0)
+    resid = y / np.sqrt(s2)
+    var_next = om + a * y[-1] ** 2 + b * s2[-1]
+    idx = rng.integers(0, len(y), size=(paths, horizon))
+    level = np.full(paths, var_next)
+    pnl = np.zeros(paths)
+    for step in range(horizon):
+        shock = resid[idx[:, step]] * np.sqrt(level)
+        pnl += value * shock / scale
+        level = om + a * shock * shock + b * level
+    n = paths
+    hq = (n - 1) * prob
+    lo = int(math.floor(hq))
+    hi = min(lo + 1, n - 1)
+    part = np.partition(pnl, [lo, hi])
+    return -float(part[lo] + (part[hi] - part[lo]) * (hq - lo))
+
+
+_FHS_SCHEMA = T.StructType(
+    [
+        T.StructField(PID, T.StringType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("pos", T.IntegerType()),
+        T.StructField("var", T.DoubleType()),
+        T.StructField("omega", T.DoubleType()),
+        T.StructField("alpha", T.DoubleType()),
+        T.StructField("beta", T.DoubleType()),
+    ]
+)
+
+
+def filtered_historical_var(
+    returns: DataFrame,
+    window: int = 1_000,
+    value: float = DEFAULT_VALUE,
+    horizon: int = DEFAULT_HORIZON,
+    confidence: float = DEFAULT_CONFIDENCE,
+    paths: int = 2_000,
+    scale: float = 100.0,
+    seed: int = 7,
+    block: int = 1024,
+) -> DataFrame:
+    """FHS VaR at each forecast date w <= i <= N-h-1: refit GARCH on returns
+    i-w..i-1 (scaled by ``scale``), filter them to standardised residuals and
+    bootstrap ``paths`` h-step paths from the one-step variance forecast.
+
+    Forecast dates are cut into blocks; each block is grouped with the w
+    returns before it, so memory per task is bounded and one long series is
+    spread over many tasks.  All fits of a block run as one vectorised batch.
+    """
+    from riskbook.operators.rolling import draw_key
+
+    prob = 1.0 - confidence
+    rows = (
+        returns.select(PID, "date", "pos", "r")
+        .withColumn("_n", F.count("*").over(Window.partitionBy(PID)))
+        .withColumn(
+            "block",
+            F.explode(
+                F.sequence(F.floor(F.col("pos") / block).cast("int"), F.floor((F.col("pos") + window) / block).cast("int"))
+            ),
+        )
+    )
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("pos")
+        pos = pdf["pos"].to_numpy(dtype=np.int64)
+        r = pdf["r"].to_numpy(dtype=np.float64)
+        b = int(pdf["block"].iloc[0])
+        n_total = int(pdf["_n"].iloc[0])
+        empty = pd.DataFrame(columns=[f.name for f in _FHS_SCHEMA.fields])
+        if len(r) <= window:
+            return empty
+        k = np.arange(window, len(r))
+        own = (
+            (pos[k] >= b * block) & (pos[k] < (b + 1) * block)
+            & (pos[k] - pos[k - window] == window) & (pos[k] <= n_total - horizon - 1)
+        )
+        k = k[own]
+        if len(k) == 0:
+            return empty
+        windows = np.lib.stride_tricks.sliding_window_view(r, window)[k - window] * scale
+        theta, _, v0 = fit_garch_windows(windows)
+        pids = pdf[PID].to_numpy()[k]
+        dates = pdf["date"].to_numpy()[k]
+        out = np.empty(len(k))
+        for j in range(len(k)):
+            rng = np.random.Generator(np.random.Philox(key=draw_key(seed, "fhs", pids[j], dates[j])))
+            out[j] = fhs_window_var(windows[j], theta[j], v0[j], rng, paths, horizon, value, scale, prob)
+        return pd.DataFrame(
+            {
+                PID: pids, "date": dates, "pos": pos[k].astype(np.int32), "var": out,
+                "omega": theta[:, 0] / scale**2, "alpha": theta[:, 1], "beta": theta[:, 2],
+            }
+        )
+
+    return spread(rows, PID, "block").groupBy(PID, "block").applyInPandas(solve, _FHS_SCHEMA)

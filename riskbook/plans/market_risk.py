@@ -211,3 +211,131 @@ def historical_var_backtest(spark: SparkSession, base_dir: str, p: RiskParams =
     forward = mk.forward_pnl(returns, p.value, p.horizon)
     pairs = forecast.join(forward.select(PID, "date", "pnl"), [PID, "date"]).withColumn("method", F.lit("historical"))
     return bt.kupiec(pairs, p.confidence).select(PID, "n", "x", "kupiec_lr")
+
+
+# ---- Monte Carlo, volatility models and the six-method job -----------------
+
+
+def _scenarios(spark: SparkSession, base_dir: str, sizes, p: RiskParams = DEFAULTS) -> DataFrame:
+    from riskbook.operators import scenarios as sc
+
+    prices, positions = load_market(spark, base_dir)
+    asset_returns = mk.log_returns(mk.aligned_prices(prices, positions))
+    loadings = sc.factor_loadings(mk.covariance_matrix(asset_returns), mk.holdings(positions))
+    pnl = sc.scenario_pnl(loadings, sizes, p.value, p.horizon, p.seed)
+    return sc.scenario_var(pnl, p.confidence)
+
+
+def scenario_var(spark: SparkSession, base_dir: str, p: RiskParams = DEFAULTS) -> DataFrame:
+    return _scenarios(spark, base_dir, (p.scenarios,), p).select(PID, "n_scenarios", "var", "es")
+
+
+def scenario_convergence(spark: SparkSession, base_dir: str, p: RiskParams = DEFAULTS) -> DataFrame:
+    from riskbook.operators.scenarios import CONVERGENCE_SIZES
+
+    return _scenarios(spark, base_dir, CONVERGENCE_SIZES, p).select(PID, "n_scenarios", "var")
+
+
+def risk_summary(spark: SparkSession, base_dir: str, p: RiskParams = DEFAULTS) -> DataFrame:
+    """VaR and ES by method: historical, parametric and Monte Carlo."""
+    returns = returns_of(spark, base_dir)
+    trailing = mk.trailing_pnl(returns, p.value, p.horizon)
+    hist = mk.empirical_es(trailing, mk.historical_var(trailing, p.confidence)).select(
+        PID, F.lit("historical").alias("method"), "var", "es"
+    )
+    pv = mk.parametric_var(returns, p.value, p.horizon, p.confidence)
+    param = pv.join(mk.parametric_es(pv, p.value, p.horizon, p.confidence).select(PID, "es"), PID).select(
+        PID, F.lit("parametric").alias("method"), "var", "es"
+    )
+    mc = scenario_var(spark, base_dir, p).select(PID, F.lit("monte_carlo").alias("method"), "var", "es")
+    return hist.unionByName(param).unionByName(mc)
+
+
+def ewma_volatility(spark: SparkSession, base_dir: str, p: RiskParams = DEFAULTS) -> DataFrame:
+    from riskbook.operators import volatility as vol
+
+    return vol.ewma_volatility(returns_of(spark, base_dir), p.ewma_lambda, p.ewma_seed_returns).select(
+        PID, "date", "vol"
+    )
+
+
+def ewma_var(spark: SparkSession, base_dir: str, p: RiskParams = DEFAULTS) -> DataFrame:
+    from riskbook.operators import volatility as vol
+
+    v = vol.ewma_volatility(returns_of(spark, base_dir), p.ewma_lambda, p.ewma_seed_returns)
+    return vol.ewma_var(v, p.value, p.horizon, p.confidence).select(PID, "date", "vol", "var")
+
+
+def garch_volatility(spark: SparkSession, base_dir: str) -> DataFrame:
+    from riskbook.operators import volatility as vol
+
+    return vol.garch_volatility(returns_of(spark, base_dir)).drop("pos")
+
+
+def garch_var(spark: SparkSession, base_dir: str, p: RiskParams = DEFAULTS) -> DataFrame:
+    from riskbook.operators import volatility as vol
+
+    g = vol.garch_volatility(returns_of(spark, base_dir))
+    return vol.garch_var(g, p.value, p.horizon, p.confidence).select(PID, "date", "var")
+
+
+def standardized_residuals(spark: SparkSession, base_dir: str) -> DataFrame:
+    from riskbook.operators import volatility as vol
+
+    returns = returns_of(spark, base_dir)
+    return vol.standardized_residuals(returns, vol.garch_volatility(returns))
+
+
+def filtered_historical_var(spark: SparkSession, base_dir: str, p: RiskParams = DEFAULTS) -> DataFrame:
+    from riskbook.operators import volatility as vol
+
+    return vol.filtered_historical_var(
+        returns_of(spark, base_dir), p.window, p.value, p.horizon, p.confidence, seed=p.seed
+    ).select(PID, "date", "var", "omega", "alpha", "beta")
+
+
+def all_forecasts(returns: DataFrame, p: RiskParams = DEFAULTS) -> dict[str, DataFrame]:
+    """Forecasts of the six methods over one (persisted) return series."""
+    from riskbook.operators import volatility as vol
+
+    forecasts = base_forecasts(returns, p)
+    parametric = forecasts["parametric"]
+    forecasts["monte_carlo"] = rl.rolling_scenario_var(
+        parametric, p.scenarios, p.value, p.horizon, p.confidence, p.seed
+    )
+    forecasts["garch"] = vol.garch_var(vol.garch_volatility(returns), p.value, p.horizon, p.confidence)
+    forecasts["fhs"] = vol.filtered_historical_var(
+        returns, p.window, p.value, p.horizon, p.confidence, seed=p.seed
+    )
+    return forecasts
+
+
+def garch_var_backtest(spark: SparkSession, base_dir: str, p: RiskParams = DEFAULTS) -> DataFrame:
+    from riskbook.operators import volatility as vol
+
+    returns = cut_lineage(returns_of(spark, base_dir))
+    forecasts = base_forecasts(returns, p)
+    forecasts["garch"] = vol.garch_var(vol.garch_volatility(returns), p.value, p.horizon, p.confidence)
+    forward = mk.forward_pnl(returns, p.value, p.horizon)
+    pairs = bt.align_backtest(forward, forecasts, common=("historical", "parametric"))
+    return bt.backtest_report(cut_lineage(pairs.where(F.col("method") == "garch")), p.horizon, p.confidence)
+
+
+def var_model_backtest(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                       p: RiskParams = DEFAULTS) -> DataFrame:
+    """Whole market-risk job: six VaR methods, aligned with forward PnL on the
+    common dates, each backtested for coverage, zones and independence.
+
+    The portfolio return series is materialised once and shared by every
+    model; the aligned pairs and the report are written under ``out_dir``.
+    """
+    from riskbook.session import run_dir
+
+    out = out_dir or run_dir(spark, "var_model_backtest")
+    returns = cut_lineage(returns_of(spark, base_dir))
+    forward = mk.forward_pnl(returns, p.value, p.horizon)
+    pairs = bt.align_backtest(forward, all_forecasts(returns, p), common=("historical", "parametric"))
+    pairs.write.parquet(f"{out}/backtest_pairs")
+    report = bt.backtest_report(spark.read.parquet(f"{out}/backtest_pairs"), p.horizon, p.confidence)
+    report.write.parquet(f"{out}/backtest_report")
+    return spark.read.parquet(f"{out}/backtest_report")

@@ -44,3 +44,24 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(shared_dir(df.sparkSession) + "/checkpoints")
     return df.checkpoint(eager=True)
+
+
+def compute_partitions(spark: SparkSession) -> int:
+    """Partitions for CPU-heavy grouped Python stages: at least four per core,
+    so groups hash evenly over the cores even when the input is small."""
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    try:
+        cores = spark.sparkContext.defaultParallelism
+    except Exception:
+        cores = shuffle
+    return max(shuffle, 4 * cores)
+
+
+def spread(df: DataFrame, *cols: str) -> DataFrame:
+    """Hash-partition ``df`` by ``cols`` into ``compute_partitions`` parts.
+
+    The partition count is explicit, so adaptive execution keeps it instead of
+    coalescing a small but compute-heavy input into a few tasks; a following
+    groupBy on the same columns reuses this partitioning.
+    """
+    return df.repartition(compute_partitions(df.sparkSession), *cols)
