@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskbook.operators import signals as sg
 from riskbook.session import read_table
@@ -43,3 +44,32 @@ def round_to_tick(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def take_profit(spark: SparkSession, base_dir: str) -> DataFrame:
     return sg.take_profit(read_table(spark, base_dir, "fills"))
+
+
+def surge_signal_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the streaming surge job over the ``ticks`` table read as a stream
+    and return the selections it appended to its signals table.
+
+    A control stream carries one end-of-input marker (see
+    ``surge.end_of_input_marker``) so the watermark passes the last session
+    and its state closes; without it the last session would wait for the next
+    day's ticks, as it does in a live feed.
+    """
+    from riskbook.session import run_dir
+    from riskbook.streaming import surge
+
+    out = out_dir or run_dir(spark, "surge_signal_stream")
+    reader = spark.readStream.schema(surge.TICK_SCHEMA).option("pathGlobFilter", "ticks.parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    ticks = reader.parquet(base_dir)
+    control_dir = f"{out}/control"
+    end_marker = surge.end_of_input_marker(spark)
+    end_marker.write.parquet(control_dir)
+    control = spark.readStream.schema(surge.TICK_SCHEMA).parquet(control_dir)
+    query = surge.start_surge_stream(ticks.unionByName(control), out)
+    query.awaitTermination()
+    late = surge.late_ticks(query)
+    spark.createDataFrame([(late,)], "late_ticks long").write.mode("overwrite").parquet(f"{out}/late_ticks")
+    return surge.read_selections(spark, out)
