@@ -48,17 +48,17 @@ trail AS (
          1000000.0 * sum(r) OVER w AS pnl, count(r) OVER w AS n_in
   FROM rets WINDOW w AS (PARTITION BY portfolio_id ORDER BY pos ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
 ),
-trailing AS (SELECT portfolio_id, date, pos, pnl FROM trail WHERE n_in = 5),
+trail_pnl AS (SELECT portfolio_id, date, pos, pnl FROM trail WHERE n_in = 5),
 fwd AS (
   SELECT portfolio_id, date, pos,
          1000000.0 * sum(r) OVER w AS pnl, count(r) OVER w AS n_in
   FROM rets WINDOW w AS (PARTITION BY portfolio_id ORDER BY pos ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
 ),
-forward AS (SELECT portfolio_id, date, pos, pnl FROM fwd WHERE n_in = 5),
+fwd_pnl AS (SELECT portfolio_id, date, pos, pnl FROM fwd WHERE n_in = 5),
 rhist AS (
   SELECT portfolio_id, date, pos,
          -quantile_cont(pnl, 0.01) OVER w AS var, count(pnl) OVER w AS n_in
-  FROM trailing WINDOW w AS (PARTITION BY portfolio_id ORDER BY pos ROWS BETWEEN 1000 PRECEDING AND 1 PRECEDING)
+  FROM trail_pnl WINDOW w AS (PARTITION BY portfolio_id ORDER BY pos ROWS BETWEEN 1000 PRECEDING AND 1 PRECEDING)
 ),
 rolling_hist AS (SELECT portfolio_id, date, var FROM rhist WHERE n_in = 1000)
 """
@@ -69,22 +69,22 @@ LOG_RETURNS_SQL = f"WITH {_CHAIN} SELECT portfolio_id, asset_id, date, r FROM as
 
 PORTFOLIO_RETURNS_SQL = f"WITH {_CHAIN} SELECT portfolio_id, date, pos, r FROM rets"
 
-TRAILING_PNL_SQL = f"WITH {_CHAIN} SELECT portfolio_id, date, pnl FROM trailing"
+TRAILING_PNL_SQL = f"WITH {_CHAIN} SELECT portfolio_id, date, pnl FROM trail_pnl"
 
-FORWARD_PNL_SQL = f"WITH {_CHAIN} SELECT portfolio_id, date, pnl FROM forward"
+FORWARD_PNL_SQL = f"WITH {_CHAIN} SELECT portfolio_id, date, pnl FROM fwd_pnl"
 
 HISTORICAL_VAR_SQL = f"""WITH {_CHAIN}
-SELECT portfolio_id, count(*) AS n, -quantile_cont(pnl, 0.01) AS var FROM trailing GROUP BY portfolio_id"""
+SELECT portfolio_id, count(*) AS n, -quantile_cont(pnl, 0.01) AS var FROM trail_pnl GROUP BY portfolio_id"""
 
 PARAMETRIC_VAR_SQL = f"""WITH {_CHAIN}
 SELECT portfolio_id, stddev_samp(r) AS sigma, stddev_samp(r) * {_PARAM_SCALE!r} AS var
 FROM rets GROUP BY portfolio_id HAVING count(r) >= 2"""
 
 EMPIRICAL_ES_SQL = f"""WITH {_CHAIN},
-hv AS (SELECT portfolio_id, -quantile_cont(pnl, 0.01) AS var FROM trailing GROUP BY portfolio_id)
+hv AS (SELECT portfolio_id, -quantile_cont(pnl, 0.01) AS var FROM trail_pnl GROUP BY portfolio_id)
 SELECT t.portfolio_id, hv.var, count(*) FILTER (WHERE t.pnl <= -hv.var) AS n_tail,
        -avg(t.pnl) FILTER (WHERE t.pnl <= -hv.var) AS es
-FROM trailing t JOIN hv USING (portfolio_id) GROUP BY t.portfolio_id, hv.var"""
+FROM trail_pnl t JOIN hv USING (portfolio_id) GROUP BY t.portfolio_id, hv.var"""
 
 ROLLING_HISTORICAL_VAR_SQL = f"WITH {_CHAIN} SELECT portfolio_id, date, var FROM rolling_hist"
 
@@ -98,7 +98,7 @@ FROM rp WHERE pos >= 1000 AND pos <= n_rows - 6"""
 
 HISTORICAL_VAR_BACKTEST_SQL = f"""WITH {_CHAIN},
 pairs AS (
-  SELECT h.portfolio_id, h.var, f.pnl FROM rolling_hist h JOIN forward f USING (portfolio_id, date)
+  SELECT h.portfolio_id, h.var, f.pnl FROM rolling_hist h JOIN fwd_pnl f USING (portfolio_id, date)
 ),
 counts AS (
   SELECT portfolio_id, count(*) AS n, count(*) FILTER (WHERE pnl < -var) AS x FROM pairs GROUP BY portfolio_id
