@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from riskbook.operators import credit as cr
 from riskbook.session import cut_lineage, read_table, run_dir
 from riskbook.sources import filings as fl
-from riskbook.sources.delimited import write_delimited
+from riskbook.sources import delimited as dl
 
 
 @dataclass
@@ -209,7 +209,7 @@ def credit_filing_collect(spark: SparkSession, base_dir: str, out_dir: str | Non
     firms = cr.universe_firms(inp.master)
     firms.join(errors.select("corp_code").distinct(), "corp_code", "left_semi").write.parquet(f"{out}/excluded_firms")
     complete = cr.complete_firms(inp.lines, errors, inp.master)
-    write_delimited(complete, f"{out}/filing_lines_csv")
+    dl.write_delimited(complete, f"{out}/filing_lines_csv")
     return spark.read.parquet(_write(complete, f"{out}/filing_lines"))
 
 
@@ -222,14 +222,24 @@ def credit_panel_build(spark: SparkSession, base_dir: str, out_dir: str | None =
     """Whole feature job: checks the panel key is unique, writes the feature
     table as UTF-8 CSV with a header, and returns the panel."""
     out = out_dir or run_dir(spark, "credit_panel_build")
-    features = features_of(spark, base_dir)
+    features = cut_lineage(features_of(spark, base_dir))
     dupes = features.groupBy("corp_code", "bsns_year").count().where(F.col("count") > 1).limit(1).count()
     if dupes:
         raise ValueError("feature panel has a repeated (corp_code, bsns_year)")
-    write_delimited(features, f"{out}/credit_features_csv")
+    dl.write_delimited(features, f"{out}/credit_features_csv")
     return features
 
 
+def write_delimited(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the credit feature panel as UTF-8 CSV with a header and no index
+    column, and return the rows read back from the written files with the
+    panel's schema, so the export can be compared with the panel itself."""
+    out = out_dir or run_dir(spark, "write_delimited")
+    features = cut_lineage(features_of(spark, base_dir))
+    path = dl.write_delimited(features, f"{out}/credit_features_csv")
+    return dl.read_delimited(spark, path, features.schema)
+
+
 def credit_scorecard_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole scoring job: writes yearly weak-signal rates, the bucket
     distribution, the firm risk summary and the watchlist; returns the
