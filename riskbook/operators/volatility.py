@@ -238,19 +238,33 @@ def standardized_residuals(returns: DataFrame, vol: DataFrame) -> DataFrame:
 STEP_SIZES = np.array([1.0, 0.5, 0.25, 0.125, 0.0625, 0.03125, 0.0078125])
 
 
-def _batch_loglik(theta: np.ndarray, y2t: np.ndarray, v0: np.ndarray) -> np.ndarray:
+def _batch_loglik(theta: np.ndarray, y2t: np.ndarray, v0: np.ndarray, chunk: int = 8) -> np.ndarray:
     """Gaussian log-likelihood of many windows at once.
 
     ``y2t`` is time-major (n, d); ``theta`` is (..., d, 3) so several candidate
-    parameter sets per window are evaluated in the same pass.
+    parameter sets per window are evaluated in the same pass.  Log-variances
+    are summed as the log of ``chunk``-step products, which keeps the pass
+    cheap while the products stay far inside the float range.
     """
     om, a, b = theta[..., 0], theta[..., 1], theta[..., 2]
     s2 = np.broadcast_to(v0, om.shape).copy()
-    acc = np.log(s2) + y2t[0] / s2
+    ratio = y2t[0] / s2
+    logsum = np.log(s2)
+    prod = np.ones_like(s2)
+    tmp = np.empty_like(s2)
     for t in range(1, y2t.shape[0]):
-        s2 = om + a * y2t[t - 1] + b * s2
-        acc += np.log(s2) + y2t[t] / s2
-    return -0.5 * (acc + y2t.shape[0] * LOG_2PI)
+        np.multiply(b, s2, out=s2)
+        s2 += om
+        np.multiply(a, y2t[t - 1], out=tmp)
+        s2 += tmp
+        np.divide(y2t[t], s2, out=tmp)
+        ratio += tmp
+        prod *= s2
+        if t % chunk == 0:
+            logsum += np.log(prod)
+            prod.fill(1.0)
+    logsum += np.log(prod)
+    return -0.5 * (logsum + ratio + y2t.shape[0] * LOG_2PI)
 
 
 def _batch_scores(theta: np.ndarray, y2t: np.ndarray, v0: np.ndarray):
@@ -315,35 +329,54 @@ def fit_garch_windows(y: np.ndarray, iterations: int = 25, tol: float = 1e-8):
     v0 = np.maximum(y2t.mean(axis=0), 1e-12)
     d = len(v0)
     theta = np.column_stack([0.05 * v0, np.full(d, 0.05), np.full(d, 0.90)])
-    active = np.ones(d, dtype=bool)
     ll, grad, outer = _batch_scores(theta, y2t, v0)
     ridge = np.eye(3) * 1e-12
+    # Windows still improving; converged ones drop out of the later passes.
+    idx = np.arange(d)
     for _ in range(iterations):
-        if not active.any():
+        if len(idx) == 0:
             break
-        step = np.linalg.solve(outer + ridge, grad[..., None])[..., 0]
+        sub_y2t, sub_v0, m = y2t[:, idx], v0[idx], len(idx)
+        step = np.linalg.solve(outer[idx] + ridge, grad[idx][..., None])[..., 0]
         step[~np.isfinite(step)] = 0.0
-        cands = _project(theta[None] + STEP_SIZES[:, None, None] * step[None], v0[None])
-        cand_ll = _batch_loglik(cands, y2t, v0)
+        cands = _project(theta[idx][None] + STEP_SIZES[:, None, None] * step[None], sub_v0[None])
+        cand_ll = _batch_loglik(cands, sub_y2t, sub_v0)
         cand_ll[~np.isfinite(cand_ll)] = -np.inf
         best = np.argmax(cand_ll, axis=0)
-        best_ll = cand_ll[best, np.arange(d)]
-        better = active & (best_ll > ll)
-        gain = np.where(better, best_ll - ll, 0.0)
-        theta[better] = cands[best, np.arange(d)][better]
-        active &= better & (gain > tol * (1.0 + np.abs(ll)))
-        ll, grad, outer = _batch_scores(theta, y2t, v0)
+        best_ll = cand_ll[best, np.arange(m)]
+        better = best_ll > ll[idx]
+        gain = np.where(better, best_ll - ll[idx], 0.0)
+        theta[idx[better]] = cands[best, np.arange(m)][better]
+        keep = better & (gain > tol * (1.0 + np.abs(ll[idx])))
+        idx = idx[keep]
+        if len(idx):
+            ll[idx], grad[idx], outer[idx] = _batch_scores(theta[idx], y2t[:, idx], v0[idx])
+    # Scores of the final parameters for every window.
+    ll = _batch_loglik(theta, y2t, v0)
     return theta, ll, v0
 
 
-def fhs_window_var(y: np.ndarray, theta, v0: float, rng: np.random.Generator, paths: int, horizon: int,
-                   value: float, scale: float, prob: float) -> float:
-    """Bootstrap ``paths`` h-step paths from the window's standardised residuals."""
+def filtered_paths(y: np.ndarray, theta: np.ndarray, v0: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """GARCH variance filter of many windows at once (rows of ``y``).
+
+    Returns the standardised residuals (same shape as ``y``) and each window's
+    one-step-ahead variance forecast.
+    """
+    y2t = np.ascontiguousarray((y * y).T)
+    om, a, b = theta[:, 0], theta[:, 1], theta[:, 2]
+    s2 = np.empty_like(y2t)
+    s2[0] = v0
+    for t in range(1, y2t.shape[0]):
+        s2[t] = om + a * y2t[t - 1] + b * s2[t - 1]
+    resid = y / np.sqrt(s2.T)
+    return resid, om + a * y2t[-1] + b * s2[-1]
+
+
+def fhs_window_var(resid: np.ndarray, var_next: float, theta, rng: np.random.Generator, paths: int,
+                   horizon: int, value: float, scale: float, prob: float) -> float:
+    """Bootstrap ``paths`` h-step paths from one window's standardised residuals."""
     om, a, b = theta
-    s2 = garch_variance((om, a, b), y * y, v0)
-    resid = y / np.sqrt(s2)
-    var_next = om + a * y[-1] ** 2 + b * s2[-1]
-    idx = rng.integers(0, len(y), size=(paths, horizon))
+    idx = rng.integers(0, len(resid), size=(paths, horizon))
     level = np.full(paths, var_next)
     pnl = np.zeros(paths)
     for step in range(horizon):
@@ -423,12 +456,13 @@ def filtered_historical_var(
             return empty
         windows = np.lib.stride_tricks.sliding_window_view(r, window)[k - window] * scale
         theta, _, v0 = fit_garch_windows(windows)
+        resid, var_next = filtered_paths(windows, theta, v0)
         pids = pdf[PID].to_numpy()[k]
         dates = pdf["date"].to_numpy()[k]
         out = np.empty(len(k))
         for j in range(len(k)):
             rng = np.random.Generator(np.random.Philox(key=draw_key(seed, "fhs", pids[j], dates[j])))
-            out[j] = fhs_window_var(windows[j], theta[j], v0[j], rng, paths, horizon, value, scale, prob)
+            out[j] = fhs_window_var(resid[j], var_next[j], theta[j], rng, paths, horizon, value, scale, prob)
         return pd.DataFrame(
             {
                 PID: pids, "date": dates, "pos": pos[k].astype(np.int32), "var": out,

@@ -66,7 +66,7 @@ def surge_signal_stream(spark: SparkSession, base_dir: str, out_dir: str | None
     ticks = reader.parquet(base_dir)
     control_dir = f"{out}/control"
     end_marker = surge.end_of_input_marker(spark)
-    end_marker.write.parquet(control_dir)
+    end_marker.write.mode("ignore").parquet(control_dir)
     control = spark.readStream.schema(surge.TICK_SCHEMA).parquet(control_dir)
     query = surge.start_surge_stream(ticks.unionByName(control), out)
     query.awaitTermination()
