@@ -29,6 +29,23 @@ CASES = [
     (credit.large_cap_universe, credit_sql.LARGE_CAP_UNIVERSE_SQL, 1e-12),
     (credit.company_registry, credit_sql.COMPANY_REGISTRY_SQL, 1e-12),
     (credit.filing_errors, credit_sql.FILING_ERRORS_SQL, 1e-12),
+    (credit.firm_master, credit_sql.FIRM_MASTER_SQL, 1e-9),
+    (credit.ingest_manifest, credit_sql.INGEST_MANIFEST_SQL, 1e-9),
+    (credit.filing_lines, credit_sql.FILING_LINES_SQL, 1e-9),
+    (credit.complete_firms, credit_sql.COMPLETE_FIRMS_SQL, 1e-9),
+    (credit.core_accounts, credit_sql.CORE_ACCOUNTS_SQL, 1e-9),
+    (credit.map_accounts, credit_sql.MAP_ACCOUNTS_SQL, 1e-9),
+    (credit.priority_dedupe, credit_sql.PRIORITY_DEDUPE_SQL, 1e-9),
+    (credit.firm_year_panel, credit_sql.FIRM_YEAR_PANEL_SQL, 1e-9),
+    (credit.credit_ratios, credit_sql.CREDIT_RATIOS_SQL, 1e-9),
+    (credit.credit_panel_build, credit_sql.CREDIT_PANEL_BUILD_SQL, 1e-9),
+    (credit.account_coverage, credit_sql.ACCOUNT_COVERAGE_SQL, 1e-9),
+    (credit.account_search, credit_sql.ACCOUNT_SEARCH_SQL, 1e-9),
+    (credit.weak_signals, credit_sql.WEAK_SIGNALS_SQL, 1e-9),
+    (credit.risk_scorecard, credit_sql.RISK_SCORECARD_SQL, 1e-9),
+    (credit.bucket_distribution, credit_sql.BUCKET_DISTRIBUTION_SQL, 1e-9),
+    (credit.firm_risk_summary, credit_sql.FIRM_RISK_SUMMARY_SQL, 1e-9),
+    (credit.vulnerable_firms, credit_sql.VULNERABLE_FIRMS_SQL, 1e-9),
     (equity.stack_sources, equity_sql.STACK_SOURCES_SQL, 1e-12),
     (equity.parse_numbers, equity_sql.PARSE_NUMBERS_SQL, 1e-12),
     (equity.duplicate_keys, equity_sql.DUPLICATE_KEYS_SQL, 1e-12),
@@ -40,6 +57,9 @@ def test_matches_reference_sql(spark, sf001, query, sql, rel):
     assert_same(query(spark, sf001), sf001, sql, rel)
 
 
-@pytest.mark.parametrize("query,sql,rel", CASES[:3] + CASES[12:20], ids=[c[0].__name__ for c in CASES[:3] + CASES[12:20]])
+ODD = CASES[:3] + CASES[12:20] + [c for c in CASES if c[0].__name__ in ("filing_lines", "credit_panel_build", "risk_scorecard")]
+
+
+@pytest.mark.parametrize("query,sql,rel", ODD, ids=[c[0].__name__ for c in ODD])
 def test_matches_reference_sql_on_odd_rows(spark, data_root, query, sql, rel):
     assert_same(query(spark, f"{data_root}/odd"), f"{data_root}/odd", sql, rel)
