@@ -250,3 +250,68 @@ ranked AS (
 SELECT CAST(rank AS INTEGER) AS rank, corp_code, corp_name_master, high_risk_years, moderate_or_high_years,
        avg_distress_flag_count
 FROM ranked WHERE rank <= 10"""
+
+_SIGNAL_NAMES = ("weak_liquidity", "weak_quick_liquidity", "high_leverage", "negative_roa",
+                 "negative_operating_margin", "weak_finance_cost_coverage", "negative_cfo")
+_RATIO_NAMES = ("liabilities_to_assets", "equity_ratio", "current_ratio", "quick_ratio", "cash_ratio", "roa", "roe",
+                "operating_margin", "finance_cost_coverage", "cfo_to_assets", "cfo_to_liabilities")
+_EXTREME_RATIOS = ("current_ratio", "quick_ratio", "roe", "operating_margin", "finance_cost_coverage",
+                   "cfo_to_liabilities")
+
+WEAK_SIGNAL_RATES_SQL = f"""WITH {_FILING_CHAIN},
+long AS (UNPIVOT signals ON {', '.join(_SIGNAL_NAMES)} INTO NAME signal VALUE flag)
+SELECT bsns_year, signal, count(*) AS n_firm_years, avg(CAST(flag AS DOUBLE)) AS rate,
+       round_even(100 * avg(CAST(flag AS DOUBLE)), 4) AS pct
+FROM long GROUP BY bsns_year, signal"""
+
+WATCHLIST_HISTORY_SQL = f"""WITH {_FILING_CHAIN},
+ranked AS (
+  SELECT corp_code, row_number() OVER (ORDER BY high_risk_years DESC, moderate_or_high_years DESC,
+                                                avg_distress_flag_count DESC, corp_code) AS rank
+  FROM summary
+)
+SELECT corp_code, bsns_year, corp_name_master, industry_krx, flag_weak_liquidity, flag_high_leverage,
+       flag_weak_profitability, flag_weak_coverage, flag_negative_cashflow, distress_flag_count, risk_bucket,
+       current_ratio, liabilities_to_assets, roa, operating_margin, finance_cost_coverage, cfo_to_assets
+FROM scorecard WHERE corp_code IN (SELECT corp_code FROM ranked WHERE rank <= 10)"""
+
+_RATIO_LONG = " UNION ALL ".join(
+    f"SELECT corp_code, bsns_year, corp_name_master, industry_krx, '{r}' AS ratio, {r} AS value FROM ratios"
+    for r in _RATIO_NAMES
+)
+
+RATIO_SUMMARY_SQL = f"""WITH {_FILING_CHAIN},
+long AS ({_RATIO_LONG})
+SELECT ratio, count(value) AS count, round_even(avg(value), 4) AS mean, round_even(stddev_samp(value), 4) AS std,
+       round_even(min(value), 4) AS min, round_even(max(value), 4) AS max,
+       round_even(quantile_cont(value, 0.01), 4) AS p01, round_even(quantile_cont(value, 0.05), 4) AS p05,
+       round_even(quantile_cont(value, 0.25), 4) AS p25, round_even(quantile_cont(value, 0.50), 4) AS p50,
+       round_even(quantile_cont(value, 0.75), 4) AS p75, round_even(quantile_cont(value, 0.95), 4) AS p95,
+       round_even(quantile_cont(value, 0.99), 4) AS p99
+FROM long GROUP BY ratio"""
+
+YEARLY_MEDIANS_SQL = f"""WITH {_FILING_CHAIN},
+long AS ({_RATIO_LONG})
+SELECT bsns_year, ratio, count(value) AS n_values, median(value) AS median FROM long GROUP BY bsns_year, ratio"""
+
+_EXTREMES = f"""
+long AS ({_RATIO_LONG}),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY ratio ORDER BY value, corp_code, bsns_year) AS lo,
+            row_number() OVER (PARTITION BY ratio ORDER BY value DESC, corp_code, bsns_year) AS hi
+  FROM long WHERE value IS NOT NULL AND ratio IN ({', '.join(repr(r) for r in _EXTREME_RATIOS)})
+),
+extremes AS (
+  SELECT ratio, 'lowest' AS tail, CAST(lo AS INTEGER) AS rank, corp_code, bsns_year, corp_name_master, industry_krx, value
+  FROM ranked WHERE lo <= 5
+  UNION ALL
+  SELECT ratio, 'highest', CAST(hi AS INTEGER), corp_code, bsns_year, corp_name_master, industry_krx, value
+  FROM ranked WHERE hi <= 5
+)"""
+
+RATIO_EXTREMES_SQL = f"WITH {_FILING_CHAIN}, {_EXTREMES} SELECT * FROM extremes"
+
+EXTREME_COUNTS_SQL = f"""WITH {_FILING_CHAIN}, {_EXTREMES}
+SELECT corp_code, min(corp_name_master) AS corp_name_master, min(industry_krx) AS industry_krx,
+       count(*) AS n_extreme, count(*) FILTER (WHERE tail = 'lowest') AS n_lowest
+FROM extremes GROUP BY corp_code"""

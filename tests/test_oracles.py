@@ -46,6 +46,12 @@ CASES = [
     (credit.bucket_distribution, credit_sql.BUCKET_DISTRIBUTION_SQL, 1e-9),
     (credit.firm_risk_summary, credit_sql.FIRM_RISK_SUMMARY_SQL, 1e-9),
     (credit.vulnerable_firms, credit_sql.VULNERABLE_FIRMS_SQL, 1e-9),
+    (credit.weak_signal_rates, credit_sql.WEAK_SIGNAL_RATES_SQL, 1e-9),
+    (credit.watchlist_history, credit_sql.WATCHLIST_HISTORY_SQL, 1e-9),
+    (credit.ratio_summary, credit_sql.RATIO_SUMMARY_SQL, 1e-9),
+    (credit.yearly_medians, credit_sql.YEARLY_MEDIANS_SQL, 1e-9),
+    (credit.ratio_extremes, credit_sql.RATIO_EXTREMES_SQL, 1e-9),
+    (credit.extreme_counts, credit_sql.EXTREME_COUNTS_SQL, 1e-9),
     (equity.stack_sources, equity_sql.STACK_SOURCES_SQL, 1e-12),
     (equity.parse_numbers, equity_sql.PARSE_NUMBERS_SQL, 1e-12),
     (equity.duplicate_keys, equity_sql.DUPLICATE_KEYS_SQL, 1e-12),
