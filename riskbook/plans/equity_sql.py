@@ -34,3 +34,102 @@ SELECT 'filing_payloads', concat_ws('|', coalesce(corp_code, 'null'), coalesce(C
        count(*), count(*) - 1
 FROM filing_payloads GROUP BY corp_code, bsns_year HAVING count(*) > 1
 """
+
+# Any Unicode white space at either end, as the library strips it.
+_WS = r"[\t\n\x{0B}\f\r \p{Z}\x{feff}\x{200b}]"
+
+
+def _strip(c: str) -> str:
+    return "regexp_replace(" + c + ", '^" + _WS + "+|" + _WS + "+$', '', 'g')"
+
+
+def _notes(c: str) -> str:
+    return _strip("regexp_replace(" + _strip(c) + r", '\([^)]*\)', '', 'g')")
+
+
+_LISTING_NAMES = f"""
+names AS (
+  SELECT 'listings' AS source, ticker, as_of_date, name, {_strip('name')} AS clean_name FROM listings
+  UNION ALL
+  SELECT 'indicators', ticker, as_of_date, name, {_notes('name')} FROM indicators
+),
+per_name AS (
+  SELECT as_of_date, clean_name AS name, min(source) AS a, max(source) AS b
+  FROM names WHERE clean_name IS NOT NULL GROUP BY as_of_date, clean_name
+),
+mismatch AS (
+  SELECT as_of_date, name, a AS only_in, count(*) OVER (PARTITION BY as_of_date) AS n_mismatch
+  FROM per_name WHERE a = b
+)"""
+
+_TYPE = """CASE
+  WHEN coalesce(contains({n}, '스팩') OR regexp_matches({n}, '제[0-9]+호'), false) THEN '스팩'
+  WHEN coalesce(NOT ends_with({t}, '0'), false) THEN '우선주'
+  WHEN coalesce(ends_with({n}, '리츠'), false) THEN '리츠'
+  WHEN m.name IS NOT NULL THEN '기타'
+  ELSE '보통주' END"""
+
+CLEAN_NAMES_SQL = f"WITH {_LISTING_NAMES} SELECT source, ticker, as_of_date, name, clean_name FROM names"
+
+UNIVERSE_MISMATCH_SQL = f"WITH {_LISTING_NAMES} SELECT * FROM mismatch"
+
+CLASSIFY_SECURITY_SQL = f"""WITH {_LISTING_NAMES},
+keyed AS (SELECT ticker, as_of_date, min({_strip('name')}) AS name FROM listings GROUP BY ticker, as_of_date)
+SELECT k.ticker, k.as_of_date, k.name, {_TYPE.format(n='k.name', t='k.ticker')} AS security_type
+FROM keyed k LEFT JOIN mismatch m ON m.as_of_date = k.as_of_date AND m.name = k.name"""
+
+_ONE_PER_KEY = """
+l1 AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ticker, as_of_date ORDER BY market_cap DESC NULLS LAST,
+      close DESC NULLS LAST, name NULLS LAST, market NULLS LAST, industry NULLS LAST) AS rk FROM listings) WHERE rk = 1
+),
+i1 AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ticker, as_of_date ORDER BY close DESC NULLS LAST,
+      name NULLS LAST, eps NULLS LAST, forward_eps NULLS LAST, bps NULLS LAST, dps NULLS LAST) AS rk
+    FROM indicators) WHERE rk = 1
+)"""
+
+MERGE_LISTINGS_SQL = f"""WITH {_ONE_PER_KEY}
+SELECT coalesce(l.ticker, i.ticker) AS ticker, coalesce(l.as_of_date, i.as_of_date) AS as_of_date,
+       coalesce(l.name, i.name) AS name, coalesce(l.close, i.close) AS close, l.market, l.industry, l.market_cap,
+       i.eps, i.forward_eps, i.bps, i.dps, l.ticker IS NOT NULL AS in_listings, i.ticker IS NOT NULL AS in_indicators
+FROM l1 l FULL OUTER JOIN i1 i ON l.ticker = i.ticker AND l.as_of_date = i.as_of_date"""
+
+PROMOTE_NUMERIC_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, count({c}) AS n_values,
+       count(*) FILTER (WHERE {c} IS NOT NULL AND NOT coalesce(regexp_full_match({_strip(c)},
+         '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)'), false)) AS n_unparsed,
+       count(*) FILTER (WHERE {c} IS NOT NULL AND NOT coalesce(regexp_full_match({_strip(c)},
+         '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)'), false)) = 0 AS all_parse
+FROM indicators"""
+    for c in ("name", "eps", "forward_eps", "bps")
+)
+
+SECURITY_MASTER_LOAD_SQL = f"""WITH {_LISTING_NAMES}, {_ONE_PER_KEY},
+j AS (
+  SELECT coalesce(l.ticker, i.ticker) AS ticker, coalesce(l.as_of_date, i.as_of_date) AS as_of_date,
+         coalesce({_strip('l.name')}, {_notes('i.name')}) AS name, l.market,
+         coalesce(l.close, i.close) AS close, l.market_cap,
+         {_NUM.format(c='i.eps')} AS eps, {_NUM.format(c='i.forward_eps')} AS forward_eps,
+         {_NUM.format(c='i.bps')} AS bps, CAST(i.dps AS DOUBLE) AS dps
+  FROM l1 l FULL OUTER JOIN i1 i ON l.ticker = i.ticker AND l.as_of_date = i.as_of_date
+),
+master AS (
+  SELECT j.*, {_TYPE.format(n='j.name', t='j.ticker')} AS security_type
+  FROM j LEFT JOIN mismatch m ON m.as_of_date = j.as_of_date AND m.name = j.name
+)
+SELECT * FROM master"""
+
+LATEST_SNAPSHOT_SQL = SECURITY_MASTER_LOAD_SQL.replace(
+    "SELECT * FROM master",
+    "SELECT ticker, as_of_date, name, close, market_cap, dps FROM master "
+    "WHERE as_of_date = (SELECT max(as_of_date) FROM master) AND security_type = '보통주'",
+)
+
+DIVIDEND_YIELD_SQL = SECURITY_MASTER_LOAD_SQL.replace(
+    "SELECT * FROM master",
+    """SELECT ticker, as_of_date, 'DY' AS factor, v AS value FROM (
+  SELECT ticker, as_of_date, round_even(CAST(dps AS DOUBLE) / nullif(close, 0), 4) AS v FROM master
+  WHERE as_of_date = (SELECT max(as_of_date) FROM master) AND security_type = '보통주')
+WHERE v IS NULL OR v <> 0""",
+)

@@ -55,6 +55,14 @@ CASES = [
     (equity.stack_sources, equity_sql.STACK_SOURCES_SQL, 1e-12),
     (equity.parse_numbers, equity_sql.PARSE_NUMBERS_SQL, 1e-12),
     (equity.duplicate_keys, equity_sql.DUPLICATE_KEYS_SQL, 1e-12),
+    (equity.clean_names, equity_sql.CLEAN_NAMES_SQL, 1e-12),
+    (equity.universe_mismatch, equity_sql.UNIVERSE_MISMATCH_SQL, 1e-12),
+    (equity.classify_security, equity_sql.CLASSIFY_SECURITY_SQL, 1e-12),
+    (equity.merge_listings, equity_sql.MERGE_LISTINGS_SQL, 1e-12),
+    (equity.promote_numeric, equity_sql.PROMOTE_NUMERIC_SQL, 1e-12),
+    (equity.security_master_load, equity_sql.SECURITY_MASTER_LOAD_SQL, 1e-12),
+    (equity.latest_snapshot, equity_sql.LATEST_SNAPSHOT_SQL, 1e-12),
+    (equity.dividend_yield, equity_sql.DIVIDEND_YIELD_SQL, 1e-12),
 ]
 
 
@@ -63,7 +71,8 @@ def test_matches_reference_sql(spark, sf001, query, sql, rel):
     assert_same(query(spark, sf001), sf001, sql, rel)
 
 
-ODD = CASES[:3] + CASES[12:20] + [c for c in CASES if c[0].__name__ in ("filing_lines", "credit_panel_build", "risk_scorecard")]
+ODD = CASES[:3] + CASES[12:20] + [c for c in CASES if c[0].__name__ in ("filing_lines", "credit_panel_build", "risk_scorecard", "clean_names",
+                                                        "security_master_load", "merge_listings")]
 
 
 @pytest.mark.parametrize("query,sql,rel", ODD, ids=[c[0].__name__ for c in ODD])
