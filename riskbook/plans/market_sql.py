@@ -116,3 +116,144 @@ r AS (SELECT portfolio_id, asset_id, date, r FROM asset_r WHERE r IS NOT NULL)
 SELECT a.portfolio_id, a.asset_id AS asset_i, b.asset_id AS asset_j, covar_samp(a.r, b.r) AS cov
 FROM r a JOIN r b ON a.portfolio_id = b.portfolio_id AND a.date = b.date
 GROUP BY a.portfolio_id, a.asset_id, b.asset_id"""
+
+_Z99, _PHI99 = normal_constants(0.99)
+
+# EWMA variance by recursion from the seed at pos 59 (sample variance of r_0..r_59).
+_EWMA = """
+seed AS (
+  SELECT portfolio_id, 59 AS pos, var_samp(r) FILTER (WHERE pos < 60) AS v, max(n_rows) AS n_rows
+  FROM rets GROUP BY portfolio_id HAVING max(n_rows) >= 60
+),
+ewma_rec AS (
+  SELECT portfolio_id, pos, v, n_rows FROM seed
+  UNION ALL
+  SELECT e.portfolio_id, e.pos + 1, 0.94 * e.v + 0.06 * r.r * r.r, e.n_rows
+  FROM ewma_rec e JOIN rets r ON r.portfolio_id = e.portfolio_id AND r.pos = e.pos
+  WHERE e.pos + 1 < e.n_rows
+),
+ewma AS (
+  SELECT r.portfolio_id, r.date, r.pos, sqrt(e.v) AS vol FROM rets r
+  LEFT JOIN ewma_rec e ON e.portfolio_id = r.portfolio_id AND e.pos = r.pos
+),
+rpar AS (
+  SELECT portfolio_id, date, pos, n_rows, stddev_samp(r) OVER w AS sigma
+  FROM rets WINDOW w AS (PARTITION BY portfolio_id ORDER BY pos ROWS BETWEEN 1000 PRECEDING AND 1 PRECEDING)
+),
+rolling_par AS (SELECT portfolio_id, date, sigma * {scale} AS var FROM rpar WHERE pos >= 1000 AND pos <= n_rows - 6),
+common AS (
+  SELECT f.portfolio_id, f.date, f.pnl FROM fwd_pnl f
+  JOIN rolling_hist h USING (portfolio_id, date) JOIN rolling_par p USING (portfolio_id, date)
+),
+pairs AS (
+  SELECT c.portfolio_id, 'historical' AS method, c.date, h.var, c.pnl FROM common c JOIN rolling_hist h USING (portfolio_id, date)
+  UNION ALL
+  SELECT c.portfolio_id, 'parametric', c.date, p.var, c.pnl FROM common c JOIN rolling_par p USING (portfolio_id, date)
+  UNION ALL
+  SELECT c.portfolio_id, 'ewma', c.date, e.vol * {scale}, c.pnl FROM common c JOIN ewma e USING (portfolio_id, date)
+  WHERE e.vol IS NOT NULL
+),
+viol AS (SELECT *, pnl < -var AS v FROM pairs),
+cover AS (
+  SELECT portfolio_id, method, count(*) AS n, count(*) FILTER (WHERE v) AS x, avg(var) AS mean_var
+  FROM viol GROUP BY portfolio_id, method
+),
+lights AS (
+  SELECT * FROM (
+    SELECT portfolio_id, method, date,
+           CAST(sum(CAST(v AS INTEGER)) OVER w AS INTEGER) AS n_viol, count(*) OVER w AS n_prev
+    FROM viol WINDOW w AS (PARTITION BY portfolio_id, method ORDER BY date ROWS BETWEEN 250 PRECEDING AND 1 PRECEDING))
+  WHERE n_prev = 250
+),
+zones AS (
+  SELECT portfolio_id, method, date, n_viol,
+         CASE WHEN n_viol <= 4 THEN 'Green' WHEN n_viol <= 9 THEN 'Yellow' ELSE 'Red' END AS zone
+  FROM lights
+),
+thin AS (
+  SELECT portfolio_id, method, date, var, pnl, v FROM (
+    SELECT *, row_number() OVER (PARTITION BY portfolio_id, method ORDER BY date) - 1 AS i
+    FROM viol WHERE var IS NOT NULL AND pnl IS NOT NULL)
+  WHERE i % 5 = 0
+),
+trans AS (
+  SELECT portfolio_id, method, lag(CAST(v AS INTEGER)) OVER (PARTITION BY portfolio_id, method ORDER BY date) AS a,
+         CAST(v AS INTEGER) AS b
+  FROM thin
+),
+counts AS (
+  SELECT portfolio_id, method, count(*) FILTER (WHERE a = 0 AND b = 0) AS n00, count(*) FILTER (WHERE a = 0 AND b = 1) AS n01,
+         count(*) FILTER (WHERE a = 1 AND b = 0) AS n10, count(*) FILTER (WHERE a = 1 AND b = 1) AS n11,
+         count(*) AS n_no, count(*) FILTER (WHERE b = 1) AS x_no
+  FROM trans GROUP BY portfolio_id, method
+),
+pis AS (
+  SELECT *,
+    least(greatest(CASE WHEN n00 + n01 > 0 THEN n01 / (n00 + n01) ELSE 0 END, 1e-10), 1 - 1e-10) AS p01,
+    least(greatest(CASE WHEN n10 + n11 > 0 THEN n11 / (n10 + n11) ELSE 0 END, 1e-10), 1 - 1e-10) AS p11,
+    least(greatest(CASE WHEN n00 + n01 + n10 + n11 > 0 THEN (n01 + n11) / (n00 + n01 + n10 + n11) ELSE 0 END,
+                   1e-10), 1 - 1e-10) AS pi
+  FROM counts
+),
+indep AS (
+  SELECT portfolio_id, method, n00, n01, n10, n11, n_no, x_no,
+    CASE WHEN n_no >= 2 THEN -2 * ((n00 + n10) * ln(1 - pi) + (n01 + n11) * ln(pi) - n00 * ln(1 - p01) - n01 * ln(p01)
+                                   - n10 * ln(1 - p11) - n11 * ln(p11)) END AS lr_ind
+  FROM pis
+)
+""".format(scale=repr(_PARAM_SCALE))
+
+
+def _kupiec(n: str, x: str) -> str:
+    q = f"least(greatest({x} / {n}, 1e-10), 1 - 1e-10)"
+    return (f"-2 * (({n} - {x}) * ln(1 - 0.01) + {x} * ln(0.01) - ({n} - {x}) * ln(1 - {q}) - {x} * ln({q}))")
+
+
+EWMA_VOLATILITY_SQL = f"WITH RECURSIVE {_CHAIN}, {_EWMA} SELECT portfolio_id, date, vol FROM ewma"
+
+EWMA_VAR_SQL = f"""WITH RECURSIVE {_CHAIN}, {_EWMA}
+SELECT portfolio_id, date, vol, vol * {_PARAM_SCALE!r} AS var FROM ewma WHERE vol IS NOT NULL"""
+
+ALIGN_BACKTEST_SQL = f"WITH RECURSIVE {_CHAIN}, {_EWMA} SELECT portfolio_id, method, date, var, pnl FROM pairs"
+
+VIOLATION_SUMMARY_SQL = f"""WITH RECURSIVE {_CHAIN}, {_EWMA}
+SELECT portfolio_id, method, n, x, x / n AS rate, mean_var FROM cover"""
+
+KUPIEC_SQL = f"""WITH RECURSIVE {_CHAIN}, {_EWMA}
+SELECT portfolio_id, method, n, x, {_kupiec('n', 'x')} AS kupiec_lr FROM cover"""
+
+TRAFFIC_LIGHT_SQL = f"WITH RECURSIVE {_CHAIN}, {_EWMA} SELECT * FROM zones"
+
+TRAFFIC_SUMMARY_SQL = f"""WITH RECURSIVE {_CHAIN}, {_EWMA},
+groups AS (SELECT portfolio_id, method, count(*) AS total, avg(n_viol) AS mean_violations FROM zones GROUP BY 1, 2),
+names(zone) AS (VALUES ('Green'), ('Yellow'), ('Red'))
+SELECT g.portfolio_id, g.method, n.zone, count(z.date) AS count, count(z.date) / g.total AS share, g.mean_violations
+FROM groups g CROSS JOIN names n
+LEFT JOIN zones z ON z.portfolio_id = g.portfolio_id AND z.method = g.method AND z.zone = n.zone
+GROUP BY g.portfolio_id, g.method, n.zone, g.total, g.mean_violations"""
+
+NON_OVERLAPPING_SQL = f"WITH RECURSIVE {_CHAIN}, {_EWMA} SELECT portfolio_id, method, date, var, pnl FROM thin"
+
+CHRISTOFFERSEN_SQL = f"""WITH RECURSIVE {_CHAIN}, {_EWMA}
+SELECT portfolio_id, method, n00, n01, n10, n11, lr_ind FROM indep"""
+
+CONDITIONAL_COVERAGE_SQL = f"""WITH RECURSIVE {_CHAIN}, {_EWMA}
+SELECT portfolio_id, method, {_kupiec('n_no', 'x_no')} AS lr_uc, lr_ind, {_kupiec('n_no', 'x_no')} + lr_ind AS lr_cc
+FROM indep"""
+
+BACKTEST_REPORT_SQL = f"""WITH RECURSIVE {_CHAIN}, {_EWMA},
+zc AS (
+  SELECT portfolio_id, method, count(*) FILTER (WHERE zone = 'Green') AS green,
+         count(*) FILTER (WHERE zone = 'Yellow') AS yellow, count(*) FILTER (WHERE zone = 'Red') AS red
+  FROM zones GROUP BY 1, 2
+)
+SELECT c.portfolio_id, c.method, c.n, c.x, c.x / c.n AS rate, {_kupiec('c.n', 'c.x')} AS kupiec_lr,
+       coalesce(zc.green, 0) AS green, coalesce(zc.yellow, 0) AS yellow, coalesce(zc.red, 0) AS red,
+       i.n_no, i.x_no, {_kupiec('i.n_no', 'i.x_no')} AS lr_uc_no, i.lr_ind,
+       {_kupiec('i.n_no', 'i.x_no')} + i.lr_ind AS lr_cc
+FROM cover c LEFT JOIN zc USING (portfolio_id, method) LEFT JOIN indep i USING (portfolio_id, method)"""
+
+PARAMETRIC_ES_SQL = f"""WITH {_CHAIN}
+SELECT portfolio_id, stddev_samp(r) AS sigma,
+       1000000.0 * stddev_samp(r) * {_PHI99!r} / 0.01 * sqrt(5) AS es
+FROM rets GROUP BY portfolio_id HAVING count(r) >= 2"""

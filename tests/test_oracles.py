@@ -18,6 +18,18 @@ CASES = [
     (market_risk.rolling_parametric_var, market_sql.ROLLING_PARAMETRIC_VAR_SQL, 1e-7),
     (market_risk.historical_var_backtest, market_sql.HISTORICAL_VAR_BACKTEST_SQL, 1e-9),
     (market_risk.covariance_matrix, market_sql.COVARIANCE_MATRIX_SQL, 1e-7),
+    (market_risk.ewma_volatility, market_sql.EWMA_VOLATILITY_SQL, 1e-9),
+    (market_risk.ewma_var, market_sql.EWMA_VAR_SQL, 1e-9),
+    (market_risk.align_backtest, market_sql.ALIGN_BACKTEST_SQL, 1e-9),
+    (market_risk.violation_summary, market_sql.VIOLATION_SUMMARY_SQL, 1e-9),
+    (market_risk.kupiec, market_sql.KUPIEC_SQL, 1e-9),
+    (market_risk.traffic_light, market_sql.TRAFFIC_LIGHT_SQL, 1e-9),
+    (market_risk.traffic_summary, market_sql.TRAFFIC_SUMMARY_SQL, 1e-9),
+    (market_risk.non_overlapping, market_sql.NON_OVERLAPPING_SQL, 1e-9),
+    (market_risk.christoffersen, market_sql.CHRISTOFFERSEN_SQL, 1e-9),
+    (market_risk.conditional_coverage, market_sql.CONDITIONAL_COVERAGE_SQL, 1e-9),
+    (market_risk.backtest_report, market_sql.BACKTEST_REPORT_SQL, 1e-9),
+    (market_risk.parametric_es, market_sql.PARAMETRIC_ES_SQL, 1e-9),
     (signals.session_phases, signals_sql.SESSION_PHASES_SQL, 1e-12),
     (signals.market_universe, signals_sql.MARKET_UNIVERSE_SQL, 1e-12),
     (signals.baseline_change, signals_sql.BASELINE_CHANGE_SQL, 1e-12),
@@ -71,8 +83,13 @@ def test_matches_reference_sql(spark, sf001, query, sql, rel):
     assert_same(query(spark, sf001), sf001, sql, rel)
 
 
-ODD = CASES[:3] + CASES[12:20] + [c for c in CASES if c[0].__name__ in ("filing_lines", "credit_panel_build", "risk_scorecard", "clean_names",
-                                                        "security_master_load", "merge_listings")]
+ODD_NAMES = (
+    "aligned_prices", "log_returns", "portfolio_returns", "ewma_volatility", "align_backtest", "backtest_report",
+    "session_phases", "market_universe", "baseline_change", "pre_surge_exclusions", "surge_signals",
+    "first_k_signals", "round_to_tick", "take_profit", "filing_lines", "credit_panel_build", "risk_scorecard",
+    "clean_names", "security_master_load", "merge_listings",
+)
+ODD = [c for c in CASES if c[0].__name__ in ODD_NAMES]
 
 
 @pytest.mark.parametrize("query,sql,rel", ODD, ids=[c[0].__name__ for c in ODD])
