@@ -160,8 +160,10 @@ def security_master(listings: DataFrame, indicators: DataFrame) -> DataFrame:
 
 def latest_snapshot(master: DataFrame) -> DataFrame:
     """Common stocks at the table-wide latest snapshot date."""
-    latest = master.agg(F.max("as_of_date")).scalar()
-    return master.where((F.col("as_of_date") == latest) & (F.col("security_type") == COMMON)).select(
+    # One row: the greatest date of the whole master, joined back by value.
+    latest = master.agg(F.max("as_of_date").alias("as_of_date"))
+    commons = master.where(F.col("security_type") == COMMON)
+    return commons.join(F.broadcast(latest), "as_of_date", "left_semi").select(
         "ticker", "as_of_date", "name", "close", "market_cap", "dps"
     )
 

@@ -124,8 +124,14 @@ def bar_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     per = bars.groupBy("ticker").agg(
         F.count("*").alias("n_bars"), F.min("date").alias("first_date"), F.max("date").alias("last_date")
     )
-    n_tickers = bars.agg(F.count_distinct("ticker")).scalar()
-    return per.withColumn("n_tickers", n_tickers)
+    # The total is one aggregate row, attached to every ticker by a broadcast
+    # join on a constant key.
+    n_tickers = per.agg(F.count("*").alias("n_tickers")).withColumn("_one", F.lit(1))
+    return (
+        per.withColumn("_one", F.lit(1))
+        .join(F.broadcast(n_tickers), "_one")
+        .select("ticker", "n_bars", "first_date", "last_date", "n_tickers")
+    )
 
 
 # ---- statements and valuation ------------------------------------------------------

@@ -204,8 +204,12 @@ def ewma_var_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def historical_var_backtest(spark: SparkSession, base_dir: str, p: RiskParams = DEFAULTS) -> DataFrame:
     """Minimum whole job: was each portfolio's rolling 99% five-day historical
-    VaR breached as often as it should be (Kupiec test)?"""
-    returns = returns_of(spark, base_dir)
+    VaR breached as often as it should be (Kupiec test)?
+
+    The return series feeds both the forecasts and the forward PnL, so it is
+    materialised once in the shared folder instead of being derived twice
+    from the price table."""
+    returns = cut_lineage(returns_of(spark, base_dir))
     trailing = mk.trailing_pnl(returns, p.value, p.horizon)
     forecast = rl.rolling_historical_var(trailing, p.window, p.confidence)
     forward = mk.forward_pnl(returns, p.value, p.horizon)
