@@ -315,3 +315,24 @@ EXTREME_COUNTS_SQL = f"""WITH {_FILING_CHAIN}, {_EXTREMES}
 SELECT corp_code, min(corp_name_master) AS corp_name_master, min(industry_krx) AS industry_krx,
        count(*) AS n_extreme, count(*) FILTER (WHERE tail = 'lowest') AS n_lowest
 FROM extremes GROUP BY corp_code"""
+
+RECONCILE_STATEMENTS_SQL = f"""WITH {_FILING_CHAIN},
+m AS (
+  SELECT * FROM mapped
+  WHERE std_account IN ('revenue', 'operating_income', 'net_income', 'finance_costs') AND sj_div IN ('IS', 'CIS')
+),
+r AS (
+  SELECT corp_code, bsns_year, std_account,
+         arg_min(amount, line_no) FILTER (WHERE sj_div = 'IS' AND amount IS NOT NULL) AS is_amount,
+         arg_min(amount, line_no) FILTER (WHERE sj_div = 'CIS' AND amount IS NOT NULL) AS cis_amount
+  FROM m GROUP BY corp_code, bsns_year, std_account
+)
+SELECT corp_code, bsns_year, std_account, is_amount, cis_amount, CAST(cis_amount - is_amount AS DECIMAL(38,4)) AS diff
+FROM r"""
+
+BALANCE_AUDIT_SQL = f"""WITH {_FILING_CHAIN}
+SELECT count(*) AS n_rows, count(bs_check) AS n_checked, count(*) FILTER (WHERE bs_check <> 0) AS n_mismatch,
+       CAST(max(abs(bs_check)) AS DECIMAL(38,4)) AS max_abs_gap,
+       count(*) FILTER (WHERE total_equity <= 0) AS n_nonpositive_equity,
+       count(*) FILTER (WHERE finance_costs <= 0) AS n_nonpositive_finance_costs
+FROM ratios"""

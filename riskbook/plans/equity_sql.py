@@ -133,3 +133,66 @@ DIVIDEND_YIELD_SQL = SECURITY_MASTER_LOAD_SQL.replace(
   WHERE as_of_date = (SELECT max(as_of_date) FROM master) AND security_type = '보통주')
 WHERE v IS NULL OR v <> 0""",
 )
+
+_BAR_NUM = ("CASE WHEN regexp_full_match(regexp_replace({f}, '[\\s\"''\\[\\]]', '', 'g'), "
+            "'[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)') THEN CAST(regexp_replace({f}, '[\\s\"''\\[\\]]', '', 'g') AS DOUBLE) END")
+
+_BARS = f"""
+split_lines AS (
+  SELECT payload_id, ticker, fetched_at, string_split(body, chr(10)) AS ls FROM bar_payloads
+),
+lines AS (
+  SELECT payload_id, ticker, fetched_at, unnest(ls) AS line, generate_subscripts(ls, 1) AS ln FROM split_lines
+),
+fields AS (SELECT payload_id, ticker, fetched_at, string_split(line, ',') AS f FROM lines WHERE ln > 1),
+parsed AS (
+  SELECT payload_id, ticker, fetched_at,
+         CAST(try_strptime(regexp_extract(f[1], '([0-9]+)', 1), '%Y%m%d') AS DATE) AS date,
+         {_BAR_NUM.format(f='f[2]')} AS open, {_BAR_NUM.format(f='f[3]')} AS high, {_BAR_NUM.format(f='f[4]')} AS low,
+         {_BAR_NUM.format(f='f[5]')} AS close, {_BAR_NUM.format(f='f[6]')} AS volume
+  FROM fields WHERE len(f) >= 6
+),
+good AS (
+  SELECT * FROM parsed
+  WHERE date IS NOT NULL AND open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
+    AND volume IS NOT NULL
+),
+bars AS (
+  SELECT date, ticker, arg_max(open, (fetched_at, payload_id)) AS open, arg_max(high, (fetched_at, payload_id)) AS high,
+         arg_max(low, (fetched_at, payload_id)) AS low, arg_max(close, (fetched_at, payload_id)) AS close,
+         arg_max(volume, (fetched_at, payload_id)) AS volume
+  FROM good GROUP BY date, ticker
+)"""
+
+DAILY_BAR_LOAD_SQL = f"WITH {_BARS} SELECT * FROM bars"
+
+BAR_COVERAGE_SQL = f"""WITH {_BARS}
+SELECT ticker, count(*) AS n_bars, min(date) AS first_date, max(date) AS last_date,
+       count(*) OVER () AS n_tickers
+FROM bars GROUP BY ticker"""
+
+_SECTOR_ITEM = '[{"IDX_CD": "VARCHAR", "CMP_CD": "VARCHAR", "CMP_KOR": "VARCHAR", "SEC_NM_KOR": "VARCHAR"}]'
+
+SECTOR_MEMBERSHIP_LOAD_SQL = f"""
+WITH docs AS (
+  SELECT payload_id, fetched_at, CAST(try_strptime(period, '%Y%m%d') AS DATE) AS as_of_date,
+         json_transform(json_extract(body, '$.list'), '{_SECTOR_ITEM}') AS items
+  FROM sector_payloads WHERE json_valid(body) AND json_type(body, '$.list') = 'ARRAY'
+),
+items AS (
+  SELECT payload_id, fetched_at, as_of_date, unnest(items) AS it, generate_subscripts(items, 1) AS pos FROM docs
+)
+SELECT it.CMP_CD AS ticker, as_of_date, arg_max(it.IDX_CD, (fetched_at, payload_id, pos)) AS sector_code,
+       arg_max(it.CMP_KOR, (fetched_at, payload_id, pos)) AS name,
+       arg_max(it.SEC_NM_KOR, (fetched_at, payload_id, pos)) AS sector_name
+FROM items GROUP BY it.CMP_CD, as_of_date"""
+
+LISTING_HISTORY_UPSERT_SQL = """
+WITH one AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ticker, as_of_date ORDER BY market_cap DESC NULLS LAST,
+      close DESC NULLS LAST, name NULLS LAST, market NULLS LAST, industry NULLS LAST) AS rk FROM listings) WHERE rk = 1
+),
+last AS (
+  SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY as_of_date DESC) AS rn FROM one
+)
+SELECT ticker, name, market, industry, close, market_cap, as_of_date AS last_seen FROM last WHERE rn = 1"""

@@ -75,6 +75,12 @@ CASES = [
     (equity.security_master_load, equity_sql.SECURITY_MASTER_LOAD_SQL, 1e-12),
     (equity.latest_snapshot, equity_sql.LATEST_SNAPSHOT_SQL, 1e-12),
     (equity.dividend_yield, equity_sql.DIVIDEND_YIELD_SQL, 1e-12),
+    (equity.daily_bar_load, equity_sql.DAILY_BAR_LOAD_SQL, 1e-12),
+    (equity.bar_coverage, equity_sql.BAR_COVERAGE_SQL, 1e-12),
+    (equity.sector_membership_load, equity_sql.SECTOR_MEMBERSHIP_LOAD_SQL, 1e-12),
+    (equity.listing_history_upsert, equity_sql.LISTING_HISTORY_UPSERT_SQL, 1e-12),
+    (credit.reconcile_statements, credit_sql.RECONCILE_STATEMENTS_SQL, 1e-9),
+    (credit.balance_audit, credit_sql.BALANCE_AUDIT_SQL, 1e-9),
 ]
 
 
@@ -87,7 +93,7 @@ ODD_NAMES = (
     "aligned_prices", "log_returns", "portfolio_returns", "ewma_volatility", "align_backtest", "backtest_report",
     "session_phases", "market_universe", "baseline_change", "pre_surge_exclusions", "surge_signals",
     "first_k_signals", "round_to_tick", "take_profit", "filing_lines", "credit_panel_build", "risk_scorecard",
-    "clean_names", "security_master_load", "merge_listings",
+    "clean_names", "security_master_load", "merge_listings", "daily_bar_load", "sector_membership_load",
 )
 ODD = [c for c in CASES if c[0].__name__ in ODD_NAMES]
 
