@@ -336,3 +336,8 @@ SELECT count(*) AS n_rows, count(bs_check) AS n_checked, count(*) FILTER (WHERE
        count(*) FILTER (WHERE total_equity <= 0) AS n_nonpositive_equity,
        count(*) FILTER (WHERE finance_costs <= 0) AS n_nonpositive_finance_costs
 FROM ratios"""
+
+CREDIT_FILING_COLLECT_SQL = COMPLETE_FIRMS_SQL
+
+CREDIT_SCORECARD_REPORT_SQL = f"""WITH {_FILING_CHAIN}
+SELECT corp_code, bsns_year, distress_flag_count, risk_bucket FROM scorecard"""

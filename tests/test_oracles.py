@@ -81,6 +81,8 @@ CASES = [
     (equity.listing_history_upsert, equity_sql.LISTING_HISTORY_UPSERT_SQL, 1e-12),
     (credit.reconcile_statements, credit_sql.RECONCILE_STATEMENTS_SQL, 1e-9),
     (credit.balance_audit, credit_sql.BALANCE_AUDIT_SQL, 1e-9),
+    (credit.credit_filing_collect, credit_sql.CREDIT_FILING_COLLECT_SQL, 1e-9),
+    (credit.credit_scorecard_report, credit_sql.CREDIT_SCORECARD_REPORT_SQL, 1e-9),
 ]
 
 
@@ -101,3 +103,13 @@ ODD = [c for c in CASES if c[0].__name__ in ODD_NAMES]
 @pytest.mark.parametrize("query,sql,rel", ODD, ids=[c[0].__name__ for c in ODD])
 def test_matches_reference_sql_on_odd_rows(spark, data_root, query, sql, rel):
     assert_same(query(spark, f"{data_root}/odd"), f"{data_root}/odd", sql, rel)
+
+
+def test_six_method_report_keeps_the_base_methods_exact(spark, sf001, scratch):
+    report = market_risk.var_model_backtest(spark, sf001, out_dir=f"{scratch}/vmb")
+    base = report.where("method in ('historical', 'parametric', 'ewma')")
+    assert_same(base, sf001, market_sql.BACKTEST_REPORT_SQL, 1e-9)
+    sizes = {(r.portfolio_id, r.method): (r.n, r.n_no) for r in report.collect()}
+    for (pid, method), size in sizes.items():
+        assert size == sizes[(pid, "historical")], (pid, method)
+    assert {m for _, m in sizes} == {"historical", "parametric", "monte_carlo", "ewma", "garch", "fhs"}
