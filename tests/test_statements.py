@@ -61,3 +61,89 @@ def test_fiscal_periods_rules(spark, sf001):
     got = equity.fiscal_periods(spark, sf001).toPandas()
     key = ["payload_id", "table_no", "row_no", "header"]
     assert sorted(map(tuple, got[key].values.tolist())) == sorted(map(tuple, expected[key].values.tolist()))
+
+
+CAPTION = "계산에 참여한 계정 펼치기"
+VALUATION_ACCOUNTS = {"당기순이익": "PER", "자본": "PBR", "영업활동으로인한현금흐름": "PCR", "매출액": "PSR"}
+
+
+def _number(text):
+    if text is None:
+        return None
+    s = text.replace(",", "").strip(WS)
+    return float(s) if re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)", s) else None
+
+
+def facts_of_page(body, ticker):
+    """Statement facts of one page by the documented rules, in plain Python."""
+    cells = cells_by_regex(body)
+    rows = {}
+    for table_no, row_no, account, header, text, month in cells:
+        if header is None or "전년동기" in header:
+            continue
+        annual = table_no in (0, 2, 4)
+        if annual and header[-2:] != f"{month:02d}":
+            continue
+        freq = "y" if annual else "q"
+        rows.setdefault((freq, table_no, row_no, account), []).append((header, _number(text)))
+    out = {}
+    for freq in ("y", "q"):
+        seen = set()
+        kept = []
+        for (f, table_no, row_no, account), values in sorted(rows.items(), key=lambda kv: (kv[0][1], kv[0][2])):
+            if f != freq or all(v is None for _, v in values) or account in seen:
+                continue
+            seen.add(account)
+            kept.append((account, values))
+        for account, values in kept:
+            label = None if account is None else account.replace(CAPTION, "").strip(WS)
+            for header, value in values:
+                if value is None:
+                    continue
+                end = (pd.Period(header.replace("/", "-"), "M").end_time.date())
+                out[(label, end, ticker, freq)] = value
+    return out
+
+
+def expected_statements(folder):
+    pages = pd.read_parquet(f"{folder}/statement_pages.parquet").sort_values(["fetched_at", "payload_id"])
+    facts = {}
+    for p in pages.itertuples():
+        facts.update(facts_of_page(p.body, p.ticker))
+    return facts
+
+
+def test_statement_load_matches_python_rules(spark, sf001):
+    expected = expected_statements(sf001)
+    got = {(r.account, r.period_end, r.ticker, r.frequency): r.value for r in equity.statement_load(spark, sf001).collect()}
+    assert got == expected
+
+
+def test_value_factors_match_python_rules(spark, sf001):
+    facts = expected_statements(sf001)
+    series = {}
+    for (account, end, ticker, freq), value in facts.items():
+        if freq == "q" and account in VALUATION_ACCOUNTS:
+            series.setdefault((ticker, account), []).append((end, value))
+    latest = {}
+    for (ticker, account), points in series.items():
+        points.sort()
+        values = [v for _, v in points]
+        ttm = sum(values[-4:]) if len(values) >= 4 else None
+        if ttm is not None and account == "자본":
+            ttm /= 4
+        latest[(ticker, account)] = ttm
+    snapshot = {r.ticker: (r.as_of_date, r.market_cap) for r in equity.latest_snapshot(spark, sf001).collect()}
+    expected = {}
+    for (ticker, account), ttm in latest.items():
+        if ticker not in snapshot:
+            continue
+        as_of, cap = snapshot[ticker]
+        value = None
+        if ttm and cap is not None:
+            value = round(cap / 1e8 / ttm, 4)
+        expected[(ticker, as_of, VALUATION_ACCOUNTS[account])] = value
+    got = {(r.ticker, r.as_of_date, r.factor): r.value for r in equity.value_factors(spark, sf001).collect()}
+    assert got.keys() == expected.keys() and len(got) > 0
+    for k, v in expected.items():
+        assert (got[k] is None and v is None) or abs(got[k] - v) <= 1e-4, k
