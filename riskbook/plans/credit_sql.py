@@ -341,3 +341,10 @@ CREDIT_FILING_COLLECT_SQL = COMPLETE_FIRMS_SQL
 
 CREDIT_SCORECARD_REPORT_SQL = f"""WITH {_FILING_CHAIN}
 SELECT corp_code, bsns_year, distress_flag_count, risk_bucket FROM scorecard"""
+
+PANEL_AUDIT_SQL = f"""WITH {_FILING_CHAIN}
+SELECT count(DISTINCT corp_code) AS n_firms, list(DISTINCT bsns_year ORDER BY bsns_year) AS years,
+       count(DISTINCT corp_code) * count(DISTINCT bsns_year) AS expected_rows, count(*) AS actual_rows,
+       count(DISTINCT corp_code) * count(DISTINCT bsns_year) - count(*) AS n_gaps,
+       CAST([] AS VARCHAR[]) AS missing_columns
+FROM ratios"""

@@ -257,3 +257,23 @@ PARAMETRIC_ES_SQL = f"""WITH {_CHAIN}
 SELECT portfolio_id, stddev_samp(r) AS sigma,
        1000000.0 * stddev_samp(r) * {_PHI99!r} / 0.01 * sqrt(5) AS es
 FROM rets GROUP BY portfolio_id HAVING count(r) >= 2"""
+
+PNL_HISTOGRAM_SQL = f"""WITH {_CHAIN},
+hv AS (SELECT portfolio_id, -quantile_cont(pnl, 0.01) AS var FROM trail_pnl GROUP BY portfolio_id),
+st AS (
+  SELECT portfolio_id, count(pnl) AS n,
+         CASE WHEN max(pnl) = min(pnl) THEN min(pnl) - 0.5 ELSE min(pnl) END AS lo,
+         CASE WHEN max(pnl) = min(pnl) THEN min(pnl) + 0.5 ELSE max(pnl) END AS hi
+  FROM trail_pnl GROUP BY portfolio_id
+),
+s AS (SELECT *, (hi - lo) / 100.0 AS width FROM st),
+counts AS (
+  SELECT t.portfolio_id, least(CAST(floor((t.pnl - s.lo) / s.width) AS INTEGER), 99) AS bin, count(*) AS c
+  FROM trail_pnl t JOIN s USING (portfolio_id) GROUP BY 1, 2
+),
+grid AS (SELECT s.*, hv.var, CAST(b AS INTEGER) AS bin FROM s LEFT JOIN hv USING (portfolio_id), range(0, 100) r(b))
+SELECT g.portfolio_id, g.bin, g.lo + g.bin * g.width AS lower, g.lo + (g.bin + 1) * g.width AS upper,
+       coalesce(c.c, 0) AS count, coalesce(c.c, 0) / (g.n * g.width) AS density,
+       coalesce(CASE WHEN -g.var >= g.lo AND -g.var <= g.hi
+                     THEN least(CAST(floor((-g.var - g.lo) / g.width) AS INTEGER), 99) = g.bin END, false) AS has_var
+FROM grid g LEFT JOIN counts c ON c.portfolio_id = g.portfolio_id AND c.bin = g.bin"""

@@ -18,6 +18,7 @@ CASES = [
     (market_risk.rolling_parametric_var, market_sql.ROLLING_PARAMETRIC_VAR_SQL, 1e-7),
     (market_risk.historical_var_backtest, market_sql.HISTORICAL_VAR_BACKTEST_SQL, 1e-9),
     (market_risk.covariance_matrix, market_sql.COVARIANCE_MATRIX_SQL, 1e-7),
+    (market_risk.pnl_histogram, market_sql.PNL_HISTOGRAM_SQL, 1e-9),
     (market_risk.ewma_volatility, market_sql.EWMA_VOLATILITY_SQL, 1e-9),
     (market_risk.ewma_var, market_sql.EWMA_VAR_SQL, 1e-9),
     (market_risk.align_backtest, market_sql.ALIGN_BACKTEST_SQL, 1e-9),
@@ -81,6 +82,7 @@ CASES = [
     (equity.listing_history_upsert, equity_sql.LISTING_HISTORY_UPSERT_SQL, 1e-12),
     (credit.reconcile_statements, credit_sql.RECONCILE_STATEMENTS_SQL, 1e-9),
     (credit.balance_audit, credit_sql.BALANCE_AUDIT_SQL, 1e-9),
+    (credit.panel_audit, credit_sql.PANEL_AUDIT_SQL, 1e-9),
     (credit.credit_filing_collect, credit_sql.CREDIT_FILING_COLLECT_SQL, 1e-9),
     (credit.credit_scorecard_report, credit_sql.CREDIT_SCORECARD_REPORT_SQL, 1e-9),
 ]
