@@ -196,3 +196,37 @@ last AS (
   SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY as_of_date DESC) AS rn FROM one
 )
 SELECT ticker, name, market, industry, close, market_cap, as_of_date AS last_seen FROM last WHERE rn = 1"""
+
+# Failing payloads of every landed table; the free-text reason is left out.
+PAYLOAD_FAILURES_SQL = f"""WITH {_BARS},
+bar_ok AS (SELECT DISTINCT payload_id FROM good),
+sector_bad AS (
+  SELECT payload_id, entity, period, fetched_at FROM sector_payloads
+  WHERE NOT coalesce(json_valid(body) AND json_type(body, '$.list') = 'ARRAY', false)
+),
+filing_bad AS (
+  SELECT payload_id, corp_code, bsns_year, fetched_at FROM filing_payloads
+  WHERE NOT coalesce(json_valid(body) AND json_extract_string(body, '$.status') = '000', false)
+),
+page_bad AS (
+  SELECT payload_id, ticker, fetched_at FROM statement_pages WHERE len(regexp_extract_all(body, '<table')) < 6
+)
+SELECT 'sector_payloads' AS source_table, b.payload_id, b.entity,
+       EXISTS (SELECT 1 FROM sector_payloads s WHERE s.entity = b.entity AND s.period = b.period
+               AND (s.fetched_at, s.payload_id) > (b.fetched_at, b.payload_id)) AS superseded
+FROM sector_bad b
+UNION ALL
+SELECT 'filing_payloads', b.payload_id, b.corp_code || '/' || CAST(b.bsns_year AS VARCHAR),
+       EXISTS (SELECT 1 FROM filing_payloads s WHERE s.corp_code = b.corp_code AND s.bsns_year = b.bsns_year
+               AND (s.fetched_at, s.payload_id) > (b.fetched_at, b.payload_id))
+FROM filing_bad b
+UNION ALL
+SELECT 'bar_payloads', p.payload_id, p.ticker,
+       EXISTS (SELECT 1 FROM bar_payloads s WHERE s.ticker = p.ticker
+               AND (s.fetched_at, s.payload_id) > (p.fetched_at, p.payload_id))
+FROM bar_payloads p WHERE p.payload_id NOT IN (SELECT payload_id FROM bar_ok)
+UNION ALL
+SELECT 'statement_pages', b.payload_id, b.ticker,
+       EXISTS (SELECT 1 FROM statement_pages s WHERE s.ticker = b.ticker
+               AND (s.fetched_at, s.payload_id) > (b.fetched_at, b.payload_id))
+FROM page_bad b"""

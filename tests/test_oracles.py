@@ -76,6 +76,7 @@ CASES = [
     (equity.security_master_load, equity_sql.SECURITY_MASTER_LOAD_SQL, 1e-12),
     (equity.latest_snapshot, equity_sql.LATEST_SNAPSHOT_SQL, 1e-12),
     (equity.dividend_yield, equity_sql.DIVIDEND_YIELD_SQL, 1e-12),
+    (equity.payload_failures, equity_sql.PAYLOAD_FAILURES_SQL, 1e-12),
     (equity.daily_bar_load, equity_sql.DAILY_BAR_LOAD_SQL, 1e-12),
     (equity.bar_coverage, equity_sql.BAR_COVERAGE_SQL, 1e-12),
     (equity.sector_membership_load, equity_sql.SECTOR_MEMBERSHIP_LOAD_SQL, 1e-12),
