@@ -348,3 +348,22 @@ SELECT count(DISTINCT corp_code) AS n_firms, list(DISTINCT bsns_year ORDER BY bs
        count(DISTINCT corp_code) * count(DISTINCT bsns_year) - count(*) AS n_gaps,
        CAST([] AS VARCHAR[]) AS missing_columns
 FROM ratios"""
+
+_PANEL_COLUMNS = (
+    "corp_code", "bsns_year", "stock_code", "corp_name_master", "industry_krx", "total_assets", "total_liabilities",
+    "total_equity", "current_assets", "current_liabilities", "cash_and_cash_equivalents", "inventory", "revenue",
+    "operating_income", "net_income", "finance_costs", "cfo", *_RATIO_NAMES, "bs_check",
+)
+
+
+def _profile(c: str) -> str:
+    if c in _RATIO_NAMES:
+        null, inf = f"{c} IS NULL OR isnan({c})", f"count(*) FILTER (WHERE isinf({c}))"
+    else:
+        null, inf = f"{c} IS NULL", "0"
+    return (f"SELECT '{c}' AS column_name, count(*) AS n_rows, count(*) FILTER (WHERE {null}) AS n_null, "
+            f"CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE {null}) / count(*) END AS missing_pct, "
+            f"CAST({inf} AS BIGINT) AS n_inf FROM ratios")
+
+
+MISSING_PROFILE_SQL = f"WITH {_FILING_CHAIN} " + " UNION ALL ".join(_profile(c) for c in _PANEL_COLUMNS)

@@ -84,6 +84,7 @@ CASES = [
     (credit.reconcile_statements, credit_sql.RECONCILE_STATEMENTS_SQL, 1e-9),
     (credit.balance_audit, credit_sql.BALANCE_AUDIT_SQL, 1e-9),
     (credit.panel_audit, credit_sql.PANEL_AUDIT_SQL, 1e-9),
+    (credit.missing_profile, credit_sql.MISSING_PROFILE_SQL, 1e-9),
     (credit.credit_filing_collect, credit_sql.CREDIT_FILING_COLLECT_SQL, 1e-9),
     (credit.credit_scorecard_report, credit_sql.CREDIT_SCORECARD_REPORT_SQL, 1e-9),
 ]
