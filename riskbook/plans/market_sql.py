@@ -277,3 +277,5 @@ SELECT g.portfolio_id, g.bin, g.lo + g.bin * g.width AS lower, g.lo + (g.bin + 1
        coalesce(CASE WHEN -g.var >= g.lo AND -g.var <= g.hi
                      THEN least(CAST(floor((-g.var - g.lo) / g.width) AS INTEGER), 99) = g.bin END, false) AS has_var
 FROM grid g LEFT JOIN counts c ON c.portfolio_id = g.portfolio_id AND c.bin = g.bin"""
+
+EWMA_VAR_BACKTEST_SQL = f"SELECT * FROM ({BACKTEST_REPORT_SQL}) WHERE method = 'ewma'"

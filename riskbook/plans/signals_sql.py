@@ -83,3 +83,6 @@ SELECT order_id, market, amount, volume, target_price,
        roundbankers(target_price / {_TICK.replace('trade_price', 'target_price')}, 0)
          * {_TICK.replace('trade_price', 'target_price')} AS rounded_target
 FROM t"""
+
+# The stream selects exactly the batch selections.
+SURGE_SIGNAL_STREAM_SQL = FIRST_K_SIGNALS_SQL

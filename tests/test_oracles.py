@@ -19,6 +19,7 @@ CASES = [
     (market_risk.historical_var_backtest, market_sql.HISTORICAL_VAR_BACKTEST_SQL, 1e-9),
     (market_risk.covariance_matrix, market_sql.COVARIANCE_MATRIX_SQL, 1e-7),
     (market_risk.pnl_histogram, market_sql.PNL_HISTOGRAM_SQL, 1e-9),
+    (market_risk.ewma_var_backtest, market_sql.EWMA_VAR_BACKTEST_SQL, 1e-9),
     (market_risk.ewma_volatility, market_sql.EWMA_VOLATILITY_SQL, 1e-9),
     (market_risk.ewma_var, market_sql.EWMA_VAR_SQL, 1e-9),
     (market_risk.align_backtest, market_sql.ALIGN_BACKTEST_SQL, 1e-9),
