@@ -7,9 +7,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<base_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, base_dir: str, name: str, columns: list[str] | None = None,
+               where: str | None = None) -> DataFrame:
+    """Read one Parquet table ``<base_dir>/<name>.parquet``.
+
+    ``columns`` and ``where`` (a SQL predicate) are applied right after the
+    scan, so Parquet reads only those columns and skips row groups by the
+    pushed filter.
+    """
+    df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    if where:
+        df = df.where(where)
+    return df.select(*columns) if columns else df
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -117,3 +117,39 @@ def filing_failures(payloads: DataFrame) -> DataFrame:
             .alias("reason"),
         )
     )
+
+
+REGISTRY_FIELDS = ("corp_code", "corp_name", "stock_code", "modify_date")
+
+
+def registry_from_xml(spark, path: str) -> DataFrame:
+    """Registry rows from unzipped XML exports: one row per ``<list>`` element,
+    the four fields kept as text (codes keep their leading zeros)."""
+    schema = T.StructType([T.StructField(f, T.StringType()) for f in REGISTRY_FIELDS])
+    return spark.read.schema(schema).option("rowTag", "list").xml(path)
+
+
+def registry_from_zip(spark, path: str) -> DataFrame:
+    """Registry rows from zipped XML exports (the first member of each archive).
+
+    An archive cannot be split, so each one is read by one task; its XML is
+    cut into ``<list>`` records in that task and parsed in the JVM with
+    ``from_xml``, so the rows spread over the following stages.
+    """
+    import io
+    import zipfile
+
+    import pandas as pd
+
+    def unzip(batches):
+        for pdf in batches:
+            texts = []
+            for content in pdf["content"]:
+                with zipfile.ZipFile(io.BytesIO(bytes(content))) as zf:
+                    texts.append(zf.read(zf.namelist()[0]).decode("utf-8"))
+            yield pd.DataFrame({"path": pdf["path"], "xml": texts})
+
+    docs = spark.read.format("binaryFile").load(path).mapInPandas(unzip, "path string, xml string")
+    records = docs.select(F.explode(F.regexp_extract_all("xml", F.lit(r"(?s)(<list>.*?</list>)"), 1)).alias("rec"))
+    schema = ", ".join(f"{f} string" for f in REGISTRY_FIELDS)
+    return records.select(F.from_xml("rec", schema).alias("r")).select(*[F.col(f"r.{f}").alias(f) for f in REGISTRY_FIELDS])

@@ -87,3 +87,53 @@ def test_write_delimited_returns_the_panel(spark, sf001):
     panel = credit.features_of(spark, sf001)
     assert back.exceptAll(panel).count() == 0
     assert panel.exceptAll(back).count() == 0
+
+
+def test_conform_columns(spark):
+    from riskbook.sources.conform import conform_columns
+
+    df = spark.createDataFrame([("005930", "1,000", "x", 1)], ["종목 코드", "선행 EPS", "rcept_no", "keep"])
+    out = conform_columns(df, {"종목코드": None, "선행EPS": "string", "keep": "bigint"}, drop=("rcept_no", "status"))
+    assert out.columns == ["종목코드", "선행EPS", "keep"]
+    assert out.schema["keep"].dataType.simpleString() == "bigint"
+    assert out.collect()[0]["종목코드"] == "005930"
+
+
+# A made-up registry export: one listed firm, one unlisted firm with a blank code.
+REGISTRY_XML = """<?xml version="1.0" encoding="UTF-8"?>
+<result>
+<list><corp_code>00126380</corp_code><corp_name>가나전자</corp_name><stock_code>5930</stock_code>
+<modify_date>20240102</modify_date></list>
+<list><corp_code>00434003</corp_code><corp_name>다라상사</corp_name><stock_code> </stock_code>
+<modify_date>20170630</modify_date></list>
+</result>"""
+
+
+def test_registry_from_xml_and_zip(spark, scratch):
+    import os
+    import zipfile
+
+    from riskbook.sources.filings import company_registry, registry_from_xml, registry_from_zip
+
+    os.makedirs(f"{scratch}/xml")
+    with open(f"{scratch}/xml/CORPCODE.xml", "w", encoding="utf-8") as fh:
+        fh.write(REGISTRY_XML)
+    os.makedirs(f"{scratch}/zip")
+    with zipfile.ZipFile(f"{scratch}/zip/corpCode.zip", "w") as zf:
+        zf.writestr("CORPCODE.xml", REGISTRY_XML)
+    for raw in (registry_from_xml(spark, f"{scratch}/xml"), registry_from_zip(spark, f"{scratch}/zip")):
+        assert sorted(r.corp_code for r in raw.collect()) == ["00126380", "00434003"]
+        listed = company_registry(raw).collect()
+        assert [(r.corp_code, r.stock_code, r.modify_date) for r in listed] == [
+            ("00126380", "005930", dt.date(2024, 1, 2))
+        ]
+
+
+def test_read_table_pushes_filter_and_prunes(spark, sf001):
+    from riskbook.session import read_table
+
+    df = read_table(spark, sf001, "prices", columns=["asset_id", "close"], where="close > 100")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(close), GreaterThan(close,100.0)]" in plan
+    assert "ReadSchema: struct<asset_id:string,close:double>" in plan
+    assert df.where("close <= 100").count() == 0
