@@ -67,6 +67,31 @@ SIGNAL_SCHEMA = T.StructType(
 )
 
 
+SNAPSHOT_ITEM = T.ArrayType(
+    T.StructType([T.StructField("market", T.StringType()), T.StructField("trade_price", T.DoubleType())])
+)
+
+
+def snapshot_ticks(snapshots: DataFrame, max_markets: int = 100_000) -> DataFrame:
+    """Ticks from landed ticker snapshots (batch or stream).
+
+    Each snapshot row is one poll: ``snapshot_id`` (increasing per poll),
+    ``polled_at`` and ``body``, the JSON array of ``{market, trade_price}`` in
+    response order.  Every element becomes a tick stamped with the poll time,
+    and ``seq`` orders ticks by poll, then by position in the response, which
+    is the order the signal rules read them in.  Unreadable bodies give no rows.
+    """
+    items = snapshots.select(
+        "snapshot_id", "polled_at", F.posexplode(F.from_json("body", SNAPSHOT_ITEM)).alias("pos", "item")
+    )
+    return items.select(
+        F.col("polled_at").cast("timestamp").alias("ts"),
+        (F.col("snapshot_id") * F.lit(max_markets) + F.col("pos")).cast("long").alias("seq"),
+        F.col("item.market").alias("market"),
+        F.col("item.trade_price").alias("trade_price"),
+    )
+
+
 def end_of_input_marker(spark: SparkSession) -> DataFrame:
     """A control tick far in the future that moves the watermark past every
     real session.  It is a valid-looking won-market tick (filters that do not

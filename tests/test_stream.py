@@ -18,3 +18,19 @@ def test_stream_matches_batch_and_restart_adds_nothing(spark, sf001, scratch):
     assert len(batch) > 0
     again = rows(signals.surge_signal_stream(spark, sf001, out_dir=out))
     assert again == batch
+
+
+def test_snapshot_ticks_keep_poll_and_response_order(spark):
+    import datetime as dt
+
+    from riskbook.streaming.surge import snapshot_ticks
+
+    # Made-up polls: two good snapshots and one truncated body.
+    rows = [
+        (1, dt.datetime(2025, 11, 3, 0, 0, 1), '[{"market": "KRW-AAA", "trade_price": 10.0}, {"market": "KRW-BBB", "trade_price": 5}]'),
+        (2, dt.datetime(2025, 11, 3, 0, 0, 2), '[{"market": "KRW-BBB", "trade_price": 5.5}]'),
+        (3, dt.datetime(2025, 11, 3, 0, 0, 3), '[{"market": "KRW-A'),
+    ]
+    snaps = spark.createDataFrame(rows, "snapshot_id long, polled_at timestamp, body string")
+    got = [(r.market, r.trade_price) for r in snapshot_ticks(snaps).orderBy("ts", "seq").collect()]
+    assert got == [("KRW-AAA", 10.0), ("KRW-BBB", 5.0), ("KRW-BBB", 5.5)]
