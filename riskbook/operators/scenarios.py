@@ -92,12 +92,23 @@ def scenario_pnl(loadings: DataFrame, sizes=(10_000,), value: float = DEFAULT_VA
 
 
 def scenario_var(pnl: DataFrame, confidence: float = DEFAULT_CONFIDENCE) -> DataFrame:
-    """-Q(1-c) of scenario PnL and ES = -mean of PnL at or below -VaR."""
-    var = pnl.groupBy(PID, "n_scenarios").agg((-F.percentile("pnl", F.lit(1.0 - confidence))).alias("var"))
-    tail = F.col("pnl") <= -F.col("var")
-    es = (
-        pnl.join(var, [PID, "n_scenarios"])
-        .groupBy(PID, "n_scenarios", "var")
-        .agg((-F.avg(F.when(tail, F.col("pnl")))).alias("es"))
-    )
-    return es.select(PID, "n_scenarios", "var", "es")
+    """-Q(1-c) of scenario PnL (linear interpolation) and ES = -mean of the
+    PnL at or below -VaR, from one pass over the scenarios.
+
+    A group is one portfolio's draws at one size, bounded by the requested
+    number of scenarios, so its sorted values are aggregated once and both
+    statistics are read from them; the scenarios are never generated twice.
+    """
+    prob = 1.0 - confidence
+    v = F.col("_v")
+    n = F.size(v)
+    h = (n - 1).cast("double") * F.lit(prob)
+    lo = F.floor(h).cast("int")
+    low = F.element_at(v, lo + 1)
+    high = F.element_at(v, F.least(lo + 2, n))
+    q = low + (high - low) * (h - lo)
+    sorted_pnl = pnl.groupBy(PID, "n_scenarios").agg(F.sort_array(F.collect_list("pnl")).alias("_v"))
+    with_q = sorted_pnl.withColumn("_q", q)
+    tail = F.filter(v, lambda x: x <= F.col("_q"))
+    es = -F.aggregate(tail, F.lit(0.0), lambda acc, x: acc + x) / F.size(tail)
+    return with_q.select(PID, "n_scenarios", (-F.col("_q")).alias("var"), es.alias("es"))
