@@ -160,18 +160,31 @@ def parametric_es(
     return param_var.select(PID, "sigma", (F.col("sigma") * F.lit(scale)).alias("es"))
 
 
+_COV_SCHEMA = "portfolio_id string, asset_i string, asset_j string, cov double"
+
+
 def covariance_matrix(asset_returns: DataFrame) -> DataFrame:
     """Sample covariance (divisor n-1) of asset log returns for every ordered
     asset pair of each portfolio, i = j included; null below two dates.
-    The self-join is keyed by (portfolio_id, date), so its size is
-    dates x assets^2 per portfolio (assets per portfolio are few)."""
-    a = asset_returns.select(PID, "date", F.col("asset_id").alias("asset_i"), F.col("r").alias("r_i"))
-    b = asset_returns.select(PID, "date", F.col("asset_id").alias("asset_j"), F.col("r").alias("r_j"))
-    return (
-        a.join(b, [PID, "date"])
-        .groupBy(PID, "asset_i", "asset_j")
-        .agg(F.covar_samp("r_i", "r_j").alias("cov"))
-    )
+
+    Each portfolio's returns (dates x its few assets, bounded by the calendar)
+    go to one grouped task as they are, and the k x k matrix is computed there
+    from pairwise-complete dates; no dates x assets^2 pair rows are built.
+    """
+
+    def cov(pdf):
+        import numpy as np
+        import pandas as pd
+
+        wide = pdf.pivot_table(index="date", columns="asset_id", values="r", aggfunc="first")
+        matrix = wide.cov(min_periods=2).to_numpy(dtype=np.float64)
+        assets = np.asarray(wide.columns, dtype=object)
+        k = len(assets)
+        return pd.DataFrame({PID: pdf[PID].iloc[0], "asset_i": np.repeat(assets, k),
+                             "asset_j": np.tile(assets, k), "cov": matrix.reshape(-1)})
+
+    out = asset_returns.select(PID, "asset_id", "date", "r").groupBy(PID).applyInPandas(cov, _COV_SCHEMA)
+    return out.withColumn("cov", F.when(~F.isnan("cov"), F.col("cov")))
 
 
 def pnl_histogram(trailing: DataFrame, hist_var: DataFrame, bins: int = 100) -> DataFrame:
