@@ -53,15 +53,6 @@ def local_time(df: DataFrame, ts: str, zone: str) -> Column:
     return F.convert_timezone(F.lit(session_zone), F.lit(zone), F.col(ts).cast("timestamp_ntz"))
 
 
-def valid_ticks(ticks: DataFrame) -> DataFrame:
-    """Distinct (market, seq) ticks with a positive price."""
-    return (
-        ticks.select("ts", "seq", "market", "trade_price")
-        .where(F.col("trade_price").isNotNull() & (F.col("trade_price") > 0))
-        .dropDuplicates(["market", "seq"])
-    )
-
-
 def phase_of(time_of_day: Column, p: SurgeParams) -> Column:
     """'screening', 'monitoring' or null from an 'HH:mm:ss.SSSSSS' string;
     the fixed-width text compares in time order against 'HH:MM:SS' bounds."""
@@ -71,10 +62,11 @@ def phase_of(time_of_day: Column, p: SurgeParams) -> Column:
     )
 
 
-def session_phases(ticks: DataFrame, p: SurgeParams = DEFAULTS) -> DataFrame:
-    """Valid ticks inside a phase, tagged with session date and phase."""
+def phase_ticks(ticks: DataFrame, p: SurgeParams = DEFAULTS) -> DataFrame:
+    """Ticks with a positive price inside a phase, tagged with session date
+    and phase; exact repeats are still present (see ``session_phases``)."""
     local = local_time(ticks, "ts", p.zone)
-    tagged = valid_ticks(ticks).select(
+    tagged = ticks.where(F.col("trade_price").isNotNull() & (F.col("trade_price") > 0)).select(
         "ts", "seq", "market", "trade_price",
         F.to_date(local).alias("session_date"),
         phase_of(F.date_format(local, "HH:mm:ss.SSSSSS"), p).alias("phase"),
@@ -82,6 +74,15 @@ def session_phases(ticks: DataFrame, p: SurgeParams = DEFAULTS) -> DataFrame:
     return tagged.where(F.col("phase").isNotNull())
 
 
+def session_phases(ticks: DataFrame, p: SurgeParams = DEFAULTS) -> DataFrame:
+    """Distinct valid ticks inside a phase, tagged with session date and phase.
+
+    Repeats are removed after the phase filter, so only phase ticks are
+    shuffled for it.
+    """
+    return phase_ticks(ticks, p).dropDuplicates(["market", "seq"])
+
+
 def market_universe(ticks: DataFrame, deny=DENY_LIST) -> DataFrame:
     return (
         ticks.select("market")
@@ -90,17 +91,24 @@ def market_universe(ticks: DataFrame, deny=DENY_LIST) -> DataFrame:
     )
 
 
-def baseline_change(ticks: DataFrame, p: SurgeParams = DEFAULTS, deny=DENY_LIST) -> DataFrame:
-    """Change of each phase tick from its market's first price in the phase."""
-    phased = session_phases(ticks, p).where(
-        F.col("market").startswith(QUOTE_PREFIX) & ~F.col("market").isin(*deny)
-    )
+def baseline_change(ticks: DataFrame, p: SurgeParams = DEFAULTS, deny=DENY_LIST, distinct: bool = True) -> DataFrame:
+    """Change of each phase tick from its market's first price in the phase.
+
+    The base is an aggregate per (session, phase, market), combined on the map
+    side before its small shuffle, so a market carrying a large share of the
+    ticks never lands in one task.  Exact repeats of a tick do not change any
+    base, maximum or first crossing, so the signal rules run with
+    ``distinct=False`` and skip the shuffle that removing them would cost;
+    per-tick output removes them.
+    """
+    phased = phase_ticks(ticks, p).where(F.col("market").startswith(QUOTE_PREFIX) & ~F.col("market").isin(*deny))
     keys = ["session_date", "phase", "market"]
     base = phased.groupBy(*keys).agg(F.min_by("trade_price", F.struct("ts", "seq")).alias("base"))
-    return phased.join(base, keys).select(
+    changes = phased.join(base, keys).select(
         *keys, "ts", "seq", "trade_price", "base",
         ((F.col("trade_price") - F.col("base")) / F.col("base")).alias("change"),
     )
+    return changes.dropDuplicates(["market", "seq"]) if distinct else changes
 
 
 def pre_surge_exclusions(changes: DataFrame, p: SurgeParams = DEFAULTS) -> DataFrame:
@@ -112,14 +120,20 @@ def pre_surge_exclusions(changes: DataFrame, p: SurgeParams = DEFAULTS) -> DataF
     )
 
 
-def surge_signals(changes: DataFrame, exclusions: DataFrame, p: SurgeParams = DEFAULTS) -> DataFrame:
-    """First crossing tick per non-excluded (session, market)."""
-    crossings = changes.where((F.col("phase") == "monitoring") & (F.col("change") >= p.signal_rise))
-    crossings = crossings.join(exclusions.select("session_date", "market"), ["session_date", "market"], "left_anti")
-    first = crossings.groupBy("session_date", "market").agg(
-        F.min(F.struct("ts", "seq", "trade_price", "base", "change")).alias("s")
+def surge_signals(changes: DataFrame, p: SurgeParams = DEFAULTS) -> DataFrame:
+    """First crossing tick per (session, market) not excluded by a screening
+    rise.  Exclusion and first crossing come from one aggregate over the
+    changes (combined on the map side), so the ticks are read once more only."""
+    screening = F.col("phase") == "screening"
+    crossing = (F.col("phase") == "monitoring") & (F.col("change") >= p.signal_rise)
+    per_market = changes.groupBy("session_date", "market").agg(
+        F.max(F.when(screening, F.col("change"))).alias("_max_screening"),
+        F.min(F.when(crossing, F.struct("ts", "seq", "trade_price", "base", "change"))).alias("s"),
+    )
+    excluded = F.coalesce(F.col("_max_screening") >= p.exclusion_rise, F.lit(False))
+    return per_market.where(F.col("s").isNotNull() & ~excluded).select(
+        "session_date", "market", *[F.col(f"s.{c}").alias(c) for c in ("ts", "seq", "trade_price", "base", "change")]
     )
-    return first.select("session_date", "market", *[F.col(f"s.{c}").alias(c) for c in ("ts", "seq", "trade_price", "base", "change")])
 
 
 def first_k_signals(signals: DataFrame, k: int = DEFAULTS.selections) -> DataFrame:
