@@ -155,7 +155,9 @@ def pairs_of(returns: DataFrame, p: RiskParams = DEFAULTS) -> DataFrame:
 
 
 def align_backtest(spark: SparkSession, base_dir: str, p: RiskParams = DEFAULTS) -> DataFrame:
-    return pairs_of(returns_of(spark, base_dir), p)
+    """Forecast/PnL pairs of the base methods; the return series feeds four
+    branches, so it is materialised once first."""
+    return pairs_of(cut_lineage(returns_of(spark, base_dir)), p)
 
 
 def checkpointed_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
