@@ -91,7 +91,7 @@ def historical_var(spark: SparkSession, base_dir: str, p: RiskParams = DEFAULTS)
 
 
 def empirical_es(spark: SparkSession, base_dir: str, p: RiskParams = DEFAULTS) -> DataFrame:
-    trailing = mk.trailing_pnl(returns_of(spark, base_dir), p.value, p.horizon)
+    trailing = mk.trailing_pnl(cut_lineage(returns_of(spark, base_dir)), p.value, p.horizon)
     return mk.empirical_es(trailing, mk.historical_var(trailing, p.confidence))
 
 
@@ -105,7 +105,7 @@ def parametric_es(spark: SparkSession, base_dir: str, p: RiskParams = DEFAULTS)
 
 
 def pnl_histogram(spark: SparkSession, base_dir: str, p: RiskParams = DEFAULTS) -> DataFrame:
-    trailing = mk.trailing_pnl(returns_of(spark, base_dir), p.value, p.horizon)
+    trailing = mk.trailing_pnl(cut_lineage(returns_of(spark, base_dir)), p.value, p.horizon)
     return mk.pnl_histogram(trailing, mk.historical_var(trailing, p.confidence))
 
 
@@ -244,7 +244,7 @@ def scenario_convergence(spark: SparkSession, base_dir: str, p: RiskParams = DEF
 
 def risk_summary(spark: SparkSession, base_dir: str, p: RiskParams = DEFAULTS) -> DataFrame:
     """VaR and ES by method: historical, parametric and Monte Carlo."""
-    returns = returns_of(spark, base_dir)
+    returns = cut_lineage(returns_of(spark, base_dir))
     trailing = mk.trailing_pnl(returns, p.value, p.horizon)
     hist = mk.empirical_es(trailing, mk.historical_var(trailing, p.confidence)).select(
         PID, F.lit("historical").alias("method"), "var", "es"
@@ -288,7 +288,7 @@ def garch_var(spark: SparkSession, base_dir: str, p: RiskParams = DEFAULTS) -> D
 def standardized_residuals(spark: SparkSession, base_dir: str) -> DataFrame:
     from riskbook.operators import volatility as vol
 
-    returns = returns_of(spark, base_dir)
+    returns = cut_lineage(returns_of(spark, base_dir))
     return vol.standardized_residuals(returns, vol.garch_volatility(returns))
 
 
