@@ -40,7 +40,9 @@ def filing_inputs(spark: SparkSession, base_dir: str, k: int = 100) -> FilingInp
     master = cr.firm_master(universe, registry)
     codes = master.where(F.col("corp_code").isNotNull()).select("corp_code").distinct()
     payloads = read_table(spark, base_dir, "filing_payloads").join(F.broadcast(codes), "corp_code", "left_semi")
-    parsed = fl.parsed_filings(payloads)
+    # Lines, errors and the firm identities all come from the parsed documents:
+    # parse the universe's latest payloads once and keep the result.
+    parsed = cut_lineage(fl.parsed_filings(payloads).drop("body"))
     return FilingInputs(universe, registry, master, fl.filing_lines(parsed), fl.filing_errors(parsed))
 
 
