@@ -53,35 +53,60 @@ def local_time(df: DataFrame, ts: str, zone: str) -> Column:
     return F.convert_timezone(F.lit(session_zone), F.lit(zone), F.col(ts).cast("timestamp_ntz"))
 
 
-def valid_ticks(ticks: DataFrame) -> DataFrame:
-    """Distinct (market, seq) ticks with a positive price."""
-    return (
-        ticks.select("ts", "seq", "market", "trade_price")
-        .where(F.col("trade_price").isNotNull() & (F.col("trade_price") > 0))
-        .dropDuplicates(["market", "seq"])
-    )
+def _seconds(hms: str) -> int:
+    h, m, sec = (int(x) for x in hms.split(":"))
+    return 3600 * h + 60 * m + sec
+
+
+def local_micros(ts: Column, zone: str) -> Column:
+    """Wall-clock time in ``zone`` as microseconds since the local epoch."""
+    return F.unix_micros(F.from_utc_timestamp(ts.cast("timestamp"), zone))
+
+
+def second_of_day(micros: Column) -> Column:
+    """Whole seconds since local midnight.  Phase bounds are whole seconds, so
+    a half-open [start, end) test on the truncated second is exact."""
+    return F.pmod(F.floor(micros / F.lit(1_000_000)), F.lit(86_400))
+
+
+def local_date(micros: Column) -> Column:
+    return F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int"))
 
 
-def phase_of(time_of_day: Column, p: SurgeParams) -> Column:
-    """'screening', 'monitoring' or null from an 'HH:mm:ss.SSSSSS' string;
-    the fixed-width text compares in time order against 'HH:MM:SS' bounds."""
+def phase_of(seconds: Column, p: SurgeParams) -> Column:
+    """'screening', 'monitoring' or null from the local second of the day."""
     return (
-        F.when((time_of_day >= p.screening_start) & (time_of_day < p.screening_end), "screening")
-        .when((time_of_day >= p.monitoring_start) & (time_of_day < p.monitoring_end), "monitoring")
+        F.when((seconds >= _seconds(p.screening_start)) & (seconds < _seconds(p.screening_end)), "screening")
+        .when((seconds >= _seconds(p.monitoring_start)) & (seconds < _seconds(p.monitoring_end)), "monitoring")
     )
 
 
-def session_phases(ticks: DataFrame, p: SurgeParams = DEFAULTS) -> DataFrame:
-    """Valid ticks inside a phase, tagged with session date and phase."""
-    local = local_time(ticks, "ts", p.zone)
-    tagged = valid_ticks(ticks).select(
+def phase_ticks(ticks: DataFrame, p: SurgeParams = DEFAULTS) -> DataFrame:
+    """Ticks with a positive price inside a phase, tagged with session date
+    and phase; exact repeats are still present (see ``session_phases``).
+
+    The local wall clock is one time-zone shift to epoch microseconds; the
+    session date and the phase are integer arithmetic on it.
+    """
+    valid = ticks.where(F.col("trade_price").isNotNull() & (F.col("trade_price") > 0))
+    staged = valid.select("ts", "seq", "market", "trade_price", local_micros(F.col("ts"), p.zone).alias("_lm"))
+    tagged = staged.select(
         "ts", "seq", "market", "trade_price",
-        F.to_date(local).alias("session_date"),
-        phase_of(F.date_format(local, "HH:mm:ss.SSSSSS"), p).alias("phase"),
+        local_date(F.col("_lm")).alias("session_date"),
+        phase_of(second_of_day(F.col("_lm")), p).alias("phase"),
     )
     return tagged.where(F.col("phase").isNotNull())
 
 
+def session_phases(ticks: DataFrame, p: SurgeParams = DEFAULTS) -> DataFrame:
+    """Distinct valid ticks inside a phase, tagged with session date and phase.
+
+    Repeats are removed after the phase filter, so only phase ticks are
+    shuffled for it.
+    """
+    return phase_ticks(ticks, p).dropDuplicates(["market", "seq"])
+
+
 def market_universe(ticks: DataFrame, deny=DENY_LIST) -> DataFrame:
     return (
         ticks.select("market")
@@ -90,17 +115,24 @@ def market_universe(ticks: DataFrame, deny=DENY_LIST) -> DataFrame:
     )
 
 
-def baseline_change(ticks: DataFrame, p: SurgeParams = DEFAULTS, deny=DENY_LIST) -> DataFrame:
-    """Change of each phase tick from its market's first price in the phase."""
-    phased = session_phases(ticks, p).where(
-        F.col("market").startswith(QUOTE_PREFIX) & ~F.col("market").isin(*deny)
-    )
+def baseline_change(ticks: DataFrame, p: SurgeParams = DEFAULTS, deny=DENY_LIST, distinct: bool = True) -> DataFrame:
+    """Change of each phase tick from its market's first price in the phase.
+
+    The base is an aggregate per (session, phase, market), combined on the map
+    side before its small shuffle, so a market carrying a large share of the
+    ticks never lands in one task.  Exact repeats of a tick do not change any
+    base, maximum or first crossing, so the signal rules run with
+    ``distinct=False`` and skip the shuffle that removing them would cost;
+    per-tick output removes them.
+    """
+    phased = phase_ticks(ticks, p).where(F.col("market").startswith(QUOTE_PREFIX) & ~F.col("market").isin(*deny))
     keys = ["session_date", "phase", "market"]
     base = phased.groupBy(*keys).agg(F.min_by("trade_price", F.struct("ts", "seq")).alias("base"))
-    return phased.join(base, keys).select(
+    changes = phased.join(base, keys).select(
         *keys, "ts", "seq", "trade_price", "base",
         ((F.col("trade_price") - F.col("base")) / F.col("base")).alias("change"),
     )
+    return changes.dropDuplicates(["market", "seq"]) if distinct else changes
 
 
 def pre_surge_exclusions(changes: DataFrame, p: SurgeParams = DEFAULTS) -> DataFrame:

@@ -26,11 +26,11 @@ def baseline_change(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def pre_surge_exclusions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sg.pre_surge_exclusions(sg.baseline_change(_ticks(spark, base_dir)))
+    return sg.pre_surge_exclusions(sg.baseline_change(_ticks(spark, base_dir), distinct=False))
 
 
 def surge_signals(spark: SparkSession, base_dir: str) -> DataFrame:
-    changes = sg.baseline_change(_ticks(spark, base_dir))
+    changes = sg.baseline_change(_ticks(spark, base_dir), distinct=False)
     return sg.surge_signals(changes, sg.pre_surge_exclusions(changes))
 
 

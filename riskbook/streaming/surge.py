@@ -166,7 +166,7 @@ def tagged_stream(ticks: DataFrame, p: sg.SurgeParams, watermark: str) -> DataFr
     tagged = valid.select(
         "ts", "seq", "market", "trade_price",
         F.to_date(local).alias("session_date"),
-        sg.phase_of(F.date_format(local, "HH:mm:ss.SSSSSS"), p).alias("phase"),
+        sg.phase_of(sg.second_of_day(sg.local_micros(F.col("ts"), p.zone)), p).alias("phase"),
     ).where(
         F.col("phase").isNotNull()
         & F.col("market").startswith(sg.QUOTE_PREFIX)

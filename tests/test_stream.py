@@ -34,3 +34,23 @@ def test_snapshot_ticks_keep_poll_and_response_order(spark):
     snaps = spark.createDataFrame(rows, "snapshot_id long, polled_at timestamp, body string")
     got = [(r.market, r.trade_price) for r in snapshot_ticks(snaps).orderBy("ts", "seq").collect()]
     assert got == [("KRW-AAA", 10.0), ("KRW-BBB", 5.0), ("KRW-BBB", 5.5)]
+
+
+def test_phase_bounds_are_half_open(spark):
+    import datetime as dt
+
+    from riskbook.operators.signals import session_phases
+
+    # Made-up ticks around the phase bounds, in UTC (Seoul is UTC+9).
+    def utc(h, m, s, us=0):
+        return dt.datetime(2025, 11, 2, h, m, s, us) - dt.timedelta(hours=9)
+
+    rows = [
+        (utc(8, 49, 59, 999999), 1), (utc(8, 50, 0), 2), (utc(8, 59, 49, 999999), 3), (utc(8, 59, 50), 4),
+        (utc(8, 59, 57), 5), (utc(9, 0, 24, 999999), 6), (utc(9, 0, 25), 7),
+    ]
+    ticks = spark.createDataFrame([(ts, seq, "KRW-AAA", 1.0) for ts, seq in rows],
+                                  "ts timestamp, seq long, market string, trade_price double")
+    got = {r.seq: (r.phase, r.session_date) for r in session_phases(ticks).collect()}
+    day = dt.date(2025, 11, 2)
+    assert got == {2: ("screening", day), 3: ("screening", day), 5: ("monitoring", day), 6: ("monitoring", day)}
