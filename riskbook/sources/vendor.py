@@ -44,10 +44,11 @@ def vendor_prices(feeds: DataFrame) -> DataFrame:
 
 def vendor_fundamentals(feeds: DataFrame, record: T.StructType) -> DataFrame:
     """Daily fundamentals with the vendor's columns (``record``), ticker added
-    and ``date`` parsed; rows are clustered by ticker and ordered by date."""
+    and ``date`` parsed; each task's rows are ordered by ticker and date (a
+    local sort, no shuffle: a feed's records already sit in one task)."""
     rows = _records(feeds, record).where(F.size("records") > 0)
     out = rows.select("ticker", F.inline("records")).withColumn("date", F.to_date(F.substring("date", 1, 10)))
-    return out.repartition("ticker").sortWithinPartitions("ticker", "date")
+    return out.sortWithinPartitions("ticker", "date")
 
 
 def vendor_statements(feeds: DataFrame, start: str = "2017-01-01") -> DataFrame:
