@@ -49,16 +49,39 @@ def asset_prices(prices: DataFrame) -> DataFrame:
     return chosen.groupBy("asset_id", "date").agg(F.max("price").alias("price"))
 
 
-def aligned_prices(prices: DataFrame, positions: DataFrame) -> DataFrame:
+def holder_buckets(h: DataFrame, holders_per_bucket: int) -> DataFrame:
+    """Per asset, how many buckets its holders are split into: one per
+    ``holders_per_bucket`` portfolios.  One row per asset."""
+    return h.groupBy("asset_id").agg(
+        F.greatest(F.lit(1), F.ceil(F.count("*") / F.lit(holders_per_bucket))).cast("int").alias("n_buckets")
+    )
+
+
+def aligned_prices(prices: DataFrame, positions: DataFrame, holders_per_bucket: int = 2_000) -> DataFrame:
     """Prices of each portfolio's assets on the dates where every asset of the
     portfolio has a price; nothing is filled.
 
+    An asset held by many portfolios would make one join task produce all of
+    their rows.  Holders are therefore split into buckets of about
+    ``holders_per_bucket`` portfolios (by a hash of the portfolio id) and the
+    asset's price rows are copied once per bucket, so the join runs on
+    (asset, bucket) and a widely held asset spreads over many tasks; an asset
+    with few holders keeps one bucket and is not copied.
+
     The result is hash-partitioned by ``portfolio_id`` once; every later window
     and aggregate of the market chain is keyed by ``portfolio_id`` first and
     reuses that partitioning without another shuffle.
     Columns: portfolio_id, date, asset_id, price, weight.
     """
-    joined = asset_prices(prices).join(holdings(positions), "asset_id").repartition(PID)
+    h = holdings(positions)
+    buckets = holder_buckets(h, holders_per_bucket)
+    held = h.join(buckets, "asset_id").withColumn(
+        "bucket", F.pmod(F.xxhash64(PID), F.col("n_buckets")).cast("int")
+    )
+    priced = asset_prices(prices).join(buckets, "asset_id").withColumn(
+        "bucket", F.explode(F.sequence(F.lit(0), F.col("n_buckets") - 1))
+    )
+    joined = priced.drop("n_buckets").join(held.drop("n_buckets"), ["asset_id", "bucket"]).repartition(PID)
     per_date = Window.partitionBy(PID, "date")
     return (
         joined.withColumn("n_priced", F.count("*").over(per_date))
