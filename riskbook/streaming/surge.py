@@ -155,23 +155,25 @@ def _update(p: sg.SurgeParams):
 
 def tagged_stream(ticks: DataFrame, p: sg.SurgeParams, watermark: str) -> DataFrame:
     """Valid, de-duplicated phase ticks of tradable markets, with the
-    session's close in epoch milliseconds for the state timeout."""
+    session's close in epoch milliseconds for the state timeout.
+
+    Ticks outside both phases are dropped before de-duplication, so its state
+    only holds the phase ticks of the watermark's span."""
     session_zone = ticks.sparkSession.conf.get("spark.sql.session.timeZone")
-    local = sg.local_time(ticks, "ts", p.zone)
-    valid = (
+    staged = (
         ticks.withWatermark("ts", watermark)
         .where(F.col("trade_price").isNotNull() & (F.col("trade_price") > 0))
-        .dropDuplicatesWithinWatermark(["market", "seq"])
+        .select("ts", "seq", "market", "trade_price", sg.local_micros(F.col("ts"), p.zone).alias("_lm"))
     )
-    tagged = valid.select(
+    tagged = staged.select(
         "ts", "seq", "market", "trade_price",
-        F.to_date(local).alias("session_date"),
-        sg.phase_of(sg.second_of_day(sg.local_micros(F.col("ts"), p.zone)), p).alias("phase"),
+        sg.local_date(F.col("_lm")).alias("session_date"),
+        sg.phase_of(sg.second_of_day(F.col("_lm")), p).alias("phase"),
     ).where(
         F.col("phase").isNotNull()
         & F.col("market").startswith(sg.QUOTE_PREFIX)
         & ~F.col("market").isin(*sg.DENY_LIST)
-    )
+    ).dropDuplicatesWithinWatermark(["market", "seq"])
     close_local = F.to_timestamp_ntz(F.concat_ws(" ", F.col("session_date").cast("string"), F.lit(p.monitoring_end)))
     close = F.convert_timezone(F.lit(p.zone), F.lit(session_zone), close_local).cast("timestamp")
     return tagged.select(
