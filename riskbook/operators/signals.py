@@ -47,12 +47,6 @@ class SurgeParams:
 DEFAULTS = SurgeParams()
 
 
-def local_time(df: DataFrame, ts: str, zone: str) -> Column:
-    """Wall-clock time in ``zone`` (timestamp without time zone)."""
-    session_zone = df.sparkSession.conf.get("spark.sql.session.timeZone")
-    return F.convert_timezone(F.lit(session_zone), F.lit(zone), F.col(ts).cast("timestamp_ntz"))
-
-
 def _seconds(hms: str) -> int:
     h, m, sec = (int(x) for x in hms.split(":"))
     return 3600 * h + 60 * m + sec
