@@ -8,6 +8,7 @@ and quarantine output under a fresh folder of the shared folder (or
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,12 @@ from riskbook.sources.filings import filing_failures, latest_payloads
 from riskbook.sources.upsert import upsert
 
 
+def _quarantine_path(out: str) -> str:
+    """A new quarantine folder per run, so a load can be rerun into the same
+    tables without touching earlier runs' records (read ``quarantine/*``)."""
+    return f"{out}/quarantine/run={uuid.uuid4().hex[:12]}"
+
+
 def _listing_sources(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, base_dir, "listings"), read_table(spark, base_dir, "indicators")
 
@@ -98,7 +105,7 @@ def duplicate_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 def sector_membership_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     out = out_dir or run_dir(spark, "sector_membership_load")
     parsed = pg.parse_sector_payloads(read_table(spark, base_dir, "sector_payloads"))
-    pg.sector_failures(parsed).write.parquet(f"{out}/quarantine")
+    pg.sector_failures(parsed).write.parquet(_quarantine_path(out))
     return upsert(spark, f"{out}/sectors", pg.sector_membership(parsed), ["ticker", "as_of_date"])
 
 
@@ -114,7 +121,7 @@ def daily_bar_load(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     out = out_dir or run_dir(spark, "daily_bar_load")
     payloads = read_table(spark, base_dir, "bar_payloads")
     parsed = pg.parse_bar_payloads(payloads)
-    pg.bar_failures(payloads, parsed).write.parquet(f"{out}/quarantine")
+    pg.bar_failures(payloads, parsed).write.parquet(_quarantine_path(out))
     table = upsert(spark, f"{out}/bars", pg.latest_bars(parsed), ["date", "ticker"])
     return table.select("date", "ticker", *pg.BAR_FIELDS)
 
@@ -167,7 +174,7 @@ def statement_load(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     out = out_dir or run_dir(spark, "statement_load")
     pages = _pages(spark, base_dir)
     parsed = pg.parse_statement_pages(pages)
-    pg.statement_failures(parsed).write.parquet(f"{out}/quarantine")
+    pg.statement_failures(parsed).write.parquet(_quarantine_path(out))
     facts = val.latest_per_key(val.statement_facts(val.fiscal_periods(pg.statement_cells(parsed))), pages)
     return upsert(spark, f"{out}/statements", facts, val.STATEMENT_KEY)
 
