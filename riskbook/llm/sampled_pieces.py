@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from riskbook.llm.hashing import mix, text_blocks, uniform
 
 SPACE = "▁"
+BLOCK = 1 << 22  # characters that share one lattice
 _BYTES = 0xF0000  # stand-ins for the bytes of characters without a piece
 _FACTOR = np.uint64(0x100000001B3)
 _SLOTS = np.uint64((1 << 22) - 1)
@@ -47,7 +48,7 @@ class PieceSampler:
                     names[piece] = i
         ranks = {i: r for r, i in enumerate(sorted(names.values(), key=lambda i: (-model.get_score(i), i)))}
         self.longest = max(map(len, names))
-        self.weights = np.full(len(self.bytes), -np.inf)
+        self.weights = np.full(len(self.bytes) + 1, -np.inf, np.float32)  # the last one: no piece
         self.weights[list(ranks)] = [-np.log((r + 10) * np.log(len(ranks))) for r in ranks.values()]
         singles = "".join(re.escape(p) for p in names if len(p) == 1 and p != SPACE and ord(p) < _BYTES)
         self.unknown = re.compile(f"[^ {singles}]")
@@ -102,17 +103,19 @@ class PieceSampler:
             pieces[inside, n - 1] = self._find(mix(gram[inside]))
         order = np.argsort(depth, kind="stable")
         level = np.searchsorted(depth[order], np.arange(1, int(depth.max(initial=0)) + 2))
-        total = np.zeros(len(codes) + 1)  # log weight of all paths to a place; index -1 is never a word's inside
+        total = np.zeros(len(codes), np.float32)  # log weight of all paths to a place
         chances = np.zeros(pieces.shape, np.float32)
         for d in range(1, len(level)):
             here = order[level[d - 1] : level[d]]
             reach = min(d, longest)
             back = here[:, None] - np.arange(1, reach + 1)
-            before = np.where(np.arange(1, reach + 1) == d, 0.0, total[back])
-            own = pieces[here, :reach]
-            log = np.where(own >= 0, before + self.weights[own], -np.inf)
+            log = total[back]
+            if reach == d:
+                log[:, -1] = 0  # the piece that begins the word
+            log += self.weights[pieces[here, :reach]]
             top = log.max(axis=1)
-            share = np.exp(log - top[:, None]).cumsum(axis=1)
+            log -= top[:, None]
+            share = np.exp(log, out=log).cumsum(axis=1)
             total[here] = top + np.log(share[:, -1])
             chances[here, :reach] = share / share[:, -1:]
             chances[here, reach:] = 2
@@ -174,7 +177,7 @@ def encode_sampled(docs: DataFrame, model: str, id_col: str = "doc_id", text_col
     def encode(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for texts, keys in batches:
             texts, keys = texts.fillna("").tolist(), keys.to_numpy(np.int64).view(np.uint64)
-            yield pd.Series([ids for part in text_blocks(texts) for ids in _sampler(model).encode(texts[part], keys[part])],
+            yield pd.Series([ids for part in text_blocks(texts, BLOCK) for ids in _sampler(model).encode(texts[part], keys[part])],
                             dtype=object)
 
     columns = [c for c in docs.columns if c != "pieces"]
