@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from riskbook.llm.hashing import shingle_hashes, text_blocks, word_hashes
 from riskbook.session import cut_lineage
 
-SHAPES = 1 << 11
-SAMPLE_ROWS = 6000  # texts that the scorer is fitted on
+SHAPES = 1 << 10
+SAMPLE_ROWS = 4000  # texts that the scorer is fitted on
 GOOD, BAD, ABSTAIN = 1, 0, 2
 # Each of the first labellers knows one defect; the last one votes for ordinary prose.
 LABELLERS = ("symbols", "capitals", "cells", "repetition", "sentences", "prose")
@@ -80,10 +80,12 @@ def label_model(patterns: np.ndarray, counts: np.ndarray, steps: int = 100) -> n
 
 def shape_shares(texts: list[str]) -> np.ndarray:
     """Per text the share of its words in each bucket of hashed word shapes."""
-    hashes, offsets = word_hashes([t.encode("utf-8", "replace").translate(_SHAPE) for t in texts])
-    n = np.diff(offsets)
-    slots = np.repeat(np.arange(len(texts)), n) * SHAPES + (hashes % np.uint64(SHAPES)).astype(np.int64)
-    return np.bincount(slots, minlength=len(texts) * SHAPES).reshape(len(texts), SHAPES) / np.maximum(n, 1)[:, None]
+    out = np.zeros((len(texts), SHAPES), np.float32)
+    for i, text in enumerate(texts):
+        hashes, _ = word_hashes([text.encode("utf-8", "replace").translate(_SHAPE)])
+        if len(hashes):
+            out[i] = np.bincount((hashes % np.uint64(SHAPES)).astype(np.int64), minlength=SHAPES) / len(hashes)
+    return out
 
 
 @dataclass
@@ -103,17 +105,18 @@ class QualityModel:
 
 def fit(texts: list[str], good: np.ndarray, steps: int = 300) -> QualityModel:
     """Logistic regression on the labels' probabilities."""
-    shares = shape_shares(texts).astype(np.float32)
-    weights, bias = np.zeros(SHAPES, np.float32), 2.0
+    shares = shape_shares(texts)
+    good = good.astype(np.float32)  # one precision throughout: mixed products would copy the matrix
+    weights, bias = np.zeros(SHAPES, np.float32), np.float32(2)
     moment, square = np.zeros(SHAPES + 1), np.zeros(SHAPES + 1)
     for step in range(1, steps + 1):
-        error = (1 / (1 + np.exp(-np.clip(shares @ weights + bias, -50, 50))) - good) / max(len(texts), 1)
+        error = (1 / (1 + np.exp(-np.clip(shares @ weights + bias, -50, 50))) - good) / np.float32(max(len(texts), 1))
         gradient = np.append(error @ shares + 1e-6 * weights, error.sum())
         moment += 0.1 * (gradient - moment)
         square += 0.01 * (gradient**2 - square)
         move = 0.1 * (moment / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-        weights, bias = weights - move[:-1].astype(np.float32), bias - float(move[-1])
-    return QualityModel(weights.astype(np.float64), bias)
+        weights, bias = weights - move[:-1].astype(np.float32), bias - np.float32(move[-1])
+    return QualityModel(weights.astype(np.float64), float(bias))
 
 
 def train(docs: DataFrame, rows: int = SAMPLE_ROWS, text_col: str = "text") -> QualityModel:

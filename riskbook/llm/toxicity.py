@@ -10,6 +10,7 @@ so a few words count in a long text as they do in a short one.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -43,9 +44,14 @@ def ngrams(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of all words' n-grams, word by word, and where each begins."""
-    buckets, owners = map(np.concatenate, zip(*ngrams(words), strict=True))
-    order = np.argsort(owners, kind="stable")
-    return buckets[order], np.searchsorted(owners[order], np.arange(len(words)))
+    found, counts = [], []
+    for first in range(0, len(words), 1 << 14):  # in parts, to keep the working memory small
+        some = words[first : first + (1 << 14)]
+        buckets, owners = map(np.concatenate, zip(*ngrams(some), strict=True))
+        found.append(buckets[np.argsort(owners, kind="stable")].astype(np.int32))
+        counts.append(np.bincount(owners, minlength=len(some)))
+    ends = np.cumsum(np.concatenate(counts))
+    return np.concatenate(found), np.concatenate([[0], ends[:-1]])
 
 
 def worst_passages(values: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -102,16 +108,25 @@ def fit(texts: list[str], toxic: np.ndarray, epochs: int = 40, seed: int = 7) ->
     """Fit vectors and softmax together by Adam.  The first steps take whole
     texts as passages, the later ones each text's worst passage.  The term added
     to the step's divisor keeps n-grams that few texts have near zero."""
-    words = [_WORDS.findall(t.lower()) for t in texts]
-    vocabulary = {w: i for i, w in enumerate(dict.fromkeys(w for own in words for w in own))}
+    vocabulary: dict[str, int] = {}
+    flat, sizes = array("i"), []
+    for text in texts:
+        own = _WORDS.findall(text.lower())
+        flat.extend([vocabulary.setdefault(w, len(vocabulary)) for w in own])
+        sizes.append(len(own))
     share = float(np.mean(toxic)) if len(toxic) else 0.0
     if not vocabulary or share in (0.0, 1.0):  # nothing to tell apart
         return ToxicityModel(np.zeros(BUCKETS), 5.0 if share == 1 else -5.0)
-    flat = np.fromiter((vocabulary[w] for own in words for w in own), np.int64)
-    offsets = np.concatenate([[0], np.cumsum([len(w) for w in words])]).astype(np.int64)
+    flat = np.frombuffer(flat, np.int32)
+    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
     ids, starts = subwords(list(vocabulary))
+    n_words = len(vocabulary)
+    del vocabulary
     counts = np.diff(np.append(starts, len(ids)))
-    used, ids = np.unique(ids, return_inverse=True)
+    present = np.zeros(BUCKETS, bool)
+    present[ids] = True
+    used = np.flatnonzero(present)
+    ids = (np.cumsum(present, dtype=np.int32) - 1)[ids]
     draws = np.random.default_rng(seed)
     vectors = draws.normal(0, 0.01, (len(used), DIMENSIONS)).astype(np.float32)
     softmax = draws.normal(0, 0.5, (DIMENSIONS, 2)).astype(np.float32)
@@ -121,7 +136,9 @@ def fit(texts: list[str], toxic: np.ndarray, epochs: int = 40, seed: int = 7) ->
     target = np.stack([1 - toxic, toxic], axis=1).astype(np.float32)
     weight = np.where(toxic == 1, 0.5 / share, 0.5 / (1 - share)) / len(texts)
     for epoch in range(1, epochs + 1):
-        word_vectors = np.add.reduceat(vectors[ids], starts) / counts[:, None]
+        word_vectors = np.empty((n_words, DIMENSIONS), np.float32)
+        for d in range(DIMENSIONS):
+            word_vectors[:, d] = np.add.reduceat(vectors[:, d][ids], starts) / counts
         logits = word_vectors @ (softmax[:, 1] - softmax[:, 0])
         size = PASSAGE if epoch > epochs // 4 else 1 << 40
         begin, end, _ = worst_passages(logits[flat].astype(np.float64), offsets, size)
@@ -137,7 +154,7 @@ def fit(texts: list[str], toxic: np.ndarray, epochs: int = 40, seed: int = 7) ->
         to_passage = (error @ softmax.T) / length[:, None]
         to_vectors = np.empty_like(vectors)
         for d in range(DIMENSIONS):
-            to_word = np.bincount(flat[places], to_passage[text, d], len(vocabulary)) / counts
+            to_word = np.bincount(flat[places], to_passage[text, d], n_words) / counts
             to_vectors[:, d] = np.bincount(ids, np.repeat(to_word, counts), len(used))
         for p, g, (m, v) in zip(parameters, (to_vectors, passage.T @ error, error.sum(axis=0)), moments, strict=True):
             m += 0.1 * (g - m)
