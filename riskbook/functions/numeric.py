@@ -7,6 +7,8 @@ from statistics import NormalDist
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from riskbook.functions.text import strip_ws
+
 # An optionally signed decimal number: digits with at most one point.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
@@ -29,15 +31,13 @@ def round_half_even(col: Column, digits: int) -> Column:
 def parse_number_text(col: Column, strip_commas: bool = True) -> Column:
     """Text such as '1,234' or '-120' as a double; '-', '', 'None', 'nan' and
     anything else that is not a plain signed decimal become null."""
-    s = F.trim(col)
-    if strip_commas:
-        s = F.regexp_replace(s, ",", "")
+    s = strip_ws(F.regexp_replace(col, ",", "") if strip_commas else col)
     return F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
 
 
 def parse_decimal_text(col: Column, precision: int = 38, scale: int = 4) -> Column:
     """Comma-grouped amount text as an exact decimal; blanks, dashes and junk are null."""
-    s = F.regexp_replace(F.trim(col), ",", "")
+    s = strip_ws(F.regexp_replace(col, ",", ""))
     return F.when(s.rlike(NUMBER_PATTERN), s.try_cast(f"decimal({precision},{scale})"))
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Any Unicode white space, including tabs, no-break and ideographic spaces.
-_WS = r"[\s\p{Z}\x{feff}\x{200b}]"
+# Unicode white space: control characters such as tabs, the next-line character
+# and all separators; zero-width characters are not white space.
+_WS = r"[\s\x{85}\p{Z}]"
 
 
 def strip_ws(col: Column) -> Column:

@@ -100,10 +100,14 @@ def garch_loglik(params, y2: np.ndarray, start_var: float) -> float:
     return float(-0.5 * np.sum(LOG_2PI + np.log(s2) + y2 / s2))
 
 
+def _sigmoid(x: float) -> float:
+    return 1.0 / (1.0 + math.exp(-min(max(x, -500.0), 500.0)))
+
+
 def _to_params(u: np.ndarray) -> tuple[float, float, float]:
     omega = math.exp(min(u[0], 50.0))
-    persistence = 0.999999 / (1.0 + math.exp(-u[1]))
-    share = 1.0 / (1.0 + math.exp(-u[2]))
+    persistence = 0.999999 * _sigmoid(u[1])
+    share = _sigmoid(u[2])
     alpha = persistence * share
     return omega, alpha, persistence - alpha
 

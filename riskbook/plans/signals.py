@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskbook.operators import signals as sg
-from riskbook.session import read_table
+from riskbook.session import read_table, run_dir
+from riskbook.sources.upsert import is_folder
+from riskbook.streaming import surge
 
 
 def _ticks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -47,29 +49,36 @@ def take_profit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def surge_signal_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None, watermark: str = "1 hour") -> DataFrame:
     """Run the streaming surge job over the ``ticks`` table read as a stream
     and return the selections it appended to its signals table.
 
-    A control stream carries one end-of-input marker (see
-    ``surge.end_of_input_marker``) so the watermark passes the last session
-    and its state closes; without it the last session would wait for the next
-    day's ticks, as it does in a live feed.
+    All landed ticks are consumed first.  Then a control stream brings a marker
+    (see ``surge.end_of_input_marker``) that closes the last session; a later
+    run with the same ``out_dir`` continues with the ticks landed since.
+    ``watermark`` must cover the disorder of the files in a backlog.
     """
-    from riskbook.session import run_dir
-    from riskbook.streaming import surge
-
     out = out_dir or run_dir(spark, "surge_signal_stream")
-    reader = spark.readStream.schema(surge.TICK_SCHEMA).option("pathGlobFilter", "ticks.parquet")
+    path = f"{base_dir.rstrip('/')}/ticks.parquet"
+    reader = spark.readStream.schema(surge.TICK_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    ticks = reader.parquet(base_dir)
+    # Spark streams folders: a single file is picked from its folder by name.
+    ticks = reader.parquet(path) if is_folder(spark, path) else reader.option(
+        "pathGlobFilter", "ticks.parquet").parquet(base_dir)
     control_dir = f"{out}/control"
-    end_marker = surge.end_of_input_marker(spark)
-    end_marker.write.mode("ignore").parquet(control_dir)
+    marker = surge.end_of_input_marker(spark.read.parquet(path), watermark)
+    marker.limit(0).write.mode("append").parquet(control_dir)
     control = spark.readStream.schema(surge.TICK_SCHEMA).parquet(control_dir)
-    query = surge.start_surge_stream(ticks.unionByName(control), out)
-    query.awaitTermination()
-    late = surge.late_ticks(query)
-    spark.createDataFrame([(late,)], "late_ticks long").write.mode("overwrite").parquet(f"{out}/late_ticks")
+    late = surge.LateTicks()
+    spark.streams.addListener(late)
+    try:
+        for closing in (False, True):
+            if closing:
+                marker.write.mode("append").parquet(control_dir)
+            surge.start_surge_stream(ticks.unionByName(control), out, watermark=watermark).awaitTermination()
+            late.ended.wait(30)
+    finally:
+        spark.streams.removeListener(late)
+    spark.createDataFrame([(late.total,)], "late_ticks long").write.mode("overwrite").parquet(f"{out}/late_ticks")
     return surge.read_selections(spark, out)

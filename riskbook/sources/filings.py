@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskbook.functions.numeric import parse_decimal_text
-from riskbook.functions.text import pad_code
+from riskbook.functions.text import pad_code, strip_ws
 
 LINE_FIELDS = ("rcept_no", "sj_div", "account_id", "account_nm", "thstrm_amount", "frmtrm_amount", "ord")
 
@@ -37,7 +37,7 @@ def company_registry(registry: DataFrame) -> DataFrame:
     Blank or null codes (unlisted firms) are dropped before padding; codes are
     trimmed and left-padded with zeros when shorter than six characters.
     """
-    code = F.trim(F.col("stock_code"))
+    code = strip_ws(F.col("stock_code"))
     return (
         registry.where(code.isNotNull() & (code != ""))
         .select(

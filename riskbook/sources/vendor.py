@@ -8,7 +8,7 @@ tickers still load.  The latest fetch of a ticker wins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,12 +34,18 @@ def _records(feeds: DataFrame, record: T.StructType) -> DataFrame:
     return latest_feed(feeds).withColumn("records", F.from_json("body", T.ArrayType(record)))
 
 
+def _day(column: str) -> Column:
+    """An ISO date, with or without a time; null for anything else, so that one
+    malformed record costs only itself."""
+    return F.try_to_date(F.substring(column, 1, 10), "yyyy-MM-dd")
+
+
 def vendor_prices(feeds: DataFrame) -> DataFrame:
     """(ticker, tradeDate, adjClose, adjVolume) from JSON price records."""
     rows = _records(feeds, PRICE_RECORD).where(F.size("records") > 0)
     return rows.select("ticker", F.inline("records")).select(
-        "ticker", F.to_date(F.substring("date", 1, 10)).alias("tradeDate"), "adjClose", "adjVolume"
-    )
+        "ticker", _day("date").alias("tradeDate"), "adjClose", "adjVolume"
+    ).where(F.col("tradeDate").isNotNull())
 
 
 def vendor_fundamentals(feeds: DataFrame, record: T.StructType) -> DataFrame:
@@ -47,7 +53,8 @@ def vendor_fundamentals(feeds: DataFrame, record: T.StructType) -> DataFrame:
     and ``date`` parsed; each task's rows are ordered by ticker and date (a
     local sort, no shuffle: a feed's records already sit in one task)."""
     rows = _records(feeds, record).where(F.size("records") > 0)
-    out = rows.select("ticker", F.inline("records")).withColumn("date", F.to_date(F.substring("date", 1, 10)))
+    out = rows.select("ticker", F.inline("records")).withColumn("date", _day("date"))
+    out = out.where(F.col("date").isNotNull())
     return out.sortWithinPartitions("ticker", "date")
 
 
@@ -57,7 +64,7 @@ def vendor_statements(feeds: DataFrame, start: str = "2017-01-01") -> DataFrame:
         "ticker", F.posexplode(F.split("body", r"\r?\n")).alias("line_no", "line")
     ).where((F.col("line_no") > 0) & (F.length(F.trim("line")) > 0))
     parsed = lines.select("ticker", F.from_csv("line", STATEMENT_COLUMNS).alias("s")).select("ticker", "s.*")
-    parsed = parsed.withColumn("date", F.to_date("date"))
+    parsed = parsed.withColumn("date", _day("date"))
     return parsed.where(F.col("date") >= F.lit(start).cast("date"))
 
 

@@ -22,13 +22,14 @@ the query progress.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
+from threading import Event
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.listener import StreamingQueryListener
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from riskbook.operators import signals as sg
@@ -72,7 +73,7 @@ SNAPSHOT_ITEM = T.ArrayType(
 )
 
 
-def snapshot_ticks(snapshots: DataFrame, max_markets: int = 100_000) -> DataFrame:
+def snapshot_ticks(snapshots: DataFrame) -> DataFrame:
     """Ticks from landed ticker snapshots (batch or stream).
 
     Each snapshot row is one poll: ``snapshot_id`` (increasing per poll),
@@ -86,20 +87,21 @@ def snapshot_ticks(snapshots: DataFrame, max_markets: int = 100_000) -> DataFram
     )
     return items.select(
         F.col("polled_at").cast("timestamp").alias("ts"),
-        (F.col("snapshot_id") * F.lit(max_markets) + F.col("pos")).cast("long").alias("seq"),
+        (F.shiftleft(F.col("snapshot_id").cast("long"), 24) + F.col("pos")).alias("seq"),
         F.col("item.market").alias("market"),
         F.col("item.trade_price").alias("trade_price"),
     )
 
 
-def end_of_input_marker(spark: SparkSession) -> DataFrame:
-    """A control tick far in the future that moves the watermark past every
-    real session.  It is a valid-looking won-market tick (filters that do not
-    reference the event time may run before the watermark, so it must pass
-    them) at 21:00 local time, outside both phases, so no rule keeps it."""
-    return spark.createDataFrame(
-        [(-1, "KRW-END-OF-INPUT", 1.0)], "seq long, market string, trade_price double"
-    ).select(F.lit("2999-01-01 12:00:00").cast("timestamp").alias("ts"), "seq", "market", "trade_price")
+def end_of_input_marker(ticks: DataFrame, watermark: str = "1 hour") -> DataFrame:
+    """A control tick that moves the watermark just past the last session of
+    ``ticks``, and not to the next day's.  It is a valid-looking won-market tick
+    (filters that do not reference the event time may run before the watermark,
+    so it must pass them) that no phase contains: it comes ten minutes and the
+    watermark's delay after the last tick.  No ticks, no marker."""
+    return ticks.agg(F.max("ts").alias("last")).where("last is not null").select(
+        (F.col("last") + F.expr(f"INTERVAL {watermark}") + F.expr("INTERVAL 10 minutes")).alias("ts"),
+        F.lit(-1).cast("long").alias("seq"), F.lit("KRW-END-OF-INPUT").alias("market"), F.lit(1.0).alias("trade_price"))
 
 
 def market_signal(state: tuple, p: sg.SurgeParams) -> tuple | None:
@@ -220,13 +222,25 @@ def start_surge_stream(
     return writer.start()
 
 
-def late_ticks(query) -> int:
-    """Rows the stateful operators dropped for arriving behind the watermark."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else json.loads(progress.json).get("stateOperators", []):
-            total += int(op.get("numRowsDroppedByWatermark", 0))
-    return total
+class LateTicks(StreamingQueryListener):
+    """Counts the rows that arrived behind the watermark, over all batches of
+    the queries that end while it listens."""
+
+    def __init__(self) -> None:
+        self.total = 0
+        self.ended = Event()
+
+    def onQueryStarted(self, event) -> None:
+        self.ended.clear()
+
+    def onQueryProgress(self, event) -> None:
+        self.total += sum(op.numRowsDroppedByWatermark for op in event.progress.stateOperators)
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        self.ended.set()
 
 
 def read_selections(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -20,6 +20,23 @@ def test_stream_matches_batch_and_restart_adds_nothing(spark, sf001, scratch):
     assert again == batch
 
 
+def test_stream_reads_a_folder_file_by_file_and_continues_with_new_sessions(spark, sf001, scratch):
+    from pyspark.sql import functions as F
+
+    base, out = os.path.join(scratch, "landed"), os.path.join(scratch, "surge")
+    session = F.to_date(F.col("ts") + F.expr("INTERVAL 9 hours"))  # Seoul
+    ticks = spark.read.parquet(f"{sf001}/ticks.parquet").withColumn("session", session)
+    days = sorted({r[0] for r in rows(signals.first_k_signals(spark, sf001))})[:3]
+    for landed in (days[:2], days[2:]):
+        for day in landed:  # one file a session
+            own = ticks.where(F.col("session") == F.lit(day)).drop("session")
+            own.coalesce(1).write.mode("append").parquet(f"{base}/ticks.parquet")
+        got = rows(signals.surge_signal_stream(spark, base, out_dir=out, max_files_per_trigger=1))
+        assert got == rows(signals.first_k_signals(spark, base))
+        assert spark.read.parquet(f"{out}/late_ticks").first().late_ticks == 0
+    assert {r[0] for r in got} == set(days)
+
+
 def test_snapshot_ticks_keep_poll_and_response_order(spark):
     import datetime as dt
 

@@ -33,6 +33,14 @@ def test_upsert_is_idempotent(spark, scratch):
     assert rows(read_current(spark, table)) == once
 
 
+def test_upsert_stores_a_key_once_without_an_order_and_with_null_keys(spark, scratch):
+    table = os.path.join(scratch, "t")
+    batch = spark.createDataFrame([("a", 1), ("a", 2), (None, 5), (None, 4)], "k string, v int")
+    for _ in range(2):
+        stored = {r.k: r.v for r in upsert(spark, table, batch, ["k"]).collect()}
+        assert stored == {"a": 2, None: 5} and read_current(spark, table).count() == 2
+
+
 def test_listing_history_keeps_last_snapshot_per_ticker(spark, sf001, scratch):
     import pandas as pd
 
