@@ -23,6 +23,7 @@ from riskbook.session import cut_lineage
 SHAPES = 1 << 10
 SAMPLE_ROWS = 4000  # texts that the scorer is fitted on
 GOOD, BAD, ABSTAIN = 1, 0, 2
+FALSE_ALARMS = 0.02  # the most good texts a detector may flag; else a rare defect could pass as its error
 # Each of the first labellers knows one defect; the last one votes for ordinary prose.
 LABELLERS = ("symbols", "capitals", "cells", "repetition", "sentences", "prose")
 # Byte classes: capitals A, other letters a, digits 0; signs and white space stand for themselves.
@@ -73,7 +74,10 @@ def label_model(patterns: np.ndarray, counts: np.ndarray, steps: int = 100) -> n
             for quality in (BAD, GOOD):
                 mass = np.array([weight[quality][patterns[:, k] == v].sum() for v in (BAD, GOOD, ABSTAIN)])
                 mass += [0.1, 4, 2] if quality == GOOD else [2, 0.1, 4]
-                log[quality] += np.where(voted[:, k], np.log(mass / mass.sum())[patterns[:, k]], 0)
+                share = mass / mass.sum()
+                if quality == GOOD:
+                    share[BAD] = min(share[BAD], FALSE_ALARMS)
+                log[quality] += np.where(voted[:, k], np.log(share)[patterns[:, k]], 0)
         chance = 1 / (1 + np.exp(np.clip(log[0] - log[1], -50, 50)))
     return chance
 

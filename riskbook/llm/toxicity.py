@@ -104,7 +104,7 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(out + self.bias, -50, 50)))
 
 
-def fit(texts: list[str], toxic: np.ndarray, epochs: int = 40, seed: int = 7) -> ToxicityModel:
+def fit(texts: list[str], toxic: np.ndarray, epochs: int = 60, seed: int = 7) -> ToxicityModel:
     """Fit vectors and softmax together by Adam.  The first steps take whole
     texts as passages, the later ones each text's worst passage.  The term added
     to the step's divisor keeps n-grams that few texts have near zero."""
@@ -130,8 +130,8 @@ def fit(texts: list[str], toxic: np.ndarray, epochs: int = 40, seed: int = 7) ->
     draws = np.random.default_rng(seed)
     vectors = draws.normal(0, 0.01, (len(used), DIMENSIONS)).astype(np.float32)
     softmax = draws.normal(0, 0.5, (DIMENSIONS, 2)).astype(np.float32)
-    bias = np.zeros(2, np.float32)
-    parameters = [vectors, softmax, bias]
+    bias = np.array([0.5, -0.5], np.float32)  # fixed: without evidence a text scores 0.27
+    parameters = [vectors, softmax]
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in parameters]
     target = np.stack([1 - toxic, toxic], axis=1).astype(np.float32)
     weight = np.where(toxic == 1, 0.5 / share, 0.5 / (1 - share)) / len(texts)
@@ -156,7 +156,7 @@ def fit(texts: list[str], toxic: np.ndarray, epochs: int = 40, seed: int = 7) ->
         for d in range(DIMENSIONS):
             to_word = np.bincount(flat[places], to_passage[text, d], n_words) / counts
             to_vectors[:, d] = np.bincount(ids, np.repeat(to_word, counts), len(used))
-        for p, g, (m, v) in zip(parameters, (to_vectors, passage.T @ error, error.sum(axis=0)), moments, strict=True):
+        for p, g, (m, v) in zip(parameters, (to_vectors, passage.T @ error), moments, strict=True):
             m += 0.1 * (g - m)
             v += 0.01 * (g * g - v)
             p -= 0.05 * (m / (1 - 0.9**epoch)) / (np.sqrt(v / (1 - 0.99**epoch)) + 3e-5)
