@@ -133,30 +133,22 @@ def fit(texts: list[str], toxic: np.ndarray, epochs: int = 60, seed: int = 7) ->
     bias = np.array([0.5, -0.5], np.float32)  # fixed: without evidence a text scores 0.27
     parameters = [vectors, softmax]
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in parameters]
-    target = np.stack([1 - toxic, toxic], axis=1).astype(np.float32)
     weight = np.where(toxic == 1, 0.5 / share, 0.5 / (1 - share)) / len(texts)
     for epoch in range(1, epochs + 1):
-        word_vectors = np.empty((n_words, DIMENSIONS), np.float32)
-        for d in range(DIMENSIONS):
-            word_vectors[:, d] = np.add.reduceat(vectors[:, d][ids], starts) / counts
-        logits = word_vectors @ (softmax[:, 1] - softmax[:, 0])
+        # The two classes' errors cancel out, so a passage pulls all its n-grams along one
+        # direction: one number per n-gram gives its logit, and one its gradient.
+        direction = softmax[:, 1] - softmax[:, 0]
+        logits = np.add.reduceat((vectors @ direction)[ids], starts) / counts
         size = PASSAGE if epoch > epochs // 4 else 1 << 40
-        begin, end, _ = worst_passages(logits[flat].astype(np.float64), offsets, size)
-        length = np.maximum(end - begin, 1)
-        places = np.arange((end - begin).sum()) - np.repeat(np.cumsum(end - begin) - end, end - begin)
-        text = np.repeat(np.arange(len(texts)), end - begin)
-        passage = np.zeros((len(texts), DIMENSIONS), np.float32)
-        for d in range(DIMENSIONS):
-            passage[:, d] = np.bincount(text, word_vectors[flat[places], d], len(texts)) / length
-        output = passage @ softmax + bias
-        chance = np.exp(output - output.max(axis=1, keepdims=True))
-        error = (chance / chance.sum(axis=1, keepdims=True) - target) * weight[:, None]
-        to_passage = (error @ softmax.T) / length[:, None]
-        to_vectors = np.empty_like(vectors)
-        for d in range(DIMENSIONS):
-            to_word = np.bincount(flat[places], to_passage[text, d], n_words) / counts
-            to_vectors[:, d] = np.bincount(ids, np.repeat(to_word, counts), len(used))
-        for p, g, (m, v) in zip(parameters, (to_vectors, passage.T @ error), moments, strict=True):
+        begin, end, mean = worst_passages(logits[flat].astype(np.float64), offsets, size)
+        length = end - begin
+        places = np.arange(length.sum()) - np.repeat(np.cumsum(length) - end, length)
+        error = (1 / (1 + np.exp(-np.clip(mean + bias[1] - bias[0], -50, 50))) - toxic) * weight
+        to_word = np.bincount(flat[places], np.repeat(error / np.maximum(length, 1), length), n_words) / counts
+        pull = np.bincount(ids, np.repeat(to_word, counts), len(used)).astype(np.float32)
+        to_class = pull @ vectors
+        gradients = pull[:, None] * direction, np.stack([-to_class, to_class], axis=1)
+        for p, g, (m, v) in zip(parameters, gradients, moments, strict=True):
             m += 0.1 * (g - m)
             v += 0.01 * (g * g - v)
             p -= 0.05 * (m / (1 - 0.9**epoch)) / (np.sqrt(v / (1 - 0.99**epoch)) + 3e-5)
