@@ -2,8 +2,10 @@
 
 import os
 
+import numpy as np
 import pytest
 
+import corpus_pipeline
 from riskbook.llm import fingerprints, licenses, near_dedup, packing, page_text, sampled_pieces, sharding
 from riskbook.llm.exact_topk import exact_top_k
 
@@ -39,6 +41,17 @@ def test_every_row_is_packed_without_gaps(docs):
         assert own["offset"].tolist() == [0, *own["length"].cumsum().tolist()[:-1]] and own["length"].sum() <= 64
 
 
+def test_packed_sequences_give_back_every_documents_tokens(spark):
+    texts = {1: WORDS * 20, 2: "A short text.", 3: "", 4: WORDS}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    packed = corpus_pipeline.pack(spark, docs, "").toPandas()
+    sequences = {n: np.concatenate(own.sort_values("offset")["ids"].tolist()) for n, own in packed.groupby("sequence_id")}
+    encode = packing.WordTokenizer(tokenizer("word_bpe_49k.json"))
+    for doc_id, own in packed.sort_values("piece").groupby("doc_id"):
+        ids = [sequences[r.sequence_id][r.offset : r.offset + r.length] for r in own.itertuples()]
+        assert np.concatenate(ids).tolist() == [*np.frombuffer(encode([texts[doc_id]])[0], "<u4"), 0]
+
+
 def test_shards_number_all_rows(docs):
     placed = sharding.assign_shards(docs, 3).toPandas()
     assert len(placed) == len(ROWS) and set(placed["shard"]) <= {0, 1, 2}
