@@ -1,10 +1,10 @@
 """Near-duplicate classes of texts by ProbMinHash signatures.
 
-Word shingles weighted by their count send out Poisson arrivals; each register
-keeps the shingle that arrives first, so two signatures agree in a register
-with the texts' probability Jaccard similarity.  Arrivals stop once a text's
-registers can no longer change.  Bands of registers propose candidates, and the
-exact Jaccard similarity of the shingle sets decides.
+Word shingles send out Poisson arrivals; each register keeps the shingle that
+arrives first.  A repeated shingle counts once here, so two signatures agree in
+a register with the Jaccard similarity of the texts' shingle sets.  Arrivals
+stop once a text's registers can no longer change.  Bands of registers propose
+candidates, and the exact similarity of the same sets decides.
 
 Equal texts are one node from the start.  In a bucket of texts that share a
 band, members are compared with one hub, not with each other, so a large group
@@ -30,11 +30,11 @@ _STEP = np.uint64(0xD1342543DE82EF95)
 DIFFERENCE_KEYS = 12
 
 
-def prob_minhash(shingles: np.ndarray, offsets: np.ndarray, registers: int) -> np.ndarray:
-    """ProbMinHash signatures (texts x registers) of weighted shingles.
+def prob_minhash(shingles: np.ndarray, offsets: np.ndarray, registers: int, weighted: bool = True) -> np.ndarray:
+    """ProbMinHash signatures (texts x registers) of shingles.
 
-    A shingle that occurs w times sends arrivals at rate w.  Texts without
-    shingles get zeros.
+    A shingle that occurs w times sends arrivals at rate w, or at rate 1 if not
+    ``weighted``.  Texts without shingles get zeros.
     """
     n_texts = len(offsets) - 1
     signature = np.zeros((n_texts, registers), np.uint64)
@@ -45,6 +45,8 @@ def prob_minhash(shingles: np.ndarray, offsets: np.ndarray, registers: int) -> n
     new[1:] = (text[1:] != text[:-1]) | (shingles[1:] != shingles[:-1])
     first = np.flatnonzero(new)
     weight = np.diff(np.append(first, len(text))).astype(np.float64)
+    if not weighted:
+        weight = np.ones(len(first))
     text, shingles = text[first], shingles[first]
     total = np.bincount(text, weight, n_texts)
     # By this time all registers of a text are taken with high probability.
@@ -82,7 +84,7 @@ def _signer(shingle: int, bands: int, rows: int):
             texts = batch.pop("text").fillna("").tolist()
             for part in text_blocks(texts):
                 shingles, offsets = shingle_hashes(*word_hashes(texts[part]), shingle)
-                registers = prob_minhash(shingles, offsets, bands * rows)
+                registers = prob_minhash(shingles, offsets, bands * rows, weighted=False)
                 grouped = registers.reshape(len(registers), bands, rows)
                 keys = mix((grouped * factors).sum(axis=2, dtype=np.uint64) + np.arange(bands, dtype=np.uint64))
                 has_words = np.diff(offsets) > 0

@@ -33,6 +33,15 @@ def test_near_duplicates_fall_into_one_class(docs):
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 4, 6]
 
 
+def test_repeated_lines_do_not_part_texts_with_equal_shingles(spark):
+    rows = []
+    for i in range(0, 40, 2):  # 190 single shingles; the line's own come 50 times or 5 times
+        line, rest = " ".join(f"l{i}x{j}" for j in range(10)), " ".join(f"r{i}x{j}" for j in range(190))
+        rows += [(i, f"{' '.join([line] * 50)} {rest}"), (i + 1, f"{' '.join([line] * 5)} {rest}")]
+    classes = near_dedup.class_members(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in classes} == {i: i - i % 2 for i in range(40)}
+
+
 def test_every_row_is_packed_without_gaps(docs):
     packed = packing.pack_documents(docs, tokenizer("word_bpe_49k.json"), 64).toPandas()
     assert packed.groupby("doc_id", dropna=False)["piece"].count().sum() == len(packed) > len(ROWS)
