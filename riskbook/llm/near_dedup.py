@@ -12,6 +12,8 @@ costs a few comparisons per text.  The first hub is the text that shares most
 bands with others.  Two similar texts that both differ from it must share some
 of these differences; the texts it turns down are therefore grouped anew by
 min-hashes of their differences, and compared with the hubs of these groups.
+That settles most groups at a small cost.  Where texts of one bucket are still in
+different classes, all their pairs are decided, block by block.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from riskbook.session import cut_lineage
 
 _STEP = np.uint64(0xD1342543DE82EF95)
 DIFFERENCE_KEYS = 12
+BLOCK_TEXTS, BLOCK_CHARS = 256, 1 << 23  # of one side of a block of pairs, about
 
 
 def prob_minhash(shingles: np.ndarray, offsets: np.ndarray, registers: int, weighted: bool = True) -> np.ndarray:
@@ -206,6 +209,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         keyed.select("k1", "k2", "text").join(members.select("node", "k1", "k2"), ["k1", "k2"])
         .groupBy("node").agg(F.first("text").alias("text"))
     )
+    banded = entries
     for turn in range(hub_rounds):
         apart = entries.join(labels, "node")
         rank = F.xxhash64(F.lit(turn), "node") if turn else F.col("mates")
@@ -228,6 +232,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
             entries = cut_lineage(entries.union(
                 compared.select(F.explode("differences").alias("bucket"), "node").join(central, "node")
                 .select(*entries.columns)))
+    labels = connect(labels, _remaining_links(banded, labels, members, texts, shingle, threshold, bands * rows))
     classed = nodes.join(labels, "node").select("k1", "k2", "first_id", "copies", "label")
     names = classed.groupBy("label").agg(F.min("first_id").alias("class_id"), F.min(F.struct(
         F.col("first_id").isNull().alias("no_id"), "first_id", "k1", "k2")).alias("keeper"))
@@ -237,10 +242,92 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     )
 
 
+def _facing(entries: DataFrame, labels: DataFrame, content: DataFrame) -> DataFrame:
+    """Deal the texts of each bucket with several classes into blocks, so that any
+    two of different classes meet in a group (bucket, i, j), one of them on the
+    ``left``.  The largest class is only on the right: a bucket with few other
+    texts has few groups.  ``content`` holds node, size and what the groups need."""
+    apart = entries.select("node", "bucket").join(labels, "node").join(content.select("node", "size"), "node")
+    classes = apart.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"))
+    mixed = classes.groupBy("bucket").agg(
+        F.max(F.struct("n", "label", "size")).alias("most"), F.sum("n").alias("n"), F.sum("size").alias("size"),
+    ).where("most.n < n")
+
+    def blocks(n: str, size: str) -> F.Column:
+        return F.ceil(F.greatest(F.expr(n) / BLOCK_TEXTS, F.expr(size) / BLOCK_CHARS, F.lit(1))).cast("int")
+
+    mixed = mixed.select("bucket", F.col("most.label").alias("largest"), blocks("n - most.n", "size - most.size").alias("rows"),
+                         blocks("n", "size").alias("columns"))
+    dealt = apart.drop("size").join(mixed, "bucket")
+    own, every = "cast(pmod(xxhash64(node), {0}) as int)", "explode(sequence(0, {0} - 1))"
+    left = dealt.where("label <> largest").selectExpr(
+        "node", "label", "bucket", "true as left", f"{own.format('rows')} as i", f"{every.format('columns')} as j")
+    right = dealt.selectExpr(
+        "node", "label", "bucket", "false as left", f"{every.format('rows')} as i", f"{own.format('columns')} as j")
+    return left.union(right).join(content.drop("size"), "node")
+
+
+def _remaining_links(entries: DataFrame, labels: DataFrame, members: DataFrame, texts: DataFrame, shingle: int,
+                     threshold: float, registers: int) -> DataFrame:
+    """Links (node, hub) that join all classes with similar texts in a common
+    bucket.  Signatures first rule out most texts, then shingle sets decide."""
+    least = _least_agreement(registers, threshold)
+
+    def promising(group: pd.DataFrame) -> pd.DataFrame:
+        sketches = np.frombuffer(b"".join(group["sketch"]), np.uint8).reshape(len(group), -1)
+        left, label = group["left"].to_numpy(), group["label"].to_numpy()
+        others, other_labels, use = sketches[~left], label[~left], np.zeros(len(group), bool)
+        meets = np.zeros(len(others), bool)
+        for i in np.flatnonzero(left):
+            near = ((others == sketches[i]).sum(axis=1) >= least) & (other_labels != label[i])
+            use[i] = near.any()
+            meets |= near
+        use[~left] = meets
+        return group.loc[use, ["node", "bucket"]]
+
+    def linked(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("left", ascending=False)
+        node, label, n_left = group["node"].to_numpy(), group["label"].to_numpy(), int(group["left"].sum())
+        sets = [np.unique(shingle_hashes(*word_hashes([t]), shingle)[0]) for t in group["text"]]
+        size = np.array([len(s) for s in sets])
+        _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        owner = np.repeat(np.arange(len(sets)), size)
+        keep = count[column] > 1  # a shingle of one text is shared with none
+        owner, column = owner[keep], (np.cumsum(count > 1) - 1)[column[keep]]
+        order = np.argsort(column, kind="stable")
+        owner, column = owner[order], column[order]
+        shared = np.zeros((n_left, len(sets) - n_left), np.float32)
+        for first in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+            part = slice(*np.searchsorted(column, [first, first + 4096]))
+            has = np.zeros((len(sets), 4096), np.float32)
+            has[owner[part], column[part] - first] = 1
+            shared += has[:n_left] @ has[n_left:].T
+        similar = shared >= threshold * (size[:n_left, None] + size[n_left:] - shared)
+        _, own = np.unique(label, return_inverse=True)
+        name, links = np.arange(own.max() + 1), []
+        for i in range(n_left):  # one link to each class that earlier links have not joined
+            near = np.flatnonzero(similar[i]) + n_left
+            found, at = np.unique(name[own[near]], return_index=True)
+            links += [(node[i], node[k]) for k in near[at[found != name[own[i]]]]]
+            name[np.isin(name, found)] = name[own[i]]
+        return pd.DataFrame(links, columns=["node", "hub"])
+
+    sketches = members.select("node", "sketch", F.lit(0).alias("size"))
+    left_over = cut_lineage(_facing(entries, labels, sketches).groupBy("bucket", "i", "j").applyInPandas(
+        promising, "node long, bucket long").distinct())
+    return cut_lineage(_facing(left_over, labels, texts.withColumn("size", F.length("text"))).groupBy(
+        "bucket", "i", "j").applyInPandas(linked, "node long, hub long").distinct())
+
+
+def _least_agreement(registers: int, threshold: float) -> float:
+    """Registers in which similar texts agree at least: five standard errors
+    below the threshold."""
+    return registers * threshold - 5 * np.sqrt(registers * threshold * (1 - threshold))
+
+
 def _likely(pairs: DataFrame, members: DataFrame, registers: int, threshold: float) -> DataFrame:
-    """Leave out pairs whose signatures rule the similarity out: the estimate
-    lies five standard errors below the threshold."""
-    least = registers * threshold - 5 * np.sqrt(registers * threshold * (1 - threshold))
+    """Leave out pairs whose signatures rule the similarity out."""
+    least = _least_agreement(registers, threshold)
 
     def agree(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -33,6 +33,23 @@ def test_near_duplicates_fall_into_one_class(docs):
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 4, 6]
 
 
+def test_copies_are_found_among_texts_of_one_template(spark):
+    template, texts = [f"t{j}" for j in range(258)], []
+    for i in range(300):  # two copies are 0.81 alike, all others 0.74
+        both = [f"b{i}x{j}" for j in range(15)]
+        texts += [" ".join([*template, *both, *(f"o{i}x{copy}x{j}" for j in range(27))]) for copy in range(2)]
+    words = [t.split() for t in texts]
+    sets = [{tuple(w[j : j + 5]) for j in range(len(w) - 4)} for w in words]
+    expected = list(range(len(sets)))  # brute force
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if len(a & sets[j]) >= 0.8 * len(a | sets[j]):
+                expected = [expected[j] if c == expected[i] else c for c in expected]
+    assert len(set(expected)) == 300
+    classes = near_dedup.class_members(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r.class_id for r in sorted(classes)] == expected
+
+
 def test_repeated_lines_do_not_part_texts_with_equal_shingles(spark):
     rows = []
     for i in range(0, 40, 2):  # 190 single shingles; the line's own come 50 times or 5 times
