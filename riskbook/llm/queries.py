@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskbook.llm import fingerprints, licenses, packing, quality, sampled_pieces, sharding, toxicity
+from riskbook.llm import (
+    fill_in_middle,
+    fingerprints,
+    licenses,
+    line_dedup,
+    merkle,
+    packing,
+    quality,
+    sampled_pieces,
+    sharding,
+    toxicity,
+)
 from riskbook.llm.exact_topk import exact_top_k
 from riskbook.llm.near_dedup import class_members
 from riskbook.llm.page_text import extract_main_text
@@ -79,3 +90,36 @@ def sampled_encoding(spark: SparkSession, base_dir: str, model: str | None = Non
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """The shard and place of every document, with 16 shards of nearly equal bytes."""
     return sharding.document_shards(read_table(spark, base_dir, "documents"))
+
+
+def unique_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many lines does each document lose, and what text is left, when
+    every line is kept in one document only?"""
+    docs = read_table(spark, base_dir, "documents", ["doc_id", "text"])
+    return line_dedup.keep_lines(docs, line_dedup.line_bitmaps(docs)).select(
+        "doc_id", F.col("n_lines").cast("long").alias("n_lines"), F.col("n_dropped").cast("long").alias("n_dropped"),
+        F.sha2("text", 256).alias("kept_sha256"))
+
+
+def audited_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A Merkle manifest of the documents, and whether it uncovers a changed
+    character count in about every seventh of them."""
+    docs = read_table(spark, base_dir, "documents")
+    columns = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    changed = [F.col(c) + 1 if c == "n_chars" else F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    tampered = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, F.lit(False))
+    leaves = docs.select("doc_id", "lang", merkle.row_digest(*columns).alias("leaf"),
+                         F.when(tampered, merkle.row_digest(*changed)).alias("found"))
+    manifest = merkle.build_manifest(leaves).withColumn(
+        "folded_root", merkle.folded(F.coalesce("found", "leaf"), F.col("proof")))
+    return manifest.select("doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("proof")).alias("proof_sha256"),
+                           "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def middle_filling(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fill-in-the-middle texts of all documents, and the texts restored from them."""
+    texts = fill_in_middle.fill_in_middle(read_table(spark, base_dir, "documents", ["doc_id", "text"]))
+    restored = fill_in_middle.restored_frames("frames", "form")
+    return texts.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                        fill_in_middle.frames_sha256("frames").alias("output_sha256"),
+                        fill_in_middle.frames_sha256(restored).alias("restored_sha256"))
