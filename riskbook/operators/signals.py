@@ -148,10 +148,11 @@ def surge_signals(changes: DataFrame, exclusions: DataFrame, p: SurgeParams = DE
     return first.select("session_date", "market", *[F.col(f"s.{c}").alias(c) for c in ("ts", "seq", "trade_price", "base", "change")])
 
 
-def first_k_signals(signals: DataFrame, k: int = DEFAULTS.selections) -> DataFrame:
-    """First k signals per session by (ts, seq, market); a session has at
-    most one signal per market, so each window is small."""
-    w = Window.partitionBy("session_date").orderBy("ts", "seq", "market")
+def first_k_signals(signals: DataFrame, k: int = DEFAULTS.selections,
+                    order: tuple[str, ...] = ("ts", "seq", "market")) -> DataFrame:
+    """First k signals per session; a session has at most one signal per
+    market, so each window is small."""
+    w = Window.partitionBy("session_date").orderBy(*order)
     return (
         signals.withColumn("rank", F.row_number().over(w).cast("int"))
         .where(F.col("rank") <= k)

@@ -86,3 +86,17 @@ FROM t"""
 
 # The stream selects exactly the batch selections.
 SURGE_SIGNAL_STREAM_SQL = FIRST_K_SIGNALS_SQL
+
+# The same rules over polled prices, ordered by poll and place in the response.
+POLLED_SURGE_STREAM_SQL = f"""WITH readable AS (
+  SELECT poll_id, polled_at, from_json(body, '[{{"market": "VARCHAR", "trade_price": "DOUBLE"}}]') AS items
+  FROM ticker_snapshots WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE false END
+),
+elements AS (SELECT poll_id, polled_at, unnest(items) AS item, generate_subscripts(items, 1) AS position FROM readable),
+ticks AS (
+  SELECT polled_at AS ts, row(poll_id, position) AS seq, item.market AS market, item.trade_price AS trade_price FROM elements
+),
+{_PHASES}
+SELECT session_date, CAST(rank AS INTEGER) AS rank, market, ts, seq[1] AS poll_id, trade_price, change FROM (
+  SELECT *, row_number() OVER (PARTITION BY session_date ORDER BY ts, seq) AS rank FROM signals
+) WHERE rank <= 3"""

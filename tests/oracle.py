@@ -9,6 +9,7 @@ import duckdb
 TABLES = (
     "prices", "positions", "listings", "indicators", "corp_registry", "filing_payloads",
     "ticks", "fills", "sector_payloads", "bar_payloads", "statement_pages",
+    "ticker_snapshots", "market_pages", "delimited_exports", "company_registry_zip", "vendor_feeds",
 )
 
 

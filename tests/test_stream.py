@@ -1,63 +1,91 @@
-"""The streaming surge job agrees with the batch queries, also after a restart
-from its checkpoint."""
+"""The streaming surge jobs agree with the batch rules for any order of files,
+and after restarts from their checkpoints, also in the middle of a session."""
 
+import datetime as dt
 import os
 
-from riskbook.plans import signals
+import pytest
+from pyspark.sql import functions as F
 
+from riskbook.operators.signals import session_phases
+from riskbook.plans import signals, signals_sql
+from riskbook.streaming.surge import snapshot_ticks
+from tests.oracle import assert_same, duck_rows
 
-def rows(df):
-    return sorted(tuple(r) for r in df.select("session_date", "rank", "market", "seq", "trade_price").collect())
+STREAMS = {
+    "ticks": (signals.surge_signal_stream, signals_sql.SURGE_SIGNAL_STREAM_SQL, "ts"),
+    "ticker_snapshots": (signals.polled_surge_stream, signals_sql.POLLED_SURGE_STREAM_SQL, "polled_at"),
+}
 
 
-def test_stream_matches_batch_and_restart_adds_nothing(spark, sf001, scratch):
-    out = os.path.join(scratch, "surge")
-    batch = rows(signals.first_k_signals(spark, sf001))
-    first = rows(signals.surge_signal_stream(spark, sf001, out_dir=out))
-    assert first == batch
-    assert len(batch) > 0
-    again = rows(signals.surge_signal_stream(spark, sf001, out_dir=out))
-    assert again == batch
-
+def land(rows, base, table, file_of, order):
+    """Append one file for each value of ``file_of``, in the given order."""
+    rows = rows.withColumn("file", file_of).cache()
+    for number in order:
+        rows.where(F.col("file") == number).drop("file").coalesce(1).write.mode("append").parquet(f"{base}/{table}.parquet")
 
-def test_stream_reads_a_folder_file_by_file_and_continues_with_new_sessions(spark, sf001, scratch):
-    from pyspark.sql import functions as F
 
+@pytest.mark.parametrize("table", STREAMS)
+def test_stream_equals_batch_and_a_restart_adds_nothing(spark, sf001, scratch, table):
+    stream, sql, _ = STREAMS[table]
+    out = os.path.join(scratch, "surge")
+    for _ in range(2):
+        selections = stream(spark, sf001, out_dir=out, complete=True)
+        assert selections.count() > 0
+        assert_same(selections, sf001, sql)
+
+
+@pytest.mark.parametrize("table", STREAMS)
+def test_files_may_come_in_any_order(spark, sf0001, scratch, table):
+    stream, sql, time_col = STREAMS[table]
+    base = os.path.join(scratch, "landed")
+    rows = spark.read.parquet(f"{sf0001}/{table}.parquet")
+    land(rows, base, table, F.pmod(F.xxhash64(F.col(time_col)), F.lit(3)), [2, 0, 1])
+    got = stream(spark, base, max_files_per_trigger=1)
+    assert got.count() > 0
+    assert_same(got, sf0001, sql)
+
+
+@pytest.mark.parametrize("table", STREAMS)
+def test_a_run_in_mid_session_loses_no_signal(spark, sf001, scratch, table):
+    stream, sql, time_col = STREAMS[table]
     base, out = os.path.join(scratch, "landed"), os.path.join(scratch, "surge")
-    session = F.to_date(F.col("ts") + F.expr("INTERVAL 9 hours"))  # Seoul
-    ticks = spark.read.parquet(f"{sf001}/ticks.parquet").withColumn("session", session)
-    days = sorted({r[0] for r in rows(signals.first_k_signals(spark, sf001))})[:3]
-    for landed in (days[:2], days[2:]):
-        for day in landed:  # one file a session
-            own = ticks.where(F.col("session") == F.lit(day)).drop("session")
-            own.coalesce(1).write.mode("append").parquet(f"{base}/ticks.parquet")
-        got = rows(signals.surge_signal_stream(spark, base, out_dir=out, max_files_per_trigger=1))
-        assert got == rows(signals.first_k_signals(spark, base))
-        assert spark.read.parquet(f"{out}/late_ticks").first().late_ticks == 0
-    assert {r[0] for r in got} == set(days)
+    expected = duck_rows(sf001, sql)[1]
+    day = max(row[0] for row in expected)  # stop in this session's monitoring phase, before its first signal
+    stop = min(row[3] for row in expected if row[0] == day) - dt.timedelta(milliseconds=1)
+    rows = spark.read.parquet(f"{sf001}/{table}.parquet")
+    part = F.when(F.col(time_col) < F.lit(stop), 0).otherwise(1)
+    land(rows, base, table, part, [0])
+    before = stream(spark, base, out_dir=out)
+    assert {r.session_date for r in before.collect()} == {row[0] for row in expected if row[0] < day}
+    land(rows, base, table, part, [1])
+    assert_same(stream(spark, base, out_dir=out, complete=True), sf001, sql)
+    assert spark.read.parquet(f"{out}/late_ticks").agg(F.sum("late_ticks")).first()[0] == 0
+
+
+def test_unreadable_polls_are_counted_once(spark, sf001, scratch):
+    out = os.path.join(scratch, "surge")
+    for _ in range(2):
+        signals.polled_surge_stream(spark, sf001, out_dir=out, complete=True)
+    counted = spark.read.parquet(f"{out}/unreadable").agg(F.sum("unreadable")).first()[0]
+    sql = "SELECT count(*) FROM ticker_snapshots WHERE NOT json_valid(body) OR json_type(body) <> 'ARRAY'"
+    assert counted == duck_rows(sf001, sql.replace("json_type(body)", "json_type(CASE WHEN json_valid(body) THEN body END)"))[1][0][0]
 
 
 def test_snapshot_ticks_keep_poll_and_response_order(spark):
-    import datetime as dt
-
-    from riskbook.streaming.surge import snapshot_ticks
-
-    # Made-up polls: two good snapshots and one truncated body.
+    # Made-up polls: two good snapshots, one truncated body and one error object.
     rows = [
         (1, dt.datetime(2025, 11, 3, 0, 0, 1), '[{"market": "KRW-AAA", "trade_price": 10.0}, {"market": "KRW-BBB", "trade_price": 5}]'),
         (2, dt.datetime(2025, 11, 3, 0, 0, 2), '[{"market": "KRW-BBB", "trade_price": 5.5}]'),
-        (3, dt.datetime(2025, 11, 3, 0, 0, 3), '[{"market": "KRW-A'),
+        (3, dt.datetime(2025, 11, 3, 0, 0, 3), '[{"market": "KRW-AAA", "trade_price": 1.0}, {"market": "KRW-A'),
+        (4, dt.datetime(2025, 11, 3, 0, 0, 4), '{"error": "too many requests"}'),
     ]
-    snaps = spark.createDataFrame(rows, "snapshot_id long, polled_at timestamp, body string")
-    got = [(r.market, r.trade_price) for r in snapshot_ticks(snaps).orderBy("ts", "seq").collect()]
-    assert got == [("KRW-AAA", 10.0), ("KRW-BBB", 5.0), ("KRW-BBB", 5.5)]
+    polls = spark.createDataFrame(rows, "poll_id long, polled_at timestamp, body string")
+    got = [(r.seq, r.market, r.trade_price) for r in snapshot_ticks(polls).orderBy("ts", "seq", "position").collect()]
+    assert got == [(1, "KRW-AAA", 10.0), (1, "KRW-BBB", 5.0), (2, "KRW-BBB", 5.5), (3, None, None), (4, None, None)]
 
 
 def test_phase_bounds_are_half_open(spark):
-    import datetime as dt
-
-    from riskbook.operators.signals import session_phases
-
     # Made-up ticks around the phase bounds, in UTC (Seoul is UTC+9).
     def utc(h, m, s, us=0):
         return dt.datetime(2025, 11, 2, h, m, s, us) - dt.timedelta(hours=9)
