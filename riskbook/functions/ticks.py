@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,3 +40,20 @@ def round_to_ladder(price: Column, ladder=TICK_LADDER, floor_tick: float = BELOW
     """(price / tick) rounded half-to-even, times tick."""
     tick = tick_size(price, ladder, floor_tick)
     return F.rint(price / tick) * tick
+
+
+def round_decimal_to_ladder(price: Column, ladder=TICK_LADDER, floor_tick: float = BELOW_LADDER_TICK) -> Column:
+    """``round_to_ladder`` for decimal prices: a price halfway between two
+    ticks is seen as such, which binary fractions can miss."""
+    def by_bound(value) -> Column:
+        def result(tick: float) -> Column:  # written out: Spark has no decimals with an exponent
+            return F.lit(Decimal(f"{value(Decimal(str(tick))):f}"))
+
+        expr = None
+        for bound, tick in ladder:
+            cond = price >= F.lit(Decimal(str(bound)))
+            expr = F.when(cond, result(tick)) if expr is None else expr.when(cond, result(tick))
+        return expr.otherwise(result(floor_tick))
+
+    # Multiplying by the inverse tick is exact; a decimal division would round.
+    return F.bround(price * by_bound(lambda tick: 1 / tick), 0) * by_bound(lambda tick: tick)

@@ -505,3 +505,22 @@ def extreme_counts(extremes: DataFrame) -> DataFrame:
         F.count("*").alias("n_extreme"),
         F.count_if(F.col("tail") == "lowest").alias("n_lowest"),
     )
+
+
+PEER_RATIOS = ("current_ratio", "liabilities_to_assets", "roa", "operating_margin", "finance_cost_coverage", "cfo_to_assets")
+LOWER_IS_BETTER = ("liabilities_to_assets",)
+
+
+def industry_peer_ratios(features: DataFrame, ratios=PEER_RATIOS) -> DataFrame:
+    """Each firm-year's ratios beside the median of its industry in that year
+    (the firm included), and whether the firm is the weaker one.  Firms without
+    an industry have no peers and are never weaker."""
+    rows = ratio_long(features, ratios).where(F.col("value").isNotNull())
+    peers = Window.partitionBy("industry_krx", "bsns_year", "ratio")
+    known = F.col("industry_krx").isNotNull()
+    rows = rows.withColumns({"n_peers": F.when(known, F.count("value").over(peers)).otherwise(0),
+                             "peer_median": F.when(known, F.median("value").over(peers))})
+    worse = F.when(F.col("ratio").isin(*LOWER_IS_BETTER), F.col("value") > F.col("peer_median")).otherwise(
+        F.col("value") < F.col("peer_median"))
+    return rows.select("corp_code", "bsns_year", "ratio", "industry_krx", "value", "n_peers", "peer_median",
+                       F.coalesce(worse, F.lit(False)).alias("weaker"))

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -183,31 +185,53 @@ def parametric_es(
     return param_var.select(PID, "sigma", (F.col("sigma") * F.lit(scale)).alias("es"))
 
 
-_COV_SCHEMA = "portfolio_id string, asset_i string, asset_j string, cov double"
+def position_var(asset_returns: DataFrame, param_var: DataFrame, value: float = DEFAULT_VALUE,
+                 horizon: int = DEFAULT_HORIZON, confidence: float = DEFAULT_CONFIDENCE) -> DataFrame:
+    """Each holding's part of its portfolio's parametric VaR: V x z x sqrt(h) x
+    weight x cov(asset, portfolio) / sigma.  The parts add up to the VaR; one
+    that lowers the risk is negative.
 
+    The covariance is an aggregate of the asset's returns beside the portfolio's,
+    combined from partial sums, so no matrix of asset pairs is built.
+    Columns: portfolio_id, asset_id, weight, component_var, share.
+    """
+    z, _ = normal_constants(confidence)
+    scale = float(value) * z * math.sqrt(horizon)
+    portfolio = F.sum(F.col("weight") * F.col("r")).over(Window.partitionBy(PID, "date"))
+    parts = asset_returns.withColumn("portfolio_r", portfolio).groupBy(PID, "asset_id").agg(
+        F.first("weight").alias("weight"), F.covar_samp("r", "portfolio_r").alias("cov"))
+    component = F.lit(scale) * F.col("weight") * F.col("cov") / F.col("sigma")
+    return parts.join(param_var.where("sigma > 0"), PID).select(
+        PID, "asset_id", "weight", component.alias("component_var"), (component / F.col("var")).alias("share"))
 
-def covariance_matrix(asset_returns: DataFrame) -> DataFrame:
-    """Sample covariance (divisor n-1) of asset log returns for every ordered
-    asset pair of each portfolio, i = j included; null below two dates.
 
-    Each portfolio's returns (dates x its few assets, bounded by the calendar)
-    go to one grouped task as they are, and the k x k matrix is computed there
-    from pairwise-complete dates; no dates x assets^2 pair rows are built.
-    """
+_MOMENTS = "portfolio_id string, asset_i string, asset_j string, n long, sum_i double, sum_j double, sum_ij double"
 
-    def cov(pdf):
-        import numpy as np
-        import pandas as pd
 
-        wide = pdf.pivot_table(index="date", columns="asset_id", values="r", aggfunc="first")
-        matrix = wide.cov(min_periods=2).to_numpy(dtype=np.float64)
-        assets = np.asarray(wide.columns, dtype=object)
-        k = len(assets)
-        return pd.DataFrame({PID: pdf[PID].iloc[0], "asset_i": np.repeat(assets, k),
-                             "asset_j": np.tile(assets, k), "cov": matrix.reshape(-1)})
+def covariance_matrix(asset_returns: DataFrame, years_per_block: int = 4) -> DataFrame:
+    """Sample covariance (divisor n-1) of asset log returns for every ordered
+    asset pair of each portfolio, i = j included; null below two common dates.
 
-    out = asset_returns.select(PID, "asset_id", "date", "r").groupBy(PID).applyInPandas(cov, _COV_SCHEMA)
-    return out.withColumn("cov", F.when(~F.isnan("cov"), F.col("cov")))
+    Each block of years gives counts, sums and cross-products per asset pair,
+    which add up to the covariance, so a portfolio spreads over many tasks and
+    no row per date and pair is built.
+    """
+    def moments(block: pd.DataFrame) -> pd.DataFrame:
+        wide = block.pivot_table(index="date", columns="asset_id", values="r", aggfunc="first")
+        assets, r = wide.columns.to_numpy(object), wide.to_numpy(np.float64)
+        present = (~np.isnan(r)).astype(np.float64)
+        r = np.nan_to_num(r)
+        k, sums = len(assets), r.T @ present  # sums[i, j]: of i over the dates that i and j share
+        return pd.DataFrame({
+            PID: block[PID].iloc[0], "asset_i": np.repeat(assets, k), "asset_j": np.tile(assets, k),
+            "n": (present.T @ present).ravel().astype(np.int64), "sum_i": sums.ravel(), "sum_j": sums.T.ravel(),
+            "sum_ij": (r.T @ r).ravel()})
+
+    block = F.floor(F.year("date") / years_per_block).alias("block")
+    blocks = asset_returns.select(PID, "asset_id", "date", "r").groupBy(PID, block).applyInPandas(moments, _MOMENTS)
+    total = blocks.groupBy(PID, "asset_i", "asset_j").agg(*[F.sum(c).alias(c) for c in ("n", "sum_i", "sum_j", "sum_ij")])
+    cov = (F.col("sum_ij") - F.col("sum_i") * F.col("sum_j") / F.col("n")) / (F.col("n") - 1)
+    return total.select(PID, "asset_i", "asset_j", F.when(F.col("n") >= 2, cov).alias("cov"))
 
 
 def pnl_histogram(trailing: DataFrame, hist_var: DataFrame, bins: int = 100) -> DataFrame:

@@ -16,12 +16,13 @@ is (ts, seq), whatever the row order of the table.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskbook.functions.numeric import safe_div
-from riskbook.functions.ticks import round_to_ladder, tick_size
+from riskbook.functions.ticks import round_decimal_to_ladder, round_to_ladder, tick_size
 
 LOCAL_ZONE = "Asia/Seoul"
 # Won markets the strategy never trades.
@@ -176,3 +177,34 @@ def take_profit(fills: DataFrame, profit_rate: float = 0.004) -> DataFrame:
         .select("order_id", "market", "amount", "volume", target.alias("target_price"))
         .withColumn("rounded_target", round_to_ladder(F.col("target_price")))
     )
+
+
+def trade_results(ticks: DataFrame, selections: DataFrame, amount: float = 5_000_000.0, profit_rate: float = 0.004,
+                  zone: str = LOCAL_ZONE) -> DataFrame:
+    """What each selected signal earned: bought at its price for ``amount`` won,
+    sold at the take-profit price by the first later tick of the day that
+    reaches it, otherwise at the day's last price.
+
+    The target is an exact decimal on the price ladder.  A trade's later ticks
+    are reduced by aggregates that combine on the map side, so no market is
+    sorted; selections are a few per calendar day and are sent to the ticks.
+    """
+    price = F.col("trade_price").cast("decimal(22,12)")
+    target = round_decimal_to_ladder(price * F.lit(1 + Decimal(str(profit_rate))))
+    trades = selections.select("session_date", "rank", "market", F.col("trade_price").alias("buy_price"),
+                               target.cast("double").alias("target_price"), F.struct("ts", "seq").alias("bought"))
+    at = F.struct("ts", "seq")
+    later = (
+        ticks.where(F.col("trade_price") > 0)
+        .select(local_date(local_micros(F.col("ts"), zone)).alias("session_date"), "market", at.alias("at"), "trade_price")
+        .join(F.broadcast(trades), ["session_date", "market"]).where(F.col("at") > F.col("bought"))
+    )
+    outcome = later.groupBy("session_date", "rank").agg(
+        F.min(F.when(F.col("trade_price") >= F.col("target_price"), F.col("at"))).alias("sale"),
+        F.max(F.struct("at", "trade_price")).alias("last"))
+    sold = F.col("sale").isNotNull()
+    exit_price = F.when(sold, F.col("target_price")).otherwise(F.coalesce("last.trade_price", "buy_price"))
+    return trades.join(outcome, ["session_date", "rank"], "left").select(
+        "session_date", "rank", "market", "buy_price", "target_price", sold.alias("sold"),
+        F.coalesce("sale.ts", "last.at.ts", "bought.ts").alias("exit_ts"), exit_price.alias("exit_price"),
+        (F.lit(float(amount)) * (exit_price / F.col("buy_price") - 1)).alias("profit"))

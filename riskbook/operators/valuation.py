@@ -107,3 +107,20 @@ def value_factors(latest: DataFrame, snapshot: DataFrame) -> DataFrame:
     return joined.select(
         "ticker", "as_of_date", F.try_element_at(factor, F.col("account")).alias("factor"), value.alias("value")
     )
+
+
+def sector_value_ranks(factors: DataFrame, sectors: DataFrame) -> DataFrame:
+    """Rank of each stock by each factor within its sector, cheapest first.
+
+    Cheap is a low multiple or a high dividend yield (DY).  Null, zero and
+    negative values take no part.  Equal values share a rank and the next value
+    skips the shared places; the median of an even number is the mean of the
+    middle two.
+    """
+    rows = factors.where(F.col("value") > 0).join(sectors.select("ticker", "as_of_date", "sector_code"),
+                                                  ["ticker", "as_of_date"])
+    group = Window.partitionBy("sector_code", "factor")
+    dearness = F.when(F.col("factor") == "DY", -F.col("value")).otherwise(F.col("value"))
+    return rows.select("ticker", "as_of_date", "factor", "sector_code", "value",
+                       F.rank().over(group.orderBy(dearness)).alias("rank"),
+                       F.count("value").over(group).alias("n_stocks"), F.median("value").over(group).alias("sector_median"))

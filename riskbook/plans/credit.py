@@ -8,6 +8,7 @@ scorecard -> summaries.  Each query takes ``(spark, base_dir)``.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from riskbook.operators import credit as cr
 from riskbook.session import cut_lineage, read_table, run_dir
 from riskbook.sources import filings as fl
 from riskbook.sources import delimited as dl
+from riskbook.sources.upsert import write_version
 
 
 @dataclass
@@ -82,6 +84,24 @@ def company_registry(spark: SparkSession, base_dir: str) -> DataFrame:
     return fl.company_registry(read_table(spark, base_dir, "corp_registry"))
 
 
+def registry_archive_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Listed firms by their latest entry in the filing system's zipped registry
+    archives, written as the next version of ``registry``.
+
+    Archives are unpacked once into ``entries``; unreadable ones go to the
+    quarantine with their reason and the others load.  A firm that is no longer
+    listed leaves the table.
+    """
+    out, run = out_dir or run_dir(spark, "registry_archive_load"), f"run={uuid.uuid4().hex[:12]}"
+    archives = read_table(spark, base_dir, "company_registry_zip")
+    content = F.expr("try_to_binary(body, 'base64')").alias("content")
+    fl.unpack_archives(archives.select("archive_id", content)).write.parquet(f"{out}/entries/{run}")
+    entries = spark.read.parquet(f"{out}/entries/{run}")
+    entries.where("reason is not null").select("archive_id", "reason").write.parquet(f"{out}/quarantine/{run}")
+    latest = fl.latest_entries(entries.where("reason is null").join(archives.select("archive_id", "fetched_at"), "archive_id"))
+    return write_version(spark, f"{out}/registry", fl.company_registry(latest))
+
+
 def firm_master(spark: SparkSession, base_dir: str) -> DataFrame:
     listings = read_table(spark, base_dir, "listings")
     registry = fl.company_registry(read_table(spark, base_dir, "corp_registry"))
@@ -187,6 +207,11 @@ def yearly_medians(spark: SparkSession, base_dir: str) -> DataFrame:
     return cr.yearly_medians(features_of(spark, base_dir))
 
 
+def industry_peer_ratios(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which firms are weaker than their industry in the same year?"""
+    return cr.industry_peer_ratios(features_of(spark, base_dir))
+
+
 def ratio_extremes(spark: SparkSession, base_dir: str) -> DataFrame:
     return cr.ratio_extremes(features_of(spark, base_dir))
 

@@ -8,15 +8,18 @@ and quarantine output under a fresh folder of the shared folder (or
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskbook.operators import requests as rq
 from riskbook.operators import securities as sec
 from riskbook.operators import valuation as val
-from riskbook.session import read_table, run_dir
+from riskbook.session import cut_lineage, read_table, run_dir
+from riskbook.sources import exports as ex
 from riskbook.sources import pages as pg
 from riskbook.sources.filings import filing_failures, latest_payloads
 from riskbook.sources.upsert import upsert
@@ -73,6 +76,37 @@ def security_master_load(spark: SparkSession, base_dir: str, out_dir: str | None
     return upsert(spark, f"{out}/securities", master_of(spark, base_dir), sec.KEY)
 
 
+def snapshot_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The business date of each landed CSV export, which carries none itself:
+    the one that the market page printed when it was fetched."""
+    exports = read_table(spark, base_dir, "delimited_exports", ["export_id", "kind", "fetched_at"])
+    return pg.stamp_snapshot(exports, pg.printed_business_date(read_table(spark, base_dir, "market_pages")))
+
+
+def read_delimited(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All records of the landed CSV exports, in EUC-KR or UTF-8, as one typed table."""
+    return ex.typed_lines(ex.export_lines(read_table(spark, base_dir, "delimited_exports")))
+
+
+def export_master_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The security master from the exchange's CSV exports as served, upserted
+    into ``securities`` keyed by (ticker, as_of_date).
+
+    Exports are decoded once into ``lines``.  Those that cannot be decoded, lack
+    a column or have no business date go to the quarantine with their reason.
+    """
+    out = out_dir or run_dir(spark, "export_master_load")
+    lines_path = f"{out}/lines/run={uuid.uuid4().hex[:12]}"
+    ex.export_lines(read_table(spark, base_dir, "delimited_exports")).write.parquet(lines_path)
+    dated = spark.read.parquet(lines_path).join(snapshot_date(spark, base_dir).select(
+        "export_id", F.col("snapshot_date").alias("as_of_date")), "export_id")
+    failure = F.coalesce("reason", F.when(F.col("as_of_date").isNull(), "no business date"))
+    dated.where(failure.isNotNull()).select("export_id", failure.alias("reason")).distinct().write.parquet(
+        _quarantine_path(out))
+    rows = ex.typed_lines(dated).where("as_of_date is not null")
+    return upsert(spark, f"{out}/securities", sec.security_master(*ex.listing_sources(rows)), sec.KEY)
+
+
 def latest_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     return sec.latest_snapshot(master_of(spark, base_dir))
 
@@ -141,6 +175,18 @@ def bar_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def missing_bar_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stretches of trading days to request again, per listed common stock."""
+    return rq.missing_bars(cut_lineage(bars_of(spark, base_dir).select("date", "ticker")), latest_snapshot(spark, base_dir))
+
+
+def price_request_list(spark: SparkSession, base_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """The price history to request for every exchange and vendor ticker."""
+    master = cut_lineage(master_of(spark, base_dir))
+    ranges = rq.vendor_ranges(read_table(spark, base_dir, "vendor_feeds"))
+    return rq.price_requests(sec.latest_snapshot(master), ranges, master, run_date)
+
+
 # ---- statements and valuation ------------------------------------------------------
 
 
@@ -195,12 +241,22 @@ def value_factors(spark: SparkSession, base_dir: str) -> DataFrame:
     return val.value_factors(latest_ttm(spark, base_dir), latest_snapshot(spark, base_dir))
 
 
+def factors_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valuation factors and dividend yield of the latest snapshot."""
+    snapshot = latest_snapshot(spark, base_dir)
+    return val.value_factors(latest_ttm(spark, base_dir), snapshot).unionByName(sec.dividend_yield(snapshot))
+
+
 def value_factor_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Valuation factors and dividend yield upserted together into ``factors``."""
     out = out_dir or run_dir(spark, "value_factor_load")
-    snapshot = latest_snapshot(spark, base_dir)
-    rows = val.value_factors(latest_ttm(spark, base_dir), snapshot).unionByName(sec.dividend_yield(snapshot))
-    return upsert(spark, f"{out}/factors", rows, ["ticker", "as_of_date", "factor"])
+    return upsert(spark, f"{out}/factors", factors_of(spark, base_dir), ["ticker", "as_of_date", "factor"])
+
+
+def sector_value_ranks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which stocks are cheap within their own sector?"""
+    sectors = pg.sector_membership(pg.parse_sector_payloads(read_table(spark, base_dir, "sector_payloads")))
+    return val.sector_value_ranks(factors_of(spark, base_dir), sectors)
 
 
 # ---- failures across payload tables -------------------------------------------

@@ -99,6 +99,12 @@ def parametric_var(spark: SparkSession, base_dir: str, p: RiskParams = DEFAULTS)
     return mk.parametric_var(returns_of(spark, base_dir), p.value, p.horizon, p.confidence)
 
 
+def position_var(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which holdings drive each portfolio's parametric VaR?"""
+    returns = asset_returns_of(spark, base_dir)
+    return mk.position_var(returns, mk.parametric_var(mk.portfolio_returns(returns)))
+
+
 def parametric_es(spark: SparkSession, base_dir: str, p: RiskParams = DEFAULTS) -> DataFrame:
     pv = mk.parametric_var(returns_of(spark, base_dir), p.value, p.horizon, p.confidence)
     return mk.parametric_es(pv, p.value, p.horizon, p.confidence)

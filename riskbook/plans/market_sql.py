@@ -279,3 +279,13 @@ SELECT g.portfolio_id, g.bin, g.lo + g.bin * g.width AS lower, g.lo + (g.bin + 1
 FROM grid g LEFT JOIN counts c ON c.portfolio_id = g.portfolio_id AND c.bin = g.bin"""
 
 EWMA_VAR_BACKTEST_SQL = f"SELECT * FROM ({BACKTEST_REPORT_SQL}) WHERE method = 'ewma'"
+
+POSITION_VAR_SQL = f"""WITH {_CHAIN},
+sigmas AS (SELECT portfolio_id, stddev_samp(r) AS sigma FROM rets GROUP BY portfolio_id HAVING count(r) >= 2 AND stddev_samp(r) > 0),
+covs AS (
+  SELECT a.portfolio_id, a.asset_id, any_value(a.weight) AS weight, covar_samp(a.r, p.r) AS cov
+  FROM asset_r a JOIN port p USING (portfolio_id, date) WHERE a.r IS NOT NULL GROUP BY ALL
+)
+SELECT portfolio_id, asset_id, weight, {_PARAM_SCALE} * weight * cov / sigma AS component_var,
+       weight * cov / (sigma * sigma) AS share
+FROM covs JOIN sigmas USING (portfolio_id)"""

@@ -52,6 +52,11 @@ def take_profit(spark: SparkSession, base_dir: str) -> DataFrame:
     return sg.take_profit(read_table(spark, base_dir, "fills"))
 
 
+def surge_trade_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The surge strategy replayed on past ticks, one row per trade."""
+    return sg.trade_results(_ticks(spark, base_dir), first_k_signals(spark, base_dir))
+
+
 class StreamSource(NamedTuple):
     table: str
     schema: T.StructType

@@ -3,37 +3,34 @@ per ticker, each upserted into its own table, with empty feeds skipped."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from riskbook.session import run_dir
+from riskbook.session import cut_lineage, read_table, run_dir
 from riskbook.sources import vendor as vd
 from riskbook.sources.upsert import upsert
 
+FUNDAMENTALS = T.StructType([T.StructField("date", T.StringType()), T.StructField("marketCap", T.DoubleType()),
+                             T.StructField("peRatio", T.DoubleType()), T.StructField("pbRatio", T.DoubleType())])
+KEYS = {"prices": ["ticker", "tradeDate"], "fundamentals": ["ticker", "date"],
+        "statements": ["ticker", "date", "statementType", "dataCode"]}
+
 
-def vendor_feed_load(
-    spark: SparkSession,
-    price_feeds: DataFrame,
-    fundamental_feeds: DataFrame,
-    statement_feeds: DataFrame,
-    fundamentals_record: T.StructType,
-    out_dir: str | None = None,
-) -> DataFrame:
-    """Load the three feeds into ``prices`` (ticker, tradeDate),
-    ``fundamentals`` (ticker, date) and ``statements`` (ticker, date,
-    statementType, dataCode) under ``out_dir`` and return the per-ticker load
-    report: feed, ticker, n_rows, status (``loaded`` or ``empty``)."""
+def vendor_feed_load(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                     fundamentals: T.StructType = FUNDAMENTALS) -> DataFrame:
+    """Load the three feeds of ``vendor_feeds`` into ``prices``, ``fundamentals``
+    and ``statements`` under ``out_dir`` and return the load report: feed,
+    ticker, n_rows, status (``loaded`` or ``empty``)."""
     out = out_dir or run_dir(spark, "vendor_feed_load")
-    prices = vd.vendor_prices(price_feeds)
-    fundamentals = vd.vendor_fundamentals(fundamental_feeds, fundamentals_record)
-    statements = vd.vendor_statements(statement_feeds)
-    upsert(spark, f"{out}/prices", prices, ["ticker", "tradeDate"])
-    upsert(spark, f"{out}/fundamentals", fundamentals, ["ticker", "date"])
-    upsert(spark, f"{out}/statements", statements, ["ticker", "date", "statementType", "dataCode"])
-    report = (
-        vd.feed_status(price_feeds, prices, "prices")
-        .unionByName(vd.feed_status(fundamental_feeds, fundamentals, "fundamentals"))
-        .unionByName(vd.feed_status(statement_feeds, statements, "statements"))
-    )
-    report.write.parquet(f"{out}/load_report")
-    return spark.read.parquet(f"{out}/load_report")
+    landed = read_table(spark, base_dir, "vendor_feeds")
+    parsers = {"prices": vd.vendor_prices, "statements": vd.vendor_statements,
+               "fundamentals": lambda feeds: vd.vendor_fundamentals(feeds, fundamentals)}
+    reports = []
+    for feed, parse in parsers.items():
+        feeds = landed.where(landed.feed == feed)
+        rows = cut_lineage(parse(feeds))
+        upsert(spark, f"{out}/{feed}", rows, KEYS[feed])
+        reports.append(vd.feed_status(feeds, rows, feed))
+    return cut_lineage(reduce(DataFrame.unionByName, reports))

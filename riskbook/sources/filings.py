@@ -8,7 +8,14 @@ schema, so it runs in the JVM inside the scan's tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import io
+import zipfile
+import zlib
+from collections.abc import Iterator
+from xml.etree import ElementTree
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -129,27 +136,45 @@ def registry_from_xml(spark, path: str) -> DataFrame:
     return spark.read.schema(schema).option("rowTag", "list").xml(path)
 
 
-def registry_from_zip(spark, path: str) -> DataFrame:
-    """Registry rows from zipped XML exports (the first member of each archive).
-
-    An archive cannot be split, so each one is read by one task; its XML is
-    cut into ``<list>`` records in that task and parsed in the JVM with
-    ``from_xml``, so the rows spread over the following stages.
-    """
-    import io
-    import zipfile
-
-    import pandas as pd
-
-    def unzip(batches):
-        for pdf in batches:
-            texts = []
-            for content in pdf["content"]:
-                with zipfile.ZipFile(io.BytesIO(bytes(content))) as zf:
-                    texts.append(zf.read(zf.namelist()[0]).decode("utf-8"))
-            yield pd.DataFrame({"path": pdf["path"], "xml": texts})
-
-    docs = spark.read.format("binaryFile").load(path).mapInPandas(unzip, "path string, xml string")
-    records = docs.select(F.explode(F.regexp_extract_all("xml", F.lit(r"(?s)(<list>.*?</list>)"), 1)).alias("rec"))
-    schema = ", ".join(f"{f} string" for f in REGISTRY_FIELDS)
-    return records.select(F.from_xml("rec", schema).alias("r")).select(*[F.col(f"r.{f}").alias(f) for f in REGISTRY_FIELDS])
+def _archive_entries(content: bytes) -> list[dict[str, str | None]]:
+    """The firms in the first member of an archive.  Raises ValueError if the
+    content is no such archive."""
+    try:
+        with zipfile.ZipFile(io.BytesIO(content)) as archive, archive.open(archive.namelist()[0]) as member:
+            return [{f: entry.findtext(f) for f in REGISTRY_FIELDS} for entry in ElementTree.parse(member).getroot().iter("list")]
+    except (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, IndexError, EOFError, NotImplementedError) as error:
+        raise ValueError(f"no zipped registry: {error}") from None
+
+
+def unpack_archives(archives: DataFrame) -> DataFrame:
+    """One row per firm of every registry archive (``archive_id`` and the zipped
+    XML as ``content``), in document order; an archive that cannot be read gives
+    one row with the ``reason`` instead.  An archive cannot be split, so each
+    one is read by one task."""
+    key = archives.schema["archive_id"].dataType.simpleString()
+    schema = f"archive_id {key}, position int, reason string, " + ", ".join(f"{f} string" for f in REGISTRY_FIELDS)
+
+    def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for archive_id, content in zip(batch["archive_id"], batch["content"]):
+                try:
+                    entries, reason = _archive_entries(bytes(content or b"")), None
+                except ValueError as error:
+                    entries, reason = [{}], str(error)
+                out = pd.DataFrame(entries, columns=REGISTRY_FIELDS, dtype=object)
+                yield out.assign(archive_id=archive_id, position=range(len(out)), reason=reason)
+
+    return archives.select("archive_id", "content").mapInPandas(unpack, schema)
+
+
+def registry_from_zip(spark: SparkSession, path: str) -> DataFrame:
+    """Registry rows from files of zipped XML exports; unreadable ones give none."""
+    files = spark.read.format("binaryFile").load(path).select(F.col("path").alias("archive_id"), "content")
+    return unpack_archives(files).where("reason is null").select(*REGISTRY_FIELDS)
+
+
+def latest_entries(entries: DataFrame) -> DataFrame:
+    """Per firm, the entry of the archive fetched last, and there the last one."""
+    best = entries.where("corp_code is not null").groupBy("corp_code").agg(
+        F.max_by(F.struct("corp_name", "stock_code", "modify_date"), F.struct("fetched_at", "archive_id", "position")).alias("e"))
+    return best.select("corp_code", "e.*")

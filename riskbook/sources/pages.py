@@ -243,38 +243,35 @@ def sector_membership(parsed: DataFrame) -> DataFrame:
 
 # ---- business date printed on a market page ---------------------------------------
 
-# The market summary page prints its business date as the first ``span.tah``
-# of the ``subtop_chart_note`` list, e.g. "2025.10.31".
-BUSINESS_DATE_PATTERN = r'(?s)class="subtop_chart_note".*?<span class="tah">([^<]*)</span>'
+# The market summary page prints its business date in the first ``span.tah`` of
+# the ``subtop_chart_note`` list, e.g. "2025.10.31"; either kind of quotes occurs.
+BUSINESS_DATE_PATTERN = r"""(?s)class=["']subtop_chart_note["'].*?<span class=["']tah["']>([^<]*)</span>"""
+# A trading day is printed from the close of trading until the next one's.
+PRINTED_FROM_HOUR = 16
 
 
-def printed_business_date(pages: DataFrame, tz: str = "Asia/Seoul") -> DataFrame:
+def printed_business_date(pages: DataFrame) -> DataFrame:
     """Business date printed on each landed market page.
 
     The note's text is reduced to its digit runs, joined into ``yyyyMMdd``;
-    pages without a readable date get a null ``business_date``.  ``fetch_day``
-    is the local calendar day the page was landed.
+    pages without a readable date get a null ``business_date``.
     """
     text = F.regexp_extract("html", BUSINESS_DATE_PATTERN, 1)
     digits = F.array_join(F.regexp_extract_all(text, F.lit(r"(\d+)"), 1), "")
-    return pages.select(
-        "page_id",
-        "fetched_at",
-        F.to_date(F.from_utc_timestamp(F.col("fetched_at").cast("timestamp"), tz)).alias("fetch_day"),
-        F.try_to_date(digits, "yyyyMMdd").alias("business_date"),
-    )
+    return pages.select("page_id", "fetched_at", F.try_to_date(digits, "yyyyMMdd").alias("business_date"))
 
 
-def stamp_snapshot(rows: DataFrame, dates: DataFrame, fetched_col: str = "fetched_at",
-                   tz: str = "Asia/Seoul") -> DataFrame:
-    """Add ``snapshot_date`` to each row: the business date printed on the
-    latest market page landed on the same local day as the row.
+def stamp_snapshot(rows: DataFrame, dates: DataFrame, tz: str = "Asia/Seoul") -> DataFrame:
+    """Add ``snapshot_date`` to each row: the business date that the market page
+    printed when the row was fetched.
 
-    Rows of a day without a readable page keep a null date.  The page side is
-    reduced to one row per day before the join, so it stays calendar-sized.
+    Pages print one date from the close of trading to the next close, so any
+    readable page of that span will do; a span without one gives a null date.
+    The page side is reduced to one row per span before the join, so it stays
+    calendar-sized.
     """
-    per_day = dates.where(F.col("business_date").isNotNull()).groupBy("fetch_day").agg(
-        F.max_by("business_date", F.struct("fetched_at", "page_id")).alias("snapshot_date")
-    )
-    day = F.to_date(F.from_utc_timestamp(F.col(fetched_col).cast("timestamp"), tz))
-    return rows.withColumn("fetch_day", day).join(per_day, "fetch_day", "left").drop("fetch_day")
+    local = F.from_utc_timestamp(F.col("fetched_at").cast("timestamp"), tz)
+    span = F.to_date(local - F.expr(f"INTERVAL {PRINTED_FROM_HOUR} hours"))
+    per_span = dates.where(F.col("business_date").isNotNull()).groupBy(span.alias("span")).agg(
+        F.max_by("business_date", F.struct("fetched_at", "page_id")).alias("snapshot_date"))
+    return rows.withColumn("span", span).join(per_span, "span", "left").drop("span")

@@ -31,6 +31,7 @@ CASES = [
     (market_risk.christoffersen, market_sql.CHRISTOFFERSEN_SQL, 1e-9),
     (market_risk.conditional_coverage, market_sql.CONDITIONAL_COVERAGE_SQL, 1e-9),
     (market_risk.backtest_report, market_sql.BACKTEST_REPORT_SQL, 1e-9),
+    (market_risk.position_var, market_sql.POSITION_VAR_SQL, 1e-7),
     (market_risk.parametric_es, market_sql.PARAMETRIC_ES_SQL, 1e-9),
     (signals.session_phases, signals_sql.SESSION_PHASES_SQL, 1e-12),
     (signals.market_universe, signals_sql.MARKET_UNIVERSE_SQL, 1e-12),
@@ -99,7 +100,7 @@ def test_matches_reference_sql(spark, sf001, query, sql, rel):
 ODD_NAMES = (
     "aligned_prices", "log_returns", "portfolio_returns", "ewma_volatility", "align_backtest", "backtest_report",
     "session_phases", "market_universe", "baseline_change", "pre_surge_exclusions", "surge_signals",
-    "first_k_signals", "round_to_tick", "take_profit", "filing_lines", "credit_panel_build", "risk_scorecard",
+    "first_k_signals", "round_to_tick", "position_var", "take_profit", "filing_lines", "credit_panel_build", "risk_scorecard",
     "clean_names", "security_master_load", "merge_listings", "daily_bar_load", "sector_membership_load",
 )
 ODD = [c for c in CASES if c[0].__name__ in ODD_NAMES]

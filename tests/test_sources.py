@@ -19,25 +19,25 @@ def test_printed_business_date(spark):
         (2, dt.datetime(2025, 11, 3, 9, 0), NOTE.format(" 2025. 11. 03 기준 ")),
         (3, dt.datetime(2025, 11, 4, 9, 0), "<html><body>점검 중</body></html>"),
         (4, dt.datetime(2025, 11, 5, 9, 0), NOTE.format("--")),
+        (5, dt.datetime(2025, 11, 6, 9, 0), NOTE.format("2025년 11월 06일").replace('"', "'")),
     ]
     pages = spark.createDataFrame(rows, "page_id long, fetched_at timestamp, html string")
-    got = {r.page_id: r.business_date for r in pg.printed_business_date(pages, tz="UTC").collect()}
-    assert got == {1: dt.date(2025, 10, 31), 2: dt.date(2025, 11, 3), 3: None, 4: None}
+    got = {r.page_id: r.business_date for r in pg.printed_business_date(pages).collect()}
+    assert got == {1: dt.date(2025, 10, 31), 2: dt.date(2025, 11, 3), 3: None, 4: None, 5: dt.date(2025, 11, 6)}
 
 
-def test_stamp_snapshot_takes_latest_page_of_the_day(spark):
-    dates = spark.createDataFrame(
-        [(1, dt.datetime(2025, 10, 31, 8), dt.date(2025, 10, 30), dt.date(2025, 10, 31)),
-         (2, dt.datetime(2025, 10, 31, 18), dt.date(2025, 10, 31), dt.date(2025, 10, 31)),
-         (3, dt.datetime(2025, 11, 1, 9), None, dt.date(2025, 11, 1))],
-        "page_id long, fetched_at timestamp, business_date date, fetch_day date",
-    )
+def test_stamp_snapshot_takes_the_date_printed_since_the_last_close(spark):
+    thursday, friday = dt.date(2025, 10, 30), dt.date(2025, 10, 31)
+    dates = spark.createDataFrame(  # UTC; trading closes at 07:00
+        [(1, dt.datetime(2025, 10, 31, 6, 50), thursday), (2, dt.datetime(2025, 10, 31, 7, 10), friday),
+         (3, dt.datetime(2025, 10, 31, 17, 50), None), (4, dt.datetime(2025, 11, 1, 9), None)],
+        "page_id long, fetched_at timestamp, business_date date")
     rows = spark.createDataFrame(
-        [("a", dt.datetime(2025, 10, 31, 12)), ("b", dt.datetime(2025, 11, 1, 12)), ("c", None)],
-        "ticker string, fetched_at timestamp",
-    )
-    got = {r.ticker: r.snapshot_date for r in pg.stamp_snapshot(rows, dates, tz="UTC").collect()}
-    assert got == {"a": dt.date(2025, 10, 31), "b": None, "c": None}
+        [("before", dt.datetime(2025, 10, 31, 6, 59)), ("after", dt.datetime(2025, 10, 31, 18, 10)),
+         ("night", dt.datetime(2025, 11, 1, 6, 59)), ("unreadable", dt.datetime(2025, 11, 1, 10)), ("never", None)],
+        "ticker string, fetched_at timestamp")
+    got = {r.ticker: r.snapshot_date for r in pg.stamp_snapshot(rows, dates).collect()}
+    assert got == {"before": thursday, "after": friday, "night": friday, "unreadable": None, "never": None}
 
 
 def test_vendor_feeds_skip_empty_and_keep_latest(spark):
