@@ -22,7 +22,7 @@ from riskbook.session import cut_lineage, read_table, run_dir
 from riskbook.sources import exports as ex
 from riskbook.sources import pages as pg
 from riskbook.sources.filings import filing_failures, latest_payloads
-from riskbook.sources.upsert import upsert
+from riskbook.sources.upsert import by_month, upsert
 
 
 def _quarantine_path(out: str) -> str:
@@ -73,7 +73,7 @@ def master_of(spark: SparkSession, base_dir: str) -> DataFrame:
 def security_master_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the classified master into ``securities`` keyed by (ticker, as_of_date)."""
     out = out_dir or run_dir(spark, "security_master_load")
-    return upsert(spark, f"{out}/securities", master_of(spark, base_dir), sec.KEY)
+    return upsert(spark, f"{out}/securities", master_of(spark, base_dir), sec.KEY, partition=by_month("as_of_date"))
 
 
 def snapshot_date(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -104,7 +104,8 @@ def export_master_load(spark: SparkSession, base_dir: str, out_dir: str | None =
     dated.where(failure.isNotNull()).select("export_id", failure.alias("reason")).distinct().write.parquet(
         _quarantine_path(out))
     rows = ex.typed_lines(dated).where("as_of_date is not null")
-    return upsert(spark, f"{out}/securities", sec.security_master(*ex.listing_sources(rows)), sec.KEY)
+    return upsert(spark, f"{out}/securities", sec.security_master(*ex.listing_sources(rows)), sec.KEY,
+                  partition=by_month("as_of_date"))
 
 
 def latest_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -140,7 +141,8 @@ def sector_membership_load(spark: SparkSession, base_dir: str, out_dir: str | No
     out = out_dir or run_dir(spark, "sector_membership_load")
     parsed = pg.parse_sector_payloads(read_table(spark, base_dir, "sector_payloads"))
     pg.sector_failures(parsed).write.parquet(_quarantine_path(out))
-    return upsert(spark, f"{out}/sectors", pg.sector_membership(parsed), ["ticker", "as_of_date"])
+    return upsert(spark, f"{out}/sectors", pg.sector_membership(parsed), ["ticker", "as_of_date"],
+                  partition=by_month("as_of_date"))
 
 
 # ---- daily bars ------------------------------------------------------------------
@@ -156,7 +158,7 @@ def daily_bar_load(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     payloads = read_table(spark, base_dir, "bar_payloads")
     parsed = pg.parse_bar_payloads(payloads)
     pg.bar_failures(payloads, parsed).write.parquet(_quarantine_path(out))
-    table = upsert(spark, f"{out}/bars", pg.latest_bars(parsed), ["date", "ticker"])
+    table = upsert(spark, f"{out}/bars", pg.latest_bars(parsed), ["date", "ticker"], partition=by_month("date"))
     return table.select("date", "ticker", *pg.BAR_FIELDS)
 
 
@@ -250,7 +252,8 @@ def factors_of(spark: SparkSession, base_dir: str) -> DataFrame:
 def value_factor_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Valuation factors and dividend yield upserted together into ``factors``."""
     out = out_dir or run_dir(spark, "value_factor_load")
-    return upsert(spark, f"{out}/factors", factors_of(spark, base_dir), ["ticker", "as_of_date", "factor"])
+    return upsert(spark, f"{out}/factors", factors_of(spark, base_dir), ["ticker", "as_of_date", "factor"],
+                  partition=by_month("as_of_date"))
 
 
 def sector_value_ranks(spark: SparkSession, base_dir: str) -> DataFrame:

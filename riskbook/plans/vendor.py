@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from riskbook.session import cut_lineage, read_table, run_dir
 from riskbook.sources import vendor as vd
-from riskbook.sources.upsert import upsert
+from riskbook.sources.upsert import by_month, upsert
 
 FUNDAMENTALS = T.StructType([T.StructField("date", T.StringType()), T.StructField("marketCap", T.DoubleType()),
                              T.StructField("peRatio", T.DoubleType()), T.StructField("pbRatio", T.DoubleType())])
@@ -31,6 +31,6 @@ def vendor_feed_load(spark: SparkSession, base_dir: str, out_dir: str | None = N
     for feed, parse in parsers.items():
         feeds = landed.where(landed.feed == feed)
         rows = cut_lineage(parse(feeds))
-        upsert(spark, f"{out}/{feed}", rows, KEYS[feed])
+        upsert(spark, f"{out}/{feed}", rows, KEYS[feed], partition=by_month(KEYS[feed][1]))
         reports.append(vd.feed_status(feeds, rows, feed))
     return cut_lineage(reduce(DataFrame.unionByName, reports))

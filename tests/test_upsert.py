@@ -1,9 +1,10 @@
 """Keyed upsert into a versioned Parquet table."""
 
+import datetime as dt
 import os
 
 from riskbook.plans import equity
-from riskbook.sources.upsert import read_current, upsert, versions
+from riskbook.sources.upsert import by_month, read_current, upsert, versions
 
 
 def rows(df):
@@ -21,7 +22,7 @@ def test_upsert_overwrites_inserts_and_never_deletes(spark, scratch):
     assert rows(out) == [("a", None, None), ("b", 3, "w"), ("c", 3, "z")]
     assert versions(spark, table) == [1, 2]
     # The first version is left as it was.
-    assert rows(spark.read.parquet(os.path.join(table, "v=00001"))) == [("a", 1, "x"), ("c", 3, "z")]
+    assert rows(spark.read.parquet(os.path.join(table, "v=00001")).drop("part")) == [("a", 1, "x"), ("c", 3, "z")]
 
 
 def test_upsert_is_idempotent(spark, scratch):
@@ -41,6 +42,24 @@ def test_upsert_stores_a_key_once_without_an_order_and_with_null_keys(spark, scr
         assert stored == {"a": 2, None: 5} and read_current(spark, table).count() == 2
 
 
+def test_untouched_partitions_keep_their_files(spark, scratch):
+    def files():
+        return {os.path.join(folder, name) for folder, _, names in os.walk(scratch) for name in names if name.endswith(".parquet")}
+
+    def load(*days):
+        batch = spark.createDataFrame([(dt.date(2025, m, d), v) for m, d, v in days], "day date, v int")
+        return rows(upsert(spark, scratch, batch, ["day"], partition=by_month("day")))
+
+    load((1, 1, 10), (1, 2, 20), (2, 1, 30), (3, 1, 40))
+    before = {path: os.stat(path).st_mtime_ns for path in files()}
+    expected = [(dt.date(2025, 1, 1), 10), (dt.date(2025, 1, 2), 21), (dt.date(2025, 2, 1), 30),
+                (dt.date(2025, 3, 1), 40), (dt.date(2025, 4, 1), 50)]
+    assert load((1, 2, 21), (4, 1, 50)) == expected == rows(read_current(spark, scratch))
+    assert all(os.stat(path).st_mtime_ns == at for path, at in before.items())
+    assert {path.split("part=")[1][:7] for path in files() - set(before)} == {"2025-01", "2025-04"}
+    assert load() == expected
+
+
 def test_listing_history_keeps_last_snapshot_per_ticker(spark, sf001, scratch):
     import pandas as pd
 
