@@ -239,7 +239,10 @@ def standardized_residuals(returns: DataFrame, vol: DataFrame) -> DataFrame:
 # ---- filtered historical simulation ---------------------------------------------
 
 
-STEP_SIZES = np.array([1.0, 0.5, 0.25, 0.125, 0.0625, 0.03125, 0.0078125])
+MAX_PERSISTENCE = 0.999999
+# Starts of a calm window's search: how fast its variance drifts, and where to.
+DRIFT_RATES = (0.5, 0.9, 0.97, 0.99, 0.995, 0.998, 0.9995, 0.99995)
+DRIFT_ENDS = (0.05, 0.1, 0.2, 0.35, 0.5, 0.7, 0.8, 0.87, 0.93, 0.97, 1.0, 1.03, 1.08, 1.15, 1.25, 1.5, 2.0, 3.0, 5.0, 10.0)
 
 
 def _batch_loglik(theta: np.ndarray, y2t: np.ndarray, v0: np.ndarray, chunk: int = 8) -> np.ndarray:
@@ -271,93 +274,88 @@ def _batch_loglik(theta: np.ndarray, y2t: np.ndarray, v0: np.ndarray, chunk: int
     return -0.5 * (logsum + ratio + y2t.shape[0] * LOG_2PI)
 
 
-def _batch_scores(theta: np.ndarray, y2t: np.ndarray, v0: np.ndarray):
-    """Log-likelihood, gradient and outer-product (BHHH) matrix per window."""
-    n, d = y2t.shape
-    om, a, b = theta[:, 0], theta[:, 1], theta[:, 2]
-    s2 = v0.copy()
-    d_om = np.zeros(d)
-    d_a = np.zeros(d)
-    d_b = np.zeros(d)
-    grad = np.zeros((3, d))
-    outer = np.zeros((6, d))
-    acc = np.log(s2) + y2t[0] / s2
-    for t in range(1, n):
-        prev = s2
-        d_om = 1.0 + b * d_om
-        d_a = y2t[t - 1] + b * d_a
-        d_b = prev + b * d_b
-        s2 = om + a * y2t[t - 1] + b * prev
-        inv = 1.0 / s2
-        acc += np.log(s2) + y2t[t] * inv
-        k = -0.5 * inv * (1.0 - y2t[t] * inv)
-        g0, g1, g2 = k * d_om, k * d_a, k * d_b
-        grad[0] += g0
-        grad[1] += g1
-        grad[2] += g2
-        outer[0] += g0 * g0
-        outer[1] += g0 * g1
-        outer[2] += g0 * g2
-        outer[3] += g1 * g1
-        outer[4] += g1 * g2
-        outer[5] += g2 * g2
-    full = np.empty((d, 3, 3))
-    for (i, j), row in zip(((0, 0), (0, 1), (0, 2), (1, 1), (1, 2), (2, 2)), outer):
-        full[:, i, j] = row
-        full[:, j, i] = row
-    return -0.5 * (acc + n * LOG_2PI), grad.T, full
-
-
-def _project(theta: np.ndarray, v0: np.ndarray) -> np.ndarray:
-    out = theta.copy()
-    out[..., 0] = np.maximum(out[..., 0], 1e-10 * v0)
-    out[..., 1:] = np.maximum(out[..., 1:], 0.0)
-    total = out[..., 1] + out[..., 2]
-    factor = np.where(total > 0.9999, 0.9999 / np.maximum(total, 1e-300), 1.0)
-    out[..., 1] *= factor
-    out[..., 2] *= factor
-    return out
-
+def _window_params(x: np.ndarray, v0: np.ndarray, n: int) -> np.ndarray:
+    """(omega, alpha, beta) from coordinates that hardly depend on each other:
+    the log of the variance that a window without shocks would end with, over
+    its start; the logit of persistence; and alpha's share of it."""
+    persistence = MAX_PERSISTENCE / (1 + np.exp(-np.clip(x[..., 1], -30, 30)))
+    share = np.clip(np.abs(x[..., 2]), 0, 1)
+    level = 1 + np.expm1(np.clip(x[..., 0], -8, 8)) / (1 - persistence**n)
+    return np.stack([(1 - persistence) * level * v0, persistence * share, persistence * (1 - share)], axis=-1)
 
-def fit_garch_windows(y: np.ndarray, iterations: int = 25, tol: float = 1e-8):
-    """Fit zero-mean GARCH(1,1) to every row of ``y`` at once with BHHH steps.
 
-    Each iteration evaluates a ladder of step sizes in one pass and keeps the
-    best improving one per window.  Every window starts from the same rule -
-    omega = 5% of its mean square, alpha = 0.05, beta = 0.90 - so a window's
-    fit does not depend on which other windows share the batch.
+def _window_values(x: np.ndarray, y2t: np.ndarray, v0: np.ndarray) -> np.ndarray:
+    theta = _window_params(x, v0, len(y2t))
+    outside = theta[..., 0] <= 0
+    theta[..., 0] = np.where(outside, v0, theta[..., 0])
+    ll = _batch_loglik(theta, y2t, v0)
+    return np.where(outside | ~np.isfinite(ll), -np.inf, ll)
+
+
+def _drift_start(y2t: np.ndarray, v0: np.ndarray) -> np.ndarray:
+    """The best start without any reaction to shocks; the variance then follows a
+    fixed curve, so a grid of curves costs one pass each."""
+    n, best = len(y2t), np.full(len(v0), -np.inf)
+    x = np.zeros((len(v0), 3))
+    for rate in DRIFT_RATES:
+        for end in DRIFT_ENDS:
+            level = 1 + (end - 1) / (1 - rate**n)
+            if level <= 0:
+                continue
+            curve = level + (1 - level) * rate ** np.arange(n)
+            ll = -0.5 * (np.log(curve).sum() + n * np.log(v0) + (1 / curve) @ y2t / v0)
+            better = ll > best
+            best[better] = ll[better]
+            x[better] = math.log(end), math.log(rate / (1 - rate)), 0.0
+    return x
+
+
+def _climb(x: np.ndarray, y2t: np.ndarray, v0: np.ndarray, iterations: int, tol: float) -> tuple[np.ndarray, np.ndarray]:
+    """A simplex search for every window at once; windows whose simplex has
+    become flat drop out of the later passes."""
+    corners = np.stack([x, x + (0.4, 0, 0), x + (0, 0.7, 0), x + (0, 0, 0.05)])
+    values = _window_values(corners, y2t, v0)
+    live = np.arange(len(v0))
+    for _ in range(iterations):
+        order = np.argsort(-values[:, live], axis=0)
+        s = np.take_along_axis(corners[:, live], order[..., None], axis=0)
+        f = np.take_along_axis(values[:, live], order, axis=0)
+        corners[:, live], values[:, live] = s, f
+        moving = ~(f[0] - f[3] <= tol)
+        live, s, f = live[moving], s[:, moving], f[:, moving]
+        if not len(live):
+            break
+        away = s[:3].mean(axis=0) - s[3]
+        tried = np.stack([s[3] + k * away for k in (2.0, 3.0, 1.5, 0.5)])
+        found = _window_values(tried, y2t[:, live], v0[live])
+        best, own = found.argmax(axis=0), np.arange(len(live))
+        better = found[best, own] > f[3]
+        s[3, better], f[3, better] = tried[best, own][better], found[best, own][better]
+        stuck = np.flatnonzero(~better)
+        if len(stuck):
+            s[1:, stuck] = (s[0, stuck] + s[1:, stuck]) / 2
+            f[1:, stuck] = _window_values(s[1:, stuck], y2t[:, live[stuck]], v0[live[stuck]])
+        corners[:, live], values[:, live] = s, f
+    best, own = values.argmax(axis=0), np.arange(len(v0))
+    return corners[best, own], values[best, own]
+
+
+def fit_garch_windows(y: np.ndarray, iterations: int = 80, tol: float = 1e-4):
+    """Fit zero-mean GARCH(1,1) to every row of ``y`` at once.
+
+    Windows often have two good fits, one that reacts to shocks and one whose
+    variance only drifts, so each is searched from both sides and the better end
+    is kept.  The starts depend on the window alone, so its fit does not depend
+    on which other windows share the batch.
 
     Returns (theta[d, 3], loglik[d], start_var[d]).
     """
     y2t = np.ascontiguousarray((y * y).T)
     v0 = np.maximum(y2t.mean(axis=0), 1e-12)
-    d = len(v0)
-    theta = np.column_stack([0.05 * v0, np.full(d, 0.05), np.full(d, 0.90)])
-    ll, grad, outer = _batch_scores(theta, y2t, v0)
-    ridge = np.eye(3) * 1e-12
-    # Windows still improving; converged ones drop out of the later passes.
-    idx = np.arange(d)
-    for _ in range(iterations):
-        if len(idx) == 0:
-            break
-        sub_y2t, sub_v0, m = y2t[:, idx], v0[idx], len(idx)
-        step = np.linalg.solve(outer[idx] + ridge, grad[idx][..., None])[..., 0]
-        step[~np.isfinite(step)] = 0.0
-        cands = _project(theta[idx][None] + STEP_SIZES[:, None, None] * step[None], sub_v0[None])
-        cand_ll = _batch_loglik(cands, sub_y2t, sub_v0)
-        cand_ll[~np.isfinite(cand_ll)] = -np.inf
-        best = np.argmax(cand_ll, axis=0)
-        best_ll = cand_ll[best, np.arange(m)]
-        better = best_ll > ll[idx]
-        gain = np.where(better, best_ll - ll[idx], 0.0)
-        theta[idx[better]] = cands[best, np.arange(m)][better]
-        keep = better & (gain > tol * (1.0 + np.abs(ll[idx])))
-        idx = idx[keep]
-        if len(idx):
-            ll[idx], grad[idx], outer[idx] = _batch_scores(theta[idx], y2t[:, idx], v0[idx])
-    # Scores of the final parameters for every window.
-    ll = _batch_loglik(theta, y2t, v0)
-    return theta, ll, v0
+    usual = np.tile([0.0, math.log(0.95 / 0.05), 0.07], (len(v0), 1))
+    (x, ll), (other, other_ll) = (_climb(start, y2t, v0, iterations, tol) for start in (_drift_start(y2t, v0), usual))
+    x = np.where((other_ll > ll)[:, None], other, x)
+    return _window_params(x, v0, len(y2t)), np.maximum(ll, other_ll), v0
 
 
 def filtered_paths(y: np.ndarray, theta: np.ndarray, v0: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from riskbook.operators import volatility as vol
+from riskbook.plans import market_risk
 
 
 def simulate_garch(n, omega, alpha, beta, seed):
@@ -78,3 +79,27 @@ def test_fhs_does_not_depend_on_blocking(spark):
     assert [x[:2] for x in a] == [x[:2] for x in b]
     np.testing.assert_allclose([x[2] for x in a], [x[2] for x in b], rtol=1e-9)
     assert min(x[2] for x in a) > 0
+
+
+def test_window_fits_reach_the_single_fit_on_calm_and_drifting_series():
+    rng = np.random.default_rng(3)
+    n = 1000
+    noise = rng.standard_normal((12, n))
+    scale = np.ones((12, n))
+    scale[4:8] = np.linspace(1.6, 0.6, n)  # variance drifts without reacting to shocks
+    for row in range(8, 12):  # variance reacts
+        s2 = 1.0
+        for t in range(n):
+            scale[row, t] = s2**0.5
+            s2 = 0.05 + 0.1 * s2 * noise[row, t] ** 2 + 0.85 * s2
+    windows = noise * scale
+    _, ll, _ = vol.fit_garch_windows(windows)
+    single = np.array([vol.fit_garch(w)[3] for w in windows])
+    assert (ll > single - 0.1).all()
+
+
+def test_garch_var_scales_the_fitted_volatility(spark, sf001):
+    vols = market_risk.garch_volatility(spark, sf001).toPandas().set_index(["portfolio_id", "date"])["vol"]
+    var = market_risk.garch_var(spark, sf001).toPandas().set_index(["portfolio_id", "date"])["var"]
+    assert len(var) == len(vols) > 0
+    assert np.allclose(var, vols.loc[var.index] * 1_000_000 * 2.3263478740408408 * 5**0.5)
