@@ -35,12 +35,12 @@ def _text_key(text: Column) -> Column:
 def _hashed_lines(docs: DataFrame, id_col: str, text_col: str, min_chars: int) -> DataFrame:
     """Hash (96 bits), document and position of every line that is long enough."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    n_lines = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n"), F.lit(""))) + 1
-    lines = docs.select(
-        F.col(id_col).alias("doc"), _text_key(F.col(text_col)).alias("text_key"), n_lines.alias("n_lines"),
-        F.posexplode(F.split(_lower_ascii(text), "\n")).alias("position", "line"))
-    key = F.trim(F.col("line"), F.lit(WHITE_SPACE))
-    return lines.where(F.char_length(key) >= min_chars).select(
+    # Values of the whole text come first; beside posexplode they would be computed for every line.
+    texts = docs.select(F.col(id_col).alias("doc"), _text_key(F.col(text_col)).alias("text_key"),
+                        F.split(text, "\n").alias("lines")).withColumn("n_lines", F.size("lines"))
+    lines = texts.select("doc", "text_key", "n_lines", F.posexplode("lines").alias("position", "line"))
+    key = F.trim(_lower_ascii(F.col("line")), F.lit(WHITE_SPACE))
+    return lines.where(F.char_length(F.trim("line", F.lit(WHITE_SPACE))) >= min_chars).select(
         F.xxhash64(key).alias("h1"), F.hash(key).alias("h2"), "doc", "text_key", "n_lines", "position")
 
 
