@@ -1,10 +1,12 @@
 """Near-duplicate classes of texts by ProbMinHash signatures.
 
-Word shingles send out Poisson arrivals; each register keeps the shingle that
-arrives first.  A repeated shingle counts once here, so two signatures agree in
-a register with the Jaccard similarity of the texts' shingle sets.  Arrivals
-stop once a text's registers can no longer change.  Bands of registers propose
-candidates, and the exact similarity of the same sets decides.
+Word shingles send out Poisson arrivals at the rate of their number in the text;
+each register keeps the shingle that arrives first.  Two signatures agree in a
+register with the probability Jaccard similarity of the texts' weighted shingles.
+Arrivals stop once a text's registers can no longer change.  Bands of registers
+propose candidates, and the exact weighted Jaccard similarity (the sum of the
+smaller counts over that of the larger ones) decides.  It is never above the
+probability Jaccard similarity, so signatures do not rule out similar texts.
 
 Equal texts are one node from the start.  In a bucket of texts that share a
 band, members are compared with one hub, not with each other, so a large group
@@ -13,7 +15,8 @@ bands with others.  Two similar texts that both differ from it must share some
 of these differences; the texts it turns down are therefore grouped anew by
 min-hashes of their differences, and compared with the hubs of these groups.
 That settles most groups at a small cost.  Where texts of one bucket are still in
-different classes, all their pairs are decided, block by block.
+different classes, longer signatures of all their pairs are compared, block by
+block, and the texts of those pairs that may be similar.
 """
 
 from __future__ import annotations
@@ -30,14 +33,15 @@ from riskbook.session import cut_lineage
 
 _STEP = np.uint64(0xD1342543DE82EF95)
 DIFFERENCE_KEYS = 12
-BLOCK_TEXTS, BLOCK_CHARS = 256, 1 << 23  # of one side of a block of pairs, about
+FINE_REGISTERS = 1024  # of the signatures that decide which left-over pairs are compared
+SMALL_BUCKET, BLOCK_TEXTS = 16, 512  # texts whose pairs are listed; of one side of a block of pairs, about
 
 
-def prob_minhash(shingles: np.ndarray, offsets: np.ndarray, registers: int, weighted: bool = True) -> np.ndarray:
+def prob_minhash(shingles: np.ndarray, offsets: np.ndarray, registers: int) -> np.ndarray:
     """ProbMinHash signatures (texts x registers) of shingles.
 
-    A shingle that occurs w times sends arrivals at rate w, or at rate 1 if not
-    ``weighted``.  Texts without shingles get zeros.
+    A shingle that occurs w times sends arrivals at rate w.  Texts without
+    shingles get zeros.
     """
     n_texts = len(offsets) - 1
     signature = np.zeros((n_texts, registers), np.uint64)
@@ -48,8 +52,6 @@ def prob_minhash(shingles: np.ndarray, offsets: np.ndarray, registers: int, weig
     new[1:] = (text[1:] != text[:-1]) | (shingles[1:] != shingles[:-1])
     first = np.flatnonzero(new)
     weight = np.diff(np.append(first, len(text))).astype(np.float64)
-    if not weighted:
-        weight = np.ones(len(first))
     text, shingles = text[first], shingles[first]
     total = np.bincount(text, weight, n_texts)
     # By this time all registers of a text are taken with high probability.
@@ -87,7 +89,7 @@ def _signer(shingle: int, bands: int, rows: int):
             texts = batch.pop("text").fillna("").tolist()
             for part in text_blocks(texts):
                 shingles, offsets = shingle_hashes(*word_hashes(texts[part]), shingle)
-                registers = prob_minhash(shingles, offsets, bands * rows, weighted=False)
+                registers = prob_minhash(shingles, offsets, bands * rows)
                 grouped = registers.reshape(len(registers), bands, rows)
                 keys = mix((grouped * factors).sum(axis=2, dtype=np.uint64) + np.arange(bands, dtype=np.uint64))
                 has_words = np.diff(offsets) > 0
@@ -99,22 +101,28 @@ def _signer(shingle: int, bands: int, rows: int):
     return sign
 
 
+def counted_shingles(text: str, size: int) -> np.ndarray:
+    """The text's shingles in order of their hashes; the second, third, ... of
+    equal ones are hashed with their number.  The Jaccard similarity of two such
+    sets is that of the shingles' counts."""
+    shingles = np.sort(shingle_hashes(*word_hashes([text]), size)[0])
+    first = np.searchsorted(shingles, shingles)
+    return np.sort(mix(shingles + (np.arange(len(shingles)) - first).astype(np.uint64) * _STEP))
+
+
 def _comparer(shingle: int, threshold: float):
     """Compare texts with their hubs exactly.  A text that is not similar gets
     min-hashes of the shingles in which it and the hub differ."""
     salts = mix(np.arange(1, DIFFERENCE_KEYS + 1, dtype=np.uint64))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def shingle_set(text: str) -> np.ndarray:
-            return np.unique(shingle_hashes(*word_hashes([text]), shingle)[0])
-
         last, hub_set = None, None
         for batch in batches:
             similar, differences = [], []
             for text, hub_text, hub in zip(batch["text"], batch["hub_text"], batch["hub"], strict=True):
                 if hub != last:
-                    last, hub_set = hub, shingle_set(hub_text)
-                own = shingle_set(text)
+                    last, hub_set = hub, counted_shingles(hub_text, shingle)
+                own = counted_shingles(text, shingle)
                 both = np.concatenate([own, hub_set])
                 both.sort()
                 twice = both[1:] == both[:-1]
@@ -177,8 +185,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     ``first_id`` is the smallest id that has the text, ``copies`` its number of
     rows, and ``class_id`` the smallest ``first_id`` of the class.  Texts are in
-    one class when a chain of pairs with a shingle-set Jaccard similarity of
-    ``threshold`` or more joins them.
+    one class when a chain of pairs joins them whose shingles, with their counts,
+    have a Jaccard similarity of ``threshold`` or more.
 
     Null texts count as empty; texts without words are similar only to equal
     texts.  Texts under ``shingle`` words are one shingle.  Repeated rows fall
@@ -228,11 +236,13 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         likely = _likely(pairs, members, bands * rows, threshold) if turn else pairs
         compared = cut_lineage(_compared(likely, texts, shingle, threshold))
         labels = connect(labels, compared.where("similar").select("node", "hub"))
+        _free_files(docs)
         if not turn:
             entries = cut_lineage(entries.union(
                 compared.select(F.explode("differences").alias("bucket"), "node").join(central, "node")
                 .select(*entries.columns)))
-    labels = connect(labels, _remaining_links(banded, labels, members, texts, shingle, threshold, bands * rows))
+    _free_files(docs)
+    labels = connect(labels, _remaining_links(banded, labels, texts, shingle, threshold))
     classed = nodes.join(labels, "node").select("k1", "k2", "first_id", "copies", "label")
     names = classed.groupBy("label").agg(F.min("first_id").alias("class_id"), F.min(F.struct(
         F.col("first_id").isNull().alias("no_id"), "first_id", "k1", "k2")).alias("keeper"))
@@ -242,81 +252,62 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     )
 
 
-def _facing(entries: DataFrame, labels: DataFrame, content: DataFrame) -> DataFrame:
-    """Deal the texts of each bucket with several classes into blocks, so that any
-    two of different classes meet in a group (bucket, i, j), one of them on the
-    ``left``.  The largest class is only on the right: a bucket with few other
-    texts has few groups.  ``content`` holds node, size and what the groups need."""
-    apart = entries.select("node", "bucket").join(labels, "node").join(content.select("node", "size"), "node")
-    classes = apart.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"))
-    mixed = classes.groupBy("bucket").agg(
-        F.max(F.struct("n", "label", "size")).alias("most"), F.sum("n").alias("n"), F.sum("size").alias("size"),
-    ).where("most.n < n")
-
-    def blocks(n: str, size: str) -> F.Column:
-        return F.ceil(F.greatest(F.expr(n) / BLOCK_TEXTS, F.expr(size) / BLOCK_CHARS, F.lit(1))).cast("int")
-
-    mixed = mixed.select("bucket", F.col("most.label").alias("largest"), blocks("n - most.n", "size - most.size").alias("rows"),
-                         blocks("n", "size").alias("columns"))
-    dealt = apart.drop("size").join(mixed, "bucket")
-    own, every = "cast(pmod(xxhash64(node), {0}) as int)", "explode(sequence(0, {0} - 1))"
-    left = dealt.where("label <> largest").selectExpr(
-        "node", "label", "bucket", "true as left", f"{own.format('rows')} as i", f"{every.format('columns')} as j")
-    right = dealt.selectExpr(
-        "node", "label", "bucket", "false as left", f"{every.format('rows')} as i", f"{own.format('columns')} as j")
-    return left.union(right).join(content.drop("size"), "node")
+def _free_files(docs: DataFrame) -> None:
+    """Let Spark delete the shuffle files of steps whose results are stored: it
+    does so when their plans are collected, which a large driver puts off."""
+    docs.sparkSession.sparkContext._jvm.System.gc()
 
 
-def _remaining_links(entries: DataFrame, labels: DataFrame, members: DataFrame, texts: DataFrame, shingle: int,
-                     threshold: float, registers: int) -> DataFrame:
-    """Links (node, hub) that join all classes with similar texts in a common
-    bucket.  Signatures first rule out most texts, then shingle sets decide."""
-    least = _least_agreement(registers, threshold)
+def _remaining_links(entries: DataFrame, labels: DataFrame, texts: DataFrame, shingle: int, threshold: float) -> DataFrame:
+    """Links (node, hub) between all similar texts that share a bucket but not a
+    class.
+
+    Pairs of small buckets are listed.  Others are dealt into blocks, so that any
+    two texts of different classes meet in a group (bucket, i, j), one of them on
+    the ``left``.  The largest class is only on the right: a bucket with few
+    other texts has few groups."""
+    apart = entries.select("node", "bucket").join(labels, "node")
+    classes = apart.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n"))
+    mixed = classes.groupBy("bucket").agg(F.max(F.struct("n", "label")).alias("most"), F.sum("n").alias("n")).where("most.n < n")
+    apart = cut_lineage(apart.join(mixed, "bucket"))
+
+    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for part in text_blocks(batch["text"].tolist(), 1 << 16):
+                shingles = shingle_hashes(*word_hashes(batch["text"].iloc[part].tolist()), shingle)
+                registers = prob_minhash(*shingles, FINE_REGISTERS).astype(np.uint8)
+                yield pd.DataFrame({"node": batch["node"].iloc[part], "sketch": [own.tobytes() for own in registers]})
+
+    wanted = texts.join(apart.select("node").distinct(), "node", "left_semi")
+    sketches = cut_lineage(wanted.mapInPandas(sketch, "node long, sketch binary"))
+
+    small = apart.where(F.col("n") <= SMALL_BUCKET).select("bucket", "node", "label")
+    others = small.select("bucket", F.col("node").alias("hub"), F.col("label").alias("hub_label"))
+    listed = small.join(others, "bucket").where("node < hub and label <> hub_label").select("node", "hub").distinct()
+    listed = _likely(listed, sketches, FINE_REGISTERS, threshold)
+
+    large = apart.where(F.col("n") > SMALL_BUCKET).select(
+        "node", "label", "bucket", F.col("most.label").alias("largest"),
+        F.ceil((F.col("n") - F.col("most.n")) / BLOCK_TEXTS).alias("rows"), F.ceil(F.col("n") / BLOCK_TEXTS).alias("columns"))
+    own, every = "cast(pmod(xxhash64(node), {0}) as int)", "explode(sequence(0, cast({0} as int) - 1))"
+    left = large.where("label <> largest").selectExpr(
+        "node", "label", "bucket", "true as left", f"{own.format('rows')} as i", f"{every.format('columns')} as j")
+    right = large.selectExpr(
+        "node", "label", "bucket", "false as left", f"{every.format('rows')} as i", f"{own.format('columns')} as j")
+    least = _least_agreement(FINE_REGISTERS, threshold)
 
     def promising(group: pd.DataFrame) -> pd.DataFrame:
         sketches = np.frombuffer(b"".join(group["sketch"]), np.uint8).reshape(len(group), -1)
-        left, label = group["left"].to_numpy(), group["label"].to_numpy()
-        others, other_labels, use = sketches[~left], label[~left], np.zeros(len(group), bool)
-        meets = np.zeros(len(others), bool)
-        for i in np.flatnonzero(left):
-            near = ((others == sketches[i]).sum(axis=1) >= least) & (other_labels != label[i])
-            use[i] = near.any()
-            meets |= near
-        use[~left] = meets
-        return group.loc[use, ["node", "bucket"]]
-
-    def linked(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("left", ascending=False)
-        node, label, n_left = group["node"].to_numpy(), group["label"].to_numpy(), int(group["left"].sum())
-        sets = [np.unique(shingle_hashes(*word_hashes([t]), shingle)[0]) for t in group["text"]]
-        size = np.array([len(s) for s in sets])
-        _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        owner = np.repeat(np.arange(len(sets)), size)
-        keep = count[column] > 1  # a shingle of one text is shared with none
-        owner, column = owner[keep], (np.cumsum(count > 1) - 1)[column[keep]]
-        order = np.argsort(column, kind="stable")
-        owner, column = owner[order], column[order]
-        shared = np.zeros((n_left, len(sets) - n_left), np.float32)
-        for first in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
-            part = slice(*np.searchsorted(column, [first, first + 4096]))
-            has = np.zeros((len(sets), 4096), np.float32)
-            has[owner[part], column[part] - first] = 1
-            shared += has[:n_left] @ has[n_left:].T
-        similar = shared >= threshold * (size[:n_left, None] + size[n_left:] - shared)
-        _, own = np.unique(label, return_inverse=True)
-        name, links = np.arange(own.max() + 1), []
-        for i in range(n_left):  # one link to each class that earlier links have not joined
-            near = np.flatnonzero(similar[i]) + n_left
-            found, at = np.unique(name[own[near]], return_index=True)
-            links += [(node[i], node[k]) for k in near[at[found != name[own[i]]]]]
-            name[np.isin(name, found)] = name[own[i]]
-        return pd.DataFrame(links, columns=["node", "hub"])
-
-    sketches = members.select("node", "sketch", F.lit(0).alias("size"))
-    left_over = cut_lineage(_facing(entries, labels, sketches).groupBy("bucket", "i", "j").applyInPandas(
-        promising, "node long, bucket long").distinct())
-    return cut_lineage(_facing(left_over, labels, texts.withColumn("size", F.length("text"))).groupBy(
-        "bucket", "i", "j").applyInPandas(linked, "node long, hub long").distinct())
+        left, node, label = (group[c].to_numpy() for c in ("left", "node", "label"))
+        others, hubs, hub_labels = sketches[~left], node[~left], label[~left]
+        found = [(node[i], hub) for i in np.flatnonzero(left)
+                 for hub in hubs[((others == sketches[i]).sum(axis=1) >= least) & (hub_labels != label[i])]]
+        pairs = np.array(found, np.int64).reshape(-1, 2)
+        return pd.DataFrame({"node": pairs.min(axis=1), "hub": pairs.max(axis=1)})
+
+    met = left.union(right).join(sketches, "node").groupBy("bucket", "i", "j").applyInPandas(promising, "node long, hub long")
+    pairs = cut_lineage(listed.union(met).distinct())
+    return cut_lineage(_compared(pairs, texts, shingle, threshold).where("similar").select("node", "hub"))
 
 
 def _least_agreement(registers: int, threshold: float) -> float:

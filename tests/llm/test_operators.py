@@ -1,12 +1,23 @@
 """The operators on small tables with null, empty, repeated and missing rows."""
 
+import hashlib
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
 
 import corpus_pipeline
-from riskbook.llm import fingerprints, licenses, near_dedup, packing, page_text, sampled_pieces, sharding
+from riskbook.llm import (
+    exact_topk,
+    fingerprints,
+    licenses,
+    near_dedup,
+    packing,
+    page_text,
+    sampled_pieces,
+    sharding,
+)
 from riskbook.llm.exact_topk import exact_top_k
 
 WORDS = " ".join(f"w{i}" for i in range(120))
@@ -50,13 +61,14 @@ def test_copies_are_found_among_texts_of_one_template(spark):
     assert [r.class_id for r in sorted(classes)] == expected
 
 
-def test_repeated_lines_do_not_part_texts_with_equal_shingles(spark):
-    rows = []
-    for i in range(0, 40, 2):  # 190 single shingles; the line's own come 50 times or 5 times
-        line, rest = " ".join(f"l{i}x{j}" for j in range(10)), " ".join(f"r{i}x{j}" for j in range(190))
-        rows += [(i, f"{' '.join([line] * 50)} {rest}"), (i + 1, f"{' '.join([line] * 5)} {rest}")]
-    classes = near_dedup.class_members(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {r.doc_id: r.class_id for r in classes} == {i: i - i % 2 for i in range(40)}
+def test_shingles_count_as_often_as_they_occur(spark):
+    line, rest = " ".join(f"l{j}" for j in range(10)), " ".join(f"r{j}" for j in range(190))
+    texts = [" ".join([line] * n + [rest]) for n in (1, 2, 20, 21, 60)]
+    counts = [Counter(zip(*(t.split()[j:] for j in range(5)))) for t in texts]
+    alike = {(i, j) for i in range(5) for j in range(i) if (counts[i] & counts[j]).total() >= 0.8 * (counts[i] | counts[j]).total()}
+    assert alike == {(1, 0), (3, 2)}
+    classes = near_dedup.class_members(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in classes} == {0: 0, 1: 0, 2: 2, 3: 2, 4: 4}
 
 
 def test_every_row_is_packed_without_gaps(docs):
@@ -90,6 +102,31 @@ def test_equal_texts_have_equal_fingerprints(docs):
     assert found[1] == found[3] != found[6] and found[4] == found[5] != found[6]
 
 
+def edited(text, after):
+    half = len(text) // 2
+    return text[: len(text) - half] + after[:half]
+
+
+def test_fingerprints_measure_edits(spark):
+    rng = np.random.default_rng(5)
+    ids = [-(2**62) - 1, *range(30), 2**62 + 1]  # wide, with outliers
+    texts = {i: " ".join(f"w{w}" for w in rng.integers(0, 400, rng.integers(1, 900))) for i in ids}
+    texts[3], texts[4] = " ".join(f"a{j}" for j in range(10_000)), " ".join(f"b{j}" for j in range(10_000))
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    got = {r.doc_id: r for r in fingerprints.edit_sensitivity(docs).collect()}
+    assert len(got) == len(ids)
+    errors = []
+    for i, after in zip(ids, [*ids[1:], ids[0]]):
+        other = edited(texts[i], texts[after])
+        assert got[i].n_chars == len(texts[i])
+        assert got[i].edited_sha256 == hashlib.sha256(other.encode()).hexdigest()
+        for near, text in ((got[i].near_edited, other), (got[i].near_next, texts[after])):
+            a, b = Counter(texts[i].split()), Counter(text.split())
+            errors.append(near - (a & b).total() / (a | b).total())
+    assert got[3].near_next == 0  # no common word
+    assert abs(np.mean(errors)) < 0.03 and np.std(errors) < 0.08
+
+
 def test_sampled_pieces_restore_all_texts(docs):
     model = tokenizer("piece_bpe_32k.model")
     got = sampled_pieces.decode_pieces(sampled_pieces.encode_sampled(docs, model), model).collect()
@@ -111,6 +148,28 @@ def test_unusable_vectors_take_no_part(spark):
     assert sorted(tuple(r) for r in got) == [(0, 1, 4, 5120), (4, 1, 0, 5120)]
 
 
+@pytest.mark.parametrize("group", [7, 16_384])
+def test_top_k_with_wide_outlying_and_repeated_ids_equals_brute_force(spark, monkeypatch, group):
+    monkeypatch.setattr(exact_topk, "GROUP", group)
+    rng = np.random.default_rng(1)
+    ids = [-(2**62) - 5, *range(0, 400, 8), 2**62 + 7]
+    held = {i: rng.normal(size=5) for i in ids}
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in held.items()] * 2, "vec_id long, embedding array<double>")
+    scaled = {i: [int(np.floor(64 * x)) for x in v] for i, v in held.items()}
+    expected = set()
+    for q in ids:
+        scores = sorted((-sum(a * b for a, b in zip(scaled[q], scaled[i])), i) for i in ids if i != q)
+        expected |= {(q, rank, i, -score) for rank, (score, i) in enumerate(scores[:4], 1)}
+    got = [tuple(r) for r in exact_top_k(vectors.repartition(3), vectors, 4).collect()]
+    assert set(got) == expected and len(got) == len(expected)
+
+
+def test_scores_that_do_not_fit_stop_the_search(spark):
+    vectors = spark.createDataFrame([(0, [1e30]), (1, [1.0])], "vec_id long, embedding array<double>")
+    with pytest.raises(Exception, match="do not fit 64 bits"):
+        exact_top_k(vectors, vectors, 1).collect()
+
+
 def test_empty_tables_stay_empty(docs):
     none = docs.where("false")
     for result in (near_dedup.class_members(none), near_dedup.drop_near_duplicates(none), sharding.assign_shards(none),
