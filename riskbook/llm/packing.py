@@ -151,37 +151,38 @@ def fill_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, int
 
 def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """``pieces`` with sequence_id and offset: their place in sequences of at
-    most ``capacity`` tokens, without gaps.  Pieces of one length are numbered
-    in 64 parts, so a length that most pieces share is spread over tasks.
-    A column named sequence_id or offset is replaced."""
+    most ``capacity`` tokens, without gaps.
+
+    Pieces of one length are numbered in parts that spread over tasks: 64, and
+    for full pieces, which long texts have most, as many as there are input
+    partitions.  Only lengths and ranks are sent to Python; ids stay where they
+    are.  A column named sequence_id or offset is replaced."""
     columns = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
     pieces = cut_lineage(pieces.select(*columns).withColumn("_row", F.monotonically_increasing_id()))
-    pieces = pieces.withColumn("_part", F.pmod(F.xxhash64("_row"), F.lit(64)).cast("int"))
-    counted = pieces.groupBy("length", "_part").agg(F.count(F.lit(1)).alias("n")).collect()  # 64 x capacity rows at most
+    parts = F.when(F.col("length") == capacity, max(64, pieces.rdd.getNumPartitions())).otherwise(64)
+    pieces = pieces.withColumn("_part", F.pmod(F.xxhash64("_row"), parts).cast("int"))
+    # 64 x capacity rows at most, and one for each input partition.
+    counted = pieces.groupBy("length", "_part").agg(F.count(F.lit(1)).alias("n")).collect()
     counts: dict[int, int] = {}
-    first: dict[tuple[int, int], int] = {}
+    first: list[tuple[int, int]] = []
     for n, part, count in sorted(map(tuple, counted)):
-        first[n, part] = counts.get(n, 0)
-        counts[n] = first[n, part] + count
+        first.append((n << 32 | part, counts.get(n, 0)))
+        counts[n] = counts.get(n, 0) + count
     runs = np.array(sorted(fill_sequences(counts, capacity)), np.int64).reshape(-1, 6)
-    starts = np.zeros((capacity + 1, 64), np.int64)
-    for (n, part), rank in first.items():
-        starts[n, part] = rank
     bound = np.int64(1) << 44  # more than the pieces of any length
-    shared = pieces.sparkSession.sparkContext.broadcast((runs, starts))
-
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        runs, starts = shared.value
-        keys = runs[:, 0] * bound + runs[:, 1]
-        for batch in batches:
-            n = batch["length"].to_numpy()
-            rank = starts[n, batch.pop("_part").to_numpy()] + batch.pop("_rank").to_numpy() - 1
-            _, begin, _, sequence, k, offset = runs[np.searchsorted(keys, n * bound + rank, "right") - 1].T
-            yield batch.assign(sequence_id=sequence + (rank - begin) // k, offset=offset + (rank - begin) % k * n)
-
-    ranked = pieces.withColumn("_rank", F.row_number().over(Window.partitionBy("length", "_part").orderBy("_row")))
-    kept = pieces.select(*columns).schema
-    return ranked.drop("_row").mapInPandas(place, kept.add("sequence_id", "long").add("offset", "long"))
+    shared = pieces.sparkSession.sparkContext.broadcast((runs, np.array(first, np.int64).reshape(-1, 2)))
+
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(length: pd.Series, part: pd.Series, rank: pd.Series) -> pd.DataFrame:
+        runs, first = shared.value
+        n, part, rank = (column.to_numpy(np.int64) for column in (length, part, rank))
+        rank = rank - 1 + first[np.searchsorted(first[:, 0], n << 32 | part), 1]
+        at = np.searchsorted(runs[:, 0] * bound + runs[:, 1], n * bound + rank, "right") - 1
+        _, begin, _, sequence, k, offset = runs[at].T
+        return pd.DataFrame({"sequence_id": sequence + (rank - begin) // k, "offset": offset + (rank - begin) % k * n})
+
+    rank = F.row_number().over(Window.partitionBy("length", "_part").orderBy("_row"))
+    return pieces.withColumn("_rank", rank).withColumn("_place", place("length", "_part", "_rank")).select(*columns, "_place.*")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, **options) -> DataFrame:
