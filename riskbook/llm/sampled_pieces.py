@@ -14,14 +14,16 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from riskbook.llm.hashing import mix, text_blocks, uniform
+from riskbook.llm.hashing import mix, uniform
 
 SPACE = "▁"
-BLOCK = 1 << 22  # characters that share one lattice
+BLOCK = 1 << 19  # characters that share one lattice, which takes about 128 bytes for each
 _BYTES = 0xF0000  # stand-ins for the bytes of characters without a piece
 _FACTOR = np.uint64(0x100000001B3)
 _SLOTS = np.uint64((1 << 22) - 1)
@@ -174,22 +176,44 @@ def encode_sampled(docs: DataFrame, model: str, id_col: str = "doc_id", text_col
     equal pieces.  Null and empty texts have no pieces; a column named pieces is
     replaced; all rows stay.  ``model`` is a path that every task can read.
     """
-    def encode(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for texts, keys in batches:
-            texts, keys = texts.fillna("").tolist(), keys.to_numpy(np.int64).view(np.uint64)
-            yield pd.Series([ids for part in text_blocks(texts, BLOCK) for ids in _sampler(model).encode(texts[part], keys[part])],
-                            dtype=object)
-
     columns = [c for c in docs.columns if c != "pieces"]
-    key = F.xxhash64(F.lit(seed), F.col(id_col))
-    return docs.select(*columns, F.pandas_udf(encode, "array<int>")(text_col, key).alias("pieces"))
+    rows = docs.select(*columns, F.xxhash64(F.lit(seed), F.col(id_col)).alias("_key"),
+                       F.coalesce(text_col, F.lit("")).alias("_text"))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(len(columns)).to_numpy().view(np.uint64)
+            texts = batch.column(len(columns) + 1)
+            for part in _parts(pc.utf8_length(texts).to_numpy()):
+                pieces = _sampler(model).encode(texts[part].to_pylist(), keys[part])
+                yield _extended(batch, columns, part, pa.array(pieces, pa.list_(pa.int32())), "pieces")
+
+    return rows.mapInArrow(encode, docs.select(*columns).schema.add("pieces", T.ArrayType(T.IntegerType())))
 
 
 def decode_pieces(rows: DataFrame, model: str, pieces_col: str = "pieces", text_col: str = "text") -> DataFrame:
     """``rows`` with the text that the pieces spell (none: empty) in ``text_col``."""
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    columns = [c for c in rows.columns if c != text_col]
+    pieces = F.coalesce(pieces_col, F.array().cast("array<int>")).alias("_pieces")
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pd.Series([_sampler(model).decode(ids) if ids is not None else "" for ids in batch], dtype=object)
+            ids = batch.column(len(columns))
+            for part in _parts(pc.list_value_length(ids).to_numpy()):
+                texts = [_sampler(model).decode(own.values.to_numpy()) for own in ids[part]]
+                yield _extended(batch, columns, part, pa.array(texts, pa.string()), text_col)
 
-    columns = [c for c in rows.columns if c != text_col]
-    return rows.select(*columns, F.pandas_udf(decode, "string")(pieces_col).alias(text_col))
+    return rows.select(*columns, pieces).mapInArrow(decode, rows.select(*columns).schema.add(text_col, "string"))
+
+
+def _parts(sizes: np.ndarray) -> Iterator[slice]:
+    """Slices of neighbouring rows with about BLOCK characters or pieces each; a
+    larger row has its own.  Results leave a task slice by slice."""
+    block = np.cumsum(sizes) // BLOCK
+    borders = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(sizes)]
+    return (slice(a, b) for a, b in zip(borders, borders[1:]) if b > a)
+
+
+def _extended(batch: pa.RecordBatch, columns: list[str], part: slice, added: pa.Array, name: str) -> pa.RecordBatch:
+    kept = [batch.column(i)[part] for i in range(len(columns))]
+    return pa.RecordBatch.from_arrays([*kept, added], [*columns, name])
