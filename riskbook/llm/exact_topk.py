@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskbook.llm.ranges import quantile_borders, range_number
+
 BLOCK = 512
 GROUP = 16_384  # vectors that a task holds
 PACK = 1024  # queries that meet them together
@@ -43,6 +45,8 @@ def best_in_blocks(ids: np.ndarray, matrix: np.ndarray, query_ids: np.ndarray, q
     order = np.argsort(ids, kind="stable")
     ids, matrix = ids[order], matrix[order]
     limit = max(1, int(np.abs(matrix).max(initial=0))) * max(1, int(np.abs(queries).max(initial=0))) * matrix.shape[1]
+    if limit >= 2**63:
+        raise ValueError("vector components are too large: scores do not fit 64 bits")
     if limit < 2**53:
         matrix, queries = matrix.astype(np.float64), queries.astype(np.float64)
     blocks = [slice(i, i + BLOCK) for i in range(0, len(ids), BLOCK)]
@@ -70,7 +74,8 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, *, id_col:
     of ``queries``: query_id, rank (from 1), vec_id, score.
 
     Components are compared as integers, floor(scale * x), so scores are exact.
-    A query does not find the row with its own id.  Equal scores rank by id;
+    Scores beyond 64 bits stop the job.  Of rows with one id, that with the
+    smallest components counts.  A query does not find its own id.  Equal scores rank by id;
     fewer than ``k`` others give fewer rows.  Unusable vectors and null ids
     take no part on either side; short vectors count as padded with zeros.
     Blocks of queries meet groups of vectors, a bounded number of each per task.
@@ -78,23 +83,25 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, *, id_col:
     rows = integer_vectors(vectors, id_col, vector_col, scale)
     wanted = integer_vectors(queries, id_col, vector_col, scale)
     n, width = rows.agg(F.count(F.lit(1)), F.max(F.size("v"))).first()
-    n_queries = wanted.count()
-    groups, packs = max(1, -(-n // GROUP)), max(1, -(-n_queries // PACK))
-    width = max(width or 0, 1)
-    # Neighbouring ids share a group, so that blocks cover ranges of ids.
-    low, high = rows.agg(F.min("id"), F.max("id")).first() if n else (0, 0)
-    step = max(1, (high - low + 1) // (4 * groups))
-    rows = rows.withColumn("group", F.pmod(F.floor((F.col("id") - F.lit(low)) / step), F.lit(groups)).cast("int"))
+    packs, width = max(1, -(-wanted.count() // PACK)), max(width or 0, 1)
+    # Neighbouring ids share a group, so that blocks cover ranges of ids; quantiles give groups of one size.
+    borders = quantile_borders(rows, "id", -(-n // GROUP))
+    groups = len(borders) + 1
+    rows = rows.withColumn("group", range_number(F.col("id"), borders))
     meeting = wanted.select(
         "id", "v", F.pmod(F.xxhash64("id"), F.lit(packs)).cast("int").alias("pack"),
         F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"))
     copies = rows.select("id", "v", F.explode(F.sequence(F.lit(0), F.lit(packs - 1))).alias("pack"), "group")
 
+    def one_per_id(vectors: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        vectors = vectors.assign(v=vectors["v"].map(lambda v: tuple(v[:width]))).sort_values(["id", "v"])
+        vectors = vectors.drop_duplicates("id")
+        return vectors["id"].to_numpy(), _matrix(vectors["v"].tolist(), width)
+
     def search(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         out = []
         if len(asked) and len(held):
-            found = best_in_blocks(held["id"].to_numpy(), _matrix(held["v"].tolist(), width),
-                                   asked["id"].to_numpy(), _matrix([v[:width] for v in asked["v"]], width), k)
+            found = best_in_blocks(*one_per_id(held), *one_per_id(asked), k)
             out = [pd.DataFrame({"query_id": q, "vec_id": ids, "score": scores}) for q, ids, scores in found]
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
 

@@ -15,8 +15,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-SAMPLES = 32
-WORD_BUCKETS = 1 << 14  # words share the variables of their bucket
+from riskbook.llm.ranges import quantile_borders, range_number
+
+SAMPLES = 64
+WORD_BUCKETS = 1 << 14  # words share the variables of their bucket, but not its winners
+TAG_BITS = 20  # of a winner, which tell words and weights apart
 
 
 def sampling_table(spark: SparkSession, samples: int = SAMPLES) -> DataFrame:
@@ -41,26 +44,32 @@ def sampling_table(spark: SparkSession, samples: int = SAMPLES) -> DataFrame:
 
 
 def _sample(k: int) -> Column:
-    """The draw of sample k as one sortable number: its size in the upper bits,
-    then the word's bucket and its weight's step, which tell winners apart."""
+    """The draw of sample k and its weight's step as one sortable number: the
+    size of the draw is in the upper bits, the step in the lower ones."""
     shift = F.col("shift")[k]
     step = F.floor(F.col("log_weight") * F.col("inverse")[k] + shift)
     draw = F.col("log_c")[k] - F.col("r")[k] * (step - shift + 1)
-    tag = F.col("bucket") * 64 + step.cast("int").bitwiseAND(F.lit(63))
-    return F.shiftleft((draw * float(1 << 30)).cast("long"), 20).bitwiseOR(tag.cast("long"))
+    return F.shiftleft((draw * float(1 << 30)).cast("long"), TAG_BITS).bitwiseOR(step.cast("long").bitwiseAND(63))
 
 
 def sample_words(texts: DataFrame, keys: list[str], text_col: str, samples: int = SAMPLES) -> DataFrame:
     """The winners of each text: ``keys`` and an array ``winners``.  ``keys``
-    name one text; input partitioned by some of them is not shuffled."""
+    name one text; input partitioned by some of them is not shuffled.
+
+    A winner's lower bits come from the word's own hash and the step, so words
+    of one bucket tie in size but are different winners."""
     words = texts.select(*keys, F.explode(F.split(text_col, r"\s+")).alias("word"))
     weights = (
-        words.select(*keys, F.pmod(F.xxhash64("word"), F.lit(WORD_BUCKETS)).cast("int").alias("bucket"))
-        .groupBy(*keys, "bucket").agg(F.log(F.count(F.lit(1))).alias("log_weight"))
+        words.select(*keys, F.xxhash64("word").alias("word"))
+        .groupBy(*keys, "word").agg(F.log(F.count(F.lit(1))).alias("log_weight"))
+        .withColumn("bucket", F.pmod("word", F.lit(WORD_BUCKETS)).cast("int"))
+        .withColumn("tag", F.shiftrightunsigned("word", 64 - TAG_BITS))
     )
     drawn = weights.join(F.broadcast(sampling_table(texts.sparkSession, samples)), "bucket")
-    return drawn.groupBy(*keys).agg(*(F.min(F.when(F.col("log_weight") == 0, F.col("alone")[k]).otherwise(_sample(k))).alias(f"s{k}") for k in range(samples))).select(
-        *keys, F.array(*(f"s{k}" for k in range(samples))).alias("winners"))
+    # The step is xored into the tag; a word that occurs once has step 0.
+    smallest = [F.min(F.when(F.col("log_weight") == 0, F.col("alone")[k]).otherwise(_sample(k)).bitwiseXOR(F.col("tag")))
+                .alias(f"s{k}") for k in range(samples)]
+    return drawn.groupBy(*keys).agg(*smallest).select(*keys, F.array(*(f"s{k}" for k in range(samples))).alias("winners"))
 
 
 def likeness(a: str, b: str) -> Column:
@@ -72,7 +81,7 @@ def likeness(a: str, b: str) -> Column:
 
 def as_text(winners: str) -> Column:
     """A fingerprint as text: five hexadecimal digits per sample."""
-    return F.array_join(F.transform(winners, lambda w: F.lpad(F.lower(F.hex(w.bitwiseAND(F.lit((1 << 20) - 1)))), 5, "0")), "")
+    return F.array_join(F.transform(winners, lambda w: F.lpad(F.lower(F.hex(w.bitwiseAND(F.lit((1 << TAG_BITS) - 1)))), 5, "0")), "")
 
 
 def fingerprint(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", samples: int = SAMPLES) -> DataFrame:
@@ -91,17 +100,15 @@ def edit_sensitivity(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
     second half replaced by the next document's beginning, and against the next.
 
     Documents follow by doc_id; the last is followed by the first.  They are
-    dealt to ranges of ids, and each range also gets the first document of the
+    dealt to ranges of ids with about the same number of rows, and each range also gets the first document of the
     next one, so no task sees more than its range and texts move once.  Null
     texts count as empty; null ids come first; repeated rows all stay.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     docs = docs.select("doc_id", text.alias("text"))
-    low, high = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
-    low, high = low or 0, high or 0
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    width = max(1, -(-(high - low + 1) // (16 * partitions)))
-    docs = docs.withColumn("cell", F.coalesce(F.floor((F.col("doc_id") - low) / width), F.lit(0)).cast("int"))
+    borders = quantile_borders(docs, "doc_id", 16 * partitions)
+    docs = docs.withColumn("cell", F.coalesce(range_number(F.col("doc_id"), borders), F.lit(0)))
     # At most 16 ranges per partition: a small table whatever the data.
     first = docs.groupBy("cell").agg(F.min("doc_id").alias("first_id"))
     everywhere = Window.orderBy("cell")
