@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from riskbook.llm import (
@@ -97,6 +98,20 @@ def test_shards_number_all_rows(docs):
         assert sorted(own["slot"]) == list(range(len(own)))
 
 
+def test_shards_of_large_groups_and_equal_rows_are_even(spark):
+    equal = spark.range(4000).select(F.lit(1).alias("doc_id"), F.lit("same").alias("text"))
+    pairs = spark.range(4000).selectExpr("id doc_id", "repeat(concat('t', id div 2), 1 + id div 2 % 9) text")
+    for docs in (equal, equal.union(pairs)):
+        placed = sharding.assign_shards(docs.repartition(3), 8).toPandas()
+        held = placed.groupby("shard")["size"].sum()
+        assert len(placed) == docs.count() and len(held) == 8
+        assert held.max() - held.min() <= 0.05 * held.mean()
+        for _, own in placed.groupby("shard"):
+            assert sorted(own["slot"]) == list(range(len(own)))
+    apart = placed[placed["text"] != "same"].groupby("text")["shard"].nunique()
+    assert apart.max() == 1  # small groups stay whole
+
+
 def test_equal_texts_have_equal_fingerprints(docs):
     found = {r.doc_id: r.fingerprint for r in fingerprints.fingerprint(docs).collect()}
     assert found[1] == found[3] != found[6] and found[4] == found[5] != found[6]
