@@ -3,16 +3,18 @@
 Pages are put in order of host and URL path, so that neighbours were likely
 made from one template.  The lines of a page are aligned with those of its
 neighbours by their longest common subsequence; what they share is template
-and goes.  Markup then settles what one pair cannot show: an article keeps its
-own lines even if a copy of it is next door, and menus, adverts and forms go
-even if their words are new.
+and goes.  Markup then settles what the comparison cannot show: an article keeps
+its own lines even if its neighbours quote the same passage, and menus, adverts
+and forms go even if their words are new.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -24,42 +26,43 @@ ARTICLE = {"article", "main"}
 VOID = {"br", "hr", "img", "input", "meta", "link", "wbr", "source", "area", "base", "col", "embed", "track", "param"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label",
           "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "img"}
+HEAD = {"head", "title", "meta", "link", "base", "script", "style", "noscript", "template"}
 # Names that sites give to boxes around, not of, the article.
 BOX = re.compile(r"(^|[\s_-])(ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|"
                  r"subscribe|share|social|related|recommend\w*|sidebar|menu|nav\w*|breadcrumbs?|footer|header|comments?|"
                  r"disqus|repl(y|ies)|login|search)($|[\s_-])", re.I)
+COMMENTS = re.compile(r"(^|[\s_-])(comments?|disqus|repl(y|ies))($|[\s_-])", re.I)
+# Names that only say what the page has, such as has-sidebar or comments-open.
+STATE = re.compile(r"(?<!\S)((has|with|no|without|is)[_-]\S+|\S+[_-](open|closed|enabled|disabled|on|off))(?!\S)", re.I)
 TEMPLATE, OPEN, MAIN = range(3)
 
 
 class _Lines(HTMLParser):
-    """The page's text lines, one per block, each with what markup says of it."""
+    """The page's text lines, one per block, each with the element that holds it."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int]] = []
-        self.open: list[tuple[str, int, bool]] = []  # tag, what its text is, whether it is silent
+        self.elements: list[tuple[str, int, str]] = [("", -1, "")]  # tag, the element around it, its names
+        self.open: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, element, whether it is silent
         self.words: list[str] = []
 
-    def _state(self) -> tuple[int, bool]:
-        return self.open[-1][1:] if self.open else (OPEN, False)
-
     def end_line(self) -> None:
         if text := " ".join("".join(self.words).split()):
-            self.lines.append((text, self._state()[0]))
+            self.lines.append((text, self.open[-1][1]))
         self.words = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.end_line()
+        if self.open[-1][0] == "head" and tag not in HEAD:
+            self.open.pop()  # its end tag may be left out
         if tag in VOID:
             return
-        kind, silent = self._state()
-        if tag in CHROME and not (tag == "header" and kind == MAIN) or any(
-                value and BOX.search(value) for name, value in attrs if name in ("class", "id", "role")):
-            kind = TEMPLATE
-        elif tag in ARTICLE and kind == OPEN:
-            kind = MAIN
-        self.open.append((tag, kind, silent or tag in SILENT))
+        names = " ".join(value for name, value in attrs if value and name in ("class", "id", "role"))
+        _, around, silent = self.open[-1]
+        self.elements.append((tag, around, STATE.sub(" ", names)))
+        self.open.append((tag, len(self.elements) - 1, silent or tag in SILENT))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -68,7 +71,7 @@ class _Lines(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_line()
-        for i in range(len(self.open) - 1, -1, -1):
+        for i in range(len(self.open) - 1, 0, -1):
             if self.open[i][0] == tag:
                 del self.open[i:]  # with what was left open inside
                 break
@@ -76,10 +79,27 @@ class _Lines(HTMLParser):
                 break  # a stray end does not leave the box around it
 
     def handle_data(self, data: str) -> None:
-        if not self._state()[1]:
+        if not self.open[-1][2]:
             self.words.append(data)
 
 
+def _article(elements: list[tuple[str, int, str]]) -> set[int]:
+    """The page's article and all elements around it: the first main element or
+    else article outside of named boxes, or else outside of comments."""
+    boxed, barred = [False], [False]  # inside a named box, inside template or comments
+    found: dict[int, int] = {}
+    for i, (tag, around, names) in enumerate(elements[1:], 1):
+        if tag in ARTICLE and not barred[around]:
+            found.setdefault(0 if tag == "main" else 1 if not boxed[around] else 2, i)
+        boxed.append(boxed[around] or bool(BOX.search(names)))
+        barred.append(barred[around] or tag in CHROME or bool(COMMENTS.search(names)))
+    at, path = found[min(found)] if found else 0, set()
+    while at > 0:
+        path.add(at)
+        at = elements[at][1]
+    return path
+
+
 def page_lines(html: str) -> list[tuple[str, int]]:
     """(line, TEMPLATE, OPEN or MAIN) in page order, with references decoded and
     white space inside a line made single."""
@@ -87,7 +107,15 @@ def page_lines(html: str) -> list[tuple[str, int]]:
     parser.feed(html)
     parser.close()
     parser.end_line()
-    return parser.lines
+    article, kinds = _article(parser.elements), [OPEN]
+    for i, (tag, around, names) in enumerate(parser.elements[1:], 1):
+        kind = kinds[around]
+        if tag in CHROME and not (tag == "header" and kind == MAIN) or i not in article and BOX.search(names):
+            kind = TEMPLATE
+        elif tag in ARTICLE and kind == OPEN:
+            kind = MAIN
+        kinds.append(kind)
+    return [(text, kinds[element]) for text, element in parser.lines]
 
 
 def shared_lines(own: list[str], other: list[str]) -> set[int]:
@@ -124,23 +152,39 @@ def shared_lines(own: list[str], other: list[str]) -> set[int]:
 
 
 def main_text(lines: list[tuple[str, int]], neighbours: list[list[tuple[str, int]]]) -> str:
-    """The lines that no neighbour shares, corrected by markup."""
+    """The lines that no neighbour shares, corrected by markup: on a page with an
+    article, all of its lines and no others."""
+    if article := [text for text, kind in lines if kind == MAIN]:
+        return "\n".join(article)
     texts = [text for text, _ in lines]
-    shared = set().union(*(shared_lines(texts, [text for text, _ in other]) for other in neighbours), set())
-    has_article = any(kind == MAIN for _, kind in lines)
-    kept = [text for i, (text, kind) in enumerate(lines)
-            if kind == MAIN or kind == OPEN and not has_article and i not in shared]
-    if not kept and not has_article:  # a copy next door shares everything: it shows no template
-        kept = [text for text, kind in lines if kind == OPEN]
-    return "\n".join(kept)
+    shared = set().union(*(shared_lines(texts, [text for text, _ in other]) for other in neighbours))
+    own = [i for i, (_, kind) in enumerate(lines) if kind == OPEN]
+    # A copy next door shares everything: it shows no template.
+    return "\n".join(texts[i] for i in [i for i in own if i not in shared] or own)
+
+
+def with_neighbours(pages: Iterable[tuple]) -> Iterator[tuple[tuple, list[tuple]]]:
+    """Each page with those before and after it in its site, or the nearest two
+    at a site's ends.  Pages are tuples whose first value is the site."""
+    for _, site in groupby(pages, itemgetter(0)):
+        near = list(islice(site, 3))
+        if len(near) < 3:
+            yield from ((page, near[:i] + near[i + 1 :]) for i, page in enumerate(near))
+            continue
+        yield near[0], near[1:]
+        yield near[1], near[::2]
+        for page in site:
+            near = [*near[1:], page]
+            yield near[1], near[::2]
+        yield near[2], near[:2]
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """One row per page: id, url, its main text and n_chars, the text's length.
 
-    Pages are compared with the ones before and after them in the order of
-    host, path and id, within a range of that order; a page alone keeps all
-    that markup allows.  Null html counts as empty and gives an empty text, a
+    Pages are compared with the nearest two of their host in the order of path
+    and id, within a range of that order; a page alone keeps all that markup
+    allows.  Null html counts as empty and gives an empty text, a
     null url sorts first, repeated rows all stay, and an empty table gives none.
     """
     site = F.regexp_extract(F.lower(F.coalesce(url_col, F.lit(""))), r"^(?:[a-z][a-z0-9+.-]*:)?//(?:www\.|m\.)?([^/?#]*)([^?#]*)", 0)
@@ -149,22 +193,12 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
                         host.alias("place"))
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        before = waiting = None  # the lines of the page before, and the page that still needs the one after
-        for batch in batches:
-            out = []
-            for page_id, url, html, place in batch.itertuples(index=False):
-                page = (page_id, url, place.split("/")[0], page_lines(html))
-                if waiting:
-                    out.append(finish(before, waiting, page))
-                before, waiting = waiting, page
-            yield pd.DataFrame(out, columns=names)
-        if waiting:
-            yield pd.DataFrame([finish(before, waiting, None)], columns=names)
-
-    def finish(before: tuple | None, page: tuple, after: tuple | None) -> tuple:
-        near = [other[3] for other in (before, after) if other and other[2] == page[2]]
-        text = main_text(page[3], near)
-        return page[0], page[1], text, len(text)
+        parsed = ((place.split("/")[0], page_id, url, page_lines(html)) for batch in batches
+                  for page_id, url, html, place in batch.itertuples(index=False))
+        compared = ((page_id, url, main_text(lines, [other[3] for other in near]))
+                    for (_, page_id, url, lines), near in with_neighbours(parsed))
+        while rows := [(*row, len(row[2])) for row in islice(compared, 500)]:
+            yield pd.DataFrame(rows, columns=names)
 
     names = [id_col, url_col, "text", "n_chars"]
     id_type = pages.schema[id_col].dataType.simpleString()

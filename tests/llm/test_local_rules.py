@@ -5,12 +5,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from riskbook.llm import licenses, packing, quality, toxicity
 from riskbook.llm.exact_topk import best_in_blocks
 from riskbook.llm.hashing import shingle_hashes, word_hashes
 from riskbook.llm.near_dedup import prob_minhash
-from riskbook.llm.page_text import main_text, page_lines, shared_lines
+from riskbook.llm.page_text import main_text, page_lines, shared_lines, with_neighbours
 from riskbook.llm.sampled_pieces import PieceSampler
 
 ODD_TEXTS = ["", " ", "a", " a  b ", "\n\n x\t", "▁x ▁", "日本語 😀 zz", "x" * 3000, "It's 12²!", "é́ İ Σας"]
@@ -99,6 +100,92 @@ def test_pages_keep_articles_and_lose_what_neighbours_share():
     assert main_text(page_lines(""), []) == ""
 
 
+@pytest.mark.parametrize("page", [
+    "<head><title>T</title></head><body class='has-sidebar'><article>Own</article><div class='sidebar'>x</div></body>",
+    "<body><article class='post comments-open'>Own</article></body>",
+    "<html><head><title>T</title><body><article>Own</article></body>",
+    "<div class='related-layout'><article>Own</article></div><div class='comments'><article>First!</article></div>",
+    "<div class='comments'><article>First!</article></div><main id='search'><p>Own</p></main>",
+])
+def test_names_and_missing_ends_hide_no_article(page):
+    assert main_text(page_lines(page), []) == "Own"
+
+
+def test_articles_keep_passages_that_neighbours_quote():
+    pages = [page_lines(f"<div>Site</div><main><p>A quoted passage</p><p>Own words {i}</p></main>") for i in range(3)]
+    assert main_text(pages[1], [pages[0], pages[2]]) == "A quoted passage\nOwn words 1"
+
+
+@pytest.mark.parametrize("sizes", [(), (1,), (2, 1), (3, 5, 2)])
+def test_pages_meet_the_nearest_two_of_their_site(sizes):
+    pages = [(site, i) for site, size in enumerate(sizes) for i in range(size)]
+    found = list(with_neighbours(pages))
+    assert [page for page, _ in found] == pages
+    for (site, i), near in found:
+        start = max(0, min(i - 1, sizes[site] - 3))
+        assert near == [(site, j) for j in range(start, min(start + 3, sizes[site])) if j != i]
+
+
+LICENCE_TEXTS = {
+    "MIT": """MIT License
+
+        Copyright (c) 2020 Some One
+
+        Permission is hereby granted, free of charge, to any person obtaining a copy
+        of this software and associated documentation files (the "Software"), to deal
+        in the Software without restriction, including without limitation the rights
+        to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+        copies of the Software, and to permit persons to whom the Software is
+        furnished to do so, subject to the following conditions:
+
+        The above copyright notice and this permission notice shall be included in all
+        copies or substantial portions of the Software.
+
+        THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.""",
+    "BSD-3-Clause": """ * Redistribution and use in source and binary forms, with or without
+         * modification, are permitted provided that the following conditions are met:
+         *
+         * 1. Redistributions of source code must retain the above copyright notice, this
+         *    list of conditions and the following disclaimer.
+         * 2. Redistributions in binary form must reproduce the above copyright notice,
+         *    this list of conditions and the following disclaimer in the documentation
+         *    and/or other materials provided with the distribution.
+         * 3. Neither the name of Some Company nor the names of its contributors may be
+         *    used to endorse or promote products derived from this software without
+         *    specific prior written permission.""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
+        License, v. 2.0. If a copy of the MPL was not distributed with this
+        file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    "GPL-2.0-or-later": """# This program is free software; you can redistribute it and/or
+        # modify it under the terms of the GNU General Public License
+        # as published by the Free Software Foundation; either version 2
+        # of the License, or (at your option) any later version.
+        #
+        # This program is distributed in the hope that it will be useful,
+        # but WITHOUT ANY WARRANTY; without even the implied warranty of
+        # MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+        # GNU General Public License for more details.""",
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License");
+        you may not use this file except in compliance with the License.
+        You may obtain a copy of the License at
+
+            http://www.apache.org/licenses/LICENSE-2.0
+
+        Unless required by applicable law or agreed to in writing, software
+        distributed under the License is distributed on an "AS IS" BASIS,
+        WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+        See the License for the specific language governing permissions and
+        limitations under the License.""",
+    "MIT OR Apache-2.0": "// SPDX-License-Identifier: MIT OR Apache-2.0\nint main() {}",
+}
+
+
+@pytest.mark.parametrize("licence", LICENCE_TEXTS)
+def test_whole_notices_give_one_licence(licence):
+    found = licenses.find_licenses(LICENCE_TEXTS[licence])
+    assert [name for name, _, _ in found] == [licence]
+
+
 def test_licences_need_their_sentences_in_order():
     grant, warranty = licenses.SENTENCES["gpl-grant"], licenses.SENTENCES["gpl-warranty"]
     text = f"Some words\nReleased under the MIT license.\n\n{grant.replace(' under', chr(10) + 'under')} {warranty}"
