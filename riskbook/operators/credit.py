@@ -304,6 +304,9 @@ def weak_signals(features: DataFrame) -> DataFrame:
     )
 
 
+RISK_BUCKETS = ("Low", "Watch", "Moderate", "High")
+
+
 def risk_bucket(count: F.Column) -> F.Column:
     return F.when(count == 0, "Low").when(count == 1, "Watch").when(count == 2, "Moderate").otherwise("High")
 
@@ -344,6 +347,23 @@ def bucket_distribution(scorecard: DataFrame) -> DataFrame:
     return counts.withColumn("pct", round_half_even(F.col("count") / year_total * 100, 2))
 
 
+def risk_bucket_transitions(scorecard: DataFrame) -> DataFrame:
+    """Moves from each risk bucket to each other one within a year, and their
+    share of all moves from that bucket (null if there are none).  A year that a
+    firm lacks is never bridged."""
+    by_firm = Window.partitionBy("corp_code").orderBy("bsns_year")
+    moves = (
+        scorecard.select(F.col("risk_bucket").alias("from_bucket"), F.lead("risk_bucket").over(by_firm).alias("to_bucket"),
+                         (F.lead("bsns_year").over(by_firm) - F.col("bsns_year")).alias("years"))
+        .where("years = 1").groupBy("from_bucket", "to_bucket").agg(F.count("*").alias("n_moves"))
+    )
+    pairs = [(a, b) for a in RISK_BUCKETS for b in RISK_BUCKETS]
+    grid = scorecard.sparkSession.createDataFrame(pairs, "from_bucket string, to_bucket string")
+    n_moves, started = F.coalesce("n_moves", F.lit(0)), F.sum("n_moves").over(Window.partitionBy("from_bucket"))
+    return grid.join(moves, ["from_bucket", "to_bucket"], "left").select(
+        "from_bucket", "to_bucket", n_moves.alias("n_moves"), F.when(started > 0, n_moves / started).alias("share"))
+
+
 def firm_risk_summary(scorecard: DataFrame) -> DataFrame:
     b = F.col("risk_bucket")
     return scorecard.groupBy("corp_code").agg(

@@ -186,6 +186,11 @@ def bucket_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     return cr.bucket_distribution(risk_scorecard(spark, base_dir))
 
 
+def risk_bucket_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often do firms move between risk buckets from one year to the next?"""
+    return cr.risk_bucket_transitions(risk_scorecard(spark, base_dir))
+
+
 def firm_risk_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return cr.firm_risk_summary(risk_scorecard(spark, base_dir))
 

@@ -22,7 +22,7 @@ from riskbook.session import cut_lineage, read_table, run_dir
 from riskbook.sources import exports as ex
 from riskbook.sources import pages as pg
 from riskbook.sources.filings import filing_failures, latest_payloads
-from riskbook.sources.upsert import by_month, upsert
+from riskbook.sources.upsert import by_month, read_current, upsert
 
 
 def _quarantine_path(out: str) -> str:
@@ -162,6 +162,39 @@ def daily_bar_load(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     return table.select("date", "ticker", *pg.BAR_FIELDS)
 
 
+def update_bars(spark: SparkSession, table_dir: str, bars: DataFrame) -> DataFrame:
+    """Bring ``bars`` (one per date and ticker) into the table and return, per
+    month, how many were inserted, changed and unchanged.  Only months with
+    inserted or changed bars are written."""
+    months = [row[0] for row in bars.select(by_month("date")).distinct().collect()]  # a partition each
+    stored = read_current(spark, table_dir, months)
+    stored = bars.limit(0) if stored is None else stored
+    held = stored.select("date", "ticker", F.struct(*pg.BAR_FIELDS).alias("held"))
+    state = F.when(F.col("held").isNull(), "inserted").when(F.col("held") != F.struct(*pg.BAR_FIELDS), "changed")
+    compared = cut_lineage(bars.join(held, ["date", "ticker"], "left").withColumn("state", F.coalesce(state, F.lit("unchanged"))))
+    news = compared.where("state != 'unchanged'").select("date", "ticker", *pg.BAR_FIELDS)
+    if not news.isEmpty():
+        upsert(spark, table_dir, news, ["date", "ticker"], partition=by_month("date"))
+    return compared.groupBy(F.trunc("date", "month").alias("month")).agg(
+        *[F.count_if(F.col("state") == s).alias(f"n_{s}") for s in ("inserted", "changed", "unchanged")])
+
+
+def bar_update_runs(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep ``bars`` under ``out_dir`` up to date by one run per day of fetched
+    payloads, and report what each run inserted and changed per month."""
+    out = out_dir or run_dir(spark, "bar_update_runs")
+    payloads = read_table(spark, base_dir, "bar_payloads")
+    run_date = F.to_date(F.to_utc_timestamp("fetched_at", F.current_timezone()))
+    parsed = cut_lineage(pg.parse_bar_payloads(payloads).withColumn("run_date", run_date))
+    pg.bar_failures(payloads, parsed).write.parquet(_quarantine_path(out))
+    reports = []
+    for (day,) in parsed.select("run_date").distinct().orderBy("run_date").collect():
+        bars = pg.latest_bars(parsed.where(F.col("run_date").eqNullSafe(F.lit(day))))
+        reports.append(update_bars(spark, f"{out}/bars", bars).select(F.lit(day).cast("date").alias("run_date"), "*"))
+    empty = spark.createDataFrame([], "run_date date, month date, n_inserted long, n_changed long, n_unchanged long")
+    return reduce(DataFrame.unionByName, reports, empty)
+
+
 def bar_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     bars = bars_of(spark, base_dir)
     per = bars.groupBy("ticker").agg(

@@ -192,6 +192,24 @@ def non_overlapping(spark: SparkSession, base_dir: str) -> DataFrame:
     return bt.non_overlapping(checkpointed_pairs(spark, base_dir))
 
 
+def distribution_backtest(spark: SparkSession, base_dir: str, p: RiskParams = DEFAULTS) -> DataFrame:
+    """Does each model's whole PnL distribution fit what happened, not just its quantile?"""
+    from riskbook.operators import distribution as ds
+    from riskbook.operators import volatility as vol
+
+    returns = cut_lineage(returns_of(spark, base_dir))
+    sample = cut_lineage(bt.non_overlapping(pairs_of(returns, p), p.horizon))
+    sigma = rl.rolling_parametric_var(returns, p.window, p.value, p.horizon, p.confidence).select(
+        PID, "date", F.lit("parametric").alias("method"), "sigma")
+    ewma = vol.ewma_volatility(returns, p.ewma_lambda, p.ewma_seed_returns).select(
+        PID, "date", F.lit("ewma").alias("method"), F.col("vol").alias("sigma"))
+    spread_of_pnl = F.col("sigma") * p.value * p.horizon**0.5
+    normal = sample.join(sigma.unionByName(ewma), [PID, "date", "method"]).where("sigma > 0").select(
+        PID, "method", ds.normal_share(F.col("pnl") / spread_of_pnl).alias("u"))
+    ranks = ds.empirical_ranks(mk.trailing_pnl(returns, p.value, p.horizon), sample.where("method = 'historical'"), p.window)
+    return ds.uniformity(normal.unionByName(ranks.select(PID, F.lit("historical").alias("method"), "u")))
+
+
 def christoffersen(spark: SparkSession, base_dir: str) -> DataFrame:
     return bt.christoffersen(bt.non_overlapping(checkpointed_pairs(spark, base_dir)))
 

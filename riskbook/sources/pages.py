@@ -165,7 +165,7 @@ def _bar_number(field: F.Column) -> F.Column:
 
 def parse_bar_payloads(payloads: DataFrame) -> DataFrame:
     """One row per usable bar line of each payload (header line skipped):
-    payload_id, ticker, fetched_at, date, open, high, low, close, volume."""
+    payload_id, ticker, fetched_at, line_no, date, open, high, low, close, volume."""
     lines = payloads.select(
         "payload_id", "ticker", "fetched_at", F.posexplode(F.split("body", "\n")).alias("line_no", "line")
     ).where(F.col("line_no") > 0)
@@ -174,6 +174,7 @@ def parse_bar_payloads(payloads: DataFrame) -> DataFrame:
         "payload_id",
         "ticker",
         "fetched_at",
+        "line_no",
         F.try_to_date(F.regexp_extract(fields[0], r"(\d+)", 1), "yyyyMMdd").alias("date"),
         *[_bar_number(fields[i + 1]).alias(name) for i, name in enumerate(BAR_FIELDS)],
     )
@@ -181,9 +182,10 @@ def parse_bar_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def latest_bars(parsed: DataFrame) -> DataFrame:
-    """One bar per (date, ticker): the latest fetch wins (fetched_at, then payload_id)."""
+    """One bar per (date, ticker): the latest fetch wins (fetched_at, then
+    payload_id), and within it the later line."""
     best = parsed.groupBy("date", "ticker").agg(
-        F.max(F.struct("fetched_at", "payload_id", *BAR_FIELDS)).alias("b")
+        F.max(F.struct("fetched_at", "payload_id", "line_no", *BAR_FIELDS)).alias("b")
     )
     return best.select("date", "ticker", *[F.col(f"b.{c}").alias(c) for c in BAR_FIELDS])
 

@@ -58,14 +58,29 @@ def vendor_fundamentals(feeds: DataFrame, record: T.StructType) -> DataFrame:
     return out.sortWithinPartitions("ticker", "date")
 
 
-def vendor_statements(feeds: DataFrame, start: str = "2017-01-01") -> DataFrame:
-    """As-reported statement lines from CSV text (header first), on or after ``start``."""
+def last_records(feeds: DataFrame, record: T.StructType) -> DataFrame:
+    """One record per ticker and valid date: the last of the latest response."""
+    rows = _records(feeds, record).select("ticker", F.posexplode("records").alias("place", "r"))
+    kept = [F.col(f"r.{name}").alias(name) for name in record.names if name != "date"]
+    return (
+        rows.withColumn("date", _day("r.date")).where(F.col("date").isNotNull())
+        .groupBy("ticker", "date").agg(F.max_by("r", "place").alias("r")).select("ticker", "date", *kept)
+    )
+
+
+def statement_lines(feeds: DataFrame) -> DataFrame:
+    """Every line of the statement exports (CSV text, header first) with its
+    number; ``date`` is null where it is not valid."""
     lines = latest_feed(feeds).select(
         "ticker", F.posexplode(F.split("body", r"\r?\n")).alias("line_no", "line")
     ).where((F.col("line_no") > 0) & (F.length(F.trim("line")) > 0))
-    parsed = lines.select("ticker", F.from_csv("line", STATEMENT_COLUMNS).alias("s")).select("ticker", "s.*")
-    parsed = parsed.withColumn("date", _day("date"))
-    return parsed.where(F.col("date") >= F.lit(start).cast("date"))
+    parsed = lines.select("ticker", "line_no", F.from_csv("line", STATEMENT_COLUMNS).alias("s"))
+    return parsed.select("ticker", "line_no", "s.*").withColumn("date", _day("date"))
+
+
+def vendor_statements(feeds: DataFrame, start: str = "2017-01-01") -> DataFrame:
+    """As-reported statement lines on or after ``start``."""
+    return statement_lines(feeds).drop("line_no").where(F.col("date") >= F.lit(start).cast("date"))
 
 
 def feed_status(feeds: DataFrame, loaded: DataFrame, feed: str) -> DataFrame:
