@@ -98,6 +98,16 @@ def test_window_fits_reach_the_single_fit_on_calm_and_drifting_series():
     assert (ll > single - 0.1).all()
 
 
+def test_window_fits_need_few_passes_over_the_returns(monkeypatch):
+    windows = np.stack([simulate_garch(1000, 0.05, 0.1, 0.85, seed) for seed in range(40)])
+    passes, inner = [], vol._window_slopes
+    monkeypatch.setattr(vol, "_window_slopes", lambda x, *rest: passes.append(len(x)) or inner(x, *rest))
+    _, ll, _ = vol.fit_garch_windows(windows)
+    assert sum(passes) < 35 * len(windows)
+    single = np.array([vol.fit_garch(w)[3] for w in windows[:8]])
+    assert (ll[:8] > single - 1e-3).all()
+
+
 def test_garch_var_scales_the_fitted_volatility(spark, sf001):
     vols = market_risk.garch_volatility(spark, sf001).toPandas().set_index(["portfolio_id", "date"])["vol"]
     var = market_risk.garch_var(spark, sf001).toPandas().set_index(["portfolio_id", "date"])["var"]
