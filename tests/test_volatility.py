@@ -47,6 +47,18 @@ def test_ewma_short_series_has_no_volatility(spark):
     assert vol.ewma_volatility(df).where("vol is not null").count() == 0
 
 
+@pytest.mark.parametrize("n", [1, 2, 64, 65, 66, 5000])
+def test_garch_variance_follows_the_recursion_without_a_step_per_day(n, monkeypatch):
+    y2 = np.random.default_rng(n).standard_normal(n) ** 2
+    expected = [2.0]
+    for x in y2[:-1]:
+        expected.append(0.05 + 0.1 * x + 0.85 * expected[-1])
+    steps, inner = [], vol.accumulate
+    monkeypatch.setattr(vol, "accumulate", lambda *args, **kw: (steps.append(1) or s for s in inner(*args, **kw)))
+    np.testing.assert_allclose(vol.garch_variance((0.05, 0.1, 0.85), y2, 2.0), expected, rtol=1e-12)
+    assert len(steps) <= 1 + n / 50
+
+
 def test_garch_recovers_parameters(spark):
     y = simulate_garch(4000, 0.05e-4, 0.08, 0.90, seed=11)
     df = returns_frame(spark, {"p": y})
