@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskbook.operators.market import DEFAULT_CONFIDENCE, DEFAULT_HORIZON, DEFAULT_VALUE, PID
+from riskbook.session import cut_lineage, partitions_for
 
 CONVERGENCE_SIZES = (500, 3_000, 10_000, 50_000)
+DRAWS_PER_TASK = 2_000_000
 _TWO_53 = float(2**53)
 
 _LOADING_SCHEMA = T.StructType(
@@ -79,9 +81,15 @@ def hashed_normal(seed: int, *keys: Column) -> Column:
 
 def scenario_pnl(loadings: DataFrame, sizes=(10_000,), value: float = DEFAULT_VALUE,
                  horizon: int = DEFAULT_HORIZON, seed: int = 7) -> DataFrame:
-    """(portfolio_id, n_scenarios, scenario, pnl) for each requested size."""
+    """(portfolio_id, n_scenarios, scenario, pnl) for each requested size.
+
+    Loadings are few but each becomes a row per scenario, so they are kept once,
+    counted, and dealt over partitions by the rows that they will become.
+    """
     scale = float(value) * math.sqrt(horizon)
-    sized = loadings.repartition(PID).withColumn(
+    loadings = cut_lineage(loadings)
+    parts = partitions_for(loadings.sparkSession, loadings.count() * sum(sizes), DRAWS_PER_TASK)
+    sized = loadings.repartition(parts, PID).withColumn(
         "n_scenarios", F.explode(F.array(*[F.lit(int(n)).cast("bigint") for n in sizes]))
     )
     rows = sized.withColumn("scenario", F.explode(F.sequence(F.lit(0), F.col("n_scenarios").cast("int") - 1)))

@@ -5,6 +5,7 @@ import math
 
 import numpy as np
 
+from riskbook.operators import scenarios as sc
 from riskbook.operators import volatility as vol
 from riskbook.plans import market_risk
 
@@ -81,3 +82,8 @@ def test_standardized_residuals_divide_by_fitted_vol(spark, sf001):
     rows = market_risk.standardized_residuals(spark, sf001).collect()
     assert len(rows) > 0
     assert all(math.isclose(r.z_resid, r.r / r.vol, rel_tol=1e-12) for r in rows)
+
+
+def test_scenarios_of_many_portfolios_spread_over_many_tasks(spark):
+    loadings = spark.sql("SELECT CAST(id AS string) AS portfolio_id, 0 AS factor, 0.01D AS loading FROM range(3000)")
+    assert sc.scenario_pnl(loadings, sizes=(10_000,)).rdd.getNumPartitions() >= 15
