@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from riskbook.plans import equity
+from riskbook.sources import pages as pg
 
 WS = "\t\n\r\x0b\x0c  　﻿"
 
@@ -147,3 +148,10 @@ def test_value_factors_match_python_rules(spark, sf001):
     assert got.keys() == expected.keys() and len(got) > 0
     for k, v in expected.items():
         assert (got[k] is None and v is None) or abs(got[k] - v) <= 1e-4, k
+
+
+def test_cells_leave_the_task_a_few_pages_at_a_time():
+    pages = pd.DataFrame({"payload_id": range(1_000), "ticker": "000000", "body": "<p>no tables</p>"})
+    frames = list(pg.cell_frames([pages, pages[:0]]))
+    assert max(frame["payload_id"].nunique() for frame in frames) <= 200
+    assert sorted(pd.concat(frames)["payload_id"]) == list(range(1_000))
