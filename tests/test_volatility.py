@@ -120,6 +120,27 @@ def test_window_fits_need_few_passes_over_the_returns(monkeypatch):
     assert (ll[:8] > single - 1e-3).all()
 
 
+def test_neighbouring_windows_share_their_search(monkeypatch):
+    windows = np.lib.stride_tricks.sliding_window_view(simulate_garch(1255, 0.05, 0.1, 0.85, seed=8), 1000)
+    _, alone, _ = vol.fit_garch_windows(windows)
+    passes, inner = [], vol._window_slopes
+    monkeypatch.setattr(vol, "_window_slopes", lambda x, *rest: passes.append(len(x)) or inner(x, *rest))
+    _, ll, _ = vol.fit_garch_windows(windows, runs=np.arange(len(windows)) // vol.WINDOW_RUN)
+    assert sum(passes) < 12 * len(windows)
+    assert (ll > alone - 0.01).all()
+
+
+def test_window_slopes_match_the_recursion_without_a_step_per_day():
+    y2 = np.random.default_rng(4).standard_normal((3, 100)) ** 2
+    v0, x = y2.mean(axis=1), np.array([[0.1, 2.0, 0.1], [-0.5, 0.0, 0.9], [0.0, 9.0, 0.02]])
+    ll, gradient, _ = vol._window_slopes(x, y2, v0)
+    theta, _ = vol._window_params(x, v0)
+    np.testing.assert_allclose(ll, [vol.garch_loglik(t, y, v) for t, y, v in zip(theta, y2, v0)], rtol=1e-10)
+    for i in range(3):
+        moved = x + 1e-6 * np.eye(3)[i]
+        np.testing.assert_allclose((vol._window_slopes(moved, y2, v0)[0] - ll) / 1e-6, gradient[:, i], rtol=1e-3, atol=1e-4)
+
+
 def test_garch_var_scales_the_fitted_volatility(spark, sf001):
     vols = market_risk.garch_volatility(spark, sf001).toPandas().set_index(["portfolio_id", "date"])["vol"]
     var = market_risk.garch_var(spark, sf001).toPandas().set_index(["portfolio_id", "date"])["var"]
