@@ -3,12 +3,10 @@
 Per portfolio, the sample covariance S of asset returns is factored
 (S = L L', Cholesky, or an eigen-factor when S is singular) and the weights
 are folded into loadings b = L' w, so a scenario's PnL is
-V sqrt(h) sum_k b_k z_k with independent standard normals z_k.  Scenario rows
-are generated by Spark next to their loadings (the loadings are
-hash-partitioned by portfolio first, so the scenario rows and their
-aggregation never shuffle); normals come from hashing
-(seed, portfolio, size, scenario, factor) with Box-Muller, so a rerun with the
-same seed gives the same rows whatever the partitioning.
+V sqrt(h) sum_k b_k z_k with independent standard normals z_k.  A portfolio's
+loadings stay together in one row and its factors are added up where they are
+drawn, so no row per scenario and factor is built and no scenario is shuffled.  Draws are seeded by (seed, portfolio, size, factor),
+so a rerun with the same seed gives the same rows whatever the partitioning.
 """
 
 from __future__ import annotations
@@ -17,16 +15,16 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskbook.operators.market import DEFAULT_CONFIDENCE, DEFAULT_HORIZON, DEFAULT_VALUE, PID
-from riskbook.session import cut_lineage, partitions_for
+from riskbook.operators.rolling import standard_normals
+from riskbook.session import cut_lineage, partitions_for, spread
 
 CONVERGENCE_SIZES = (500, 3_000, 10_000, 50_000)
 DRAWS_PER_TASK = 2_000_000
-_TWO_53 = float(2**53)
 
 _LOADING_SCHEMA = T.StructType(
     [
@@ -64,48 +62,44 @@ def factor_loadings(cov: DataFrame, holdings: DataFrame) -> DataFrame:
         loading = lower.T @ weights
         return pd.DataFrame({PID: pid, "factor": np.arange(k, dtype=np.int32), "loading": loading})
 
-    return rows.groupBy(PID).applyInPandas(factor, _LOADING_SCHEMA)
-
-
-def _uniform(*parts: Column) -> Column:
-    h = F.xxhash64(*parts)
-    return (F.shiftrightunsigned(h, 11).cast("double") + F.lit(0.5)) / F.lit(_TWO_53)
-
-
-def hashed_normal(seed: int, *keys: Column) -> Column:
-    """A standard normal from hashing (seed, keys) - Box-Muller on two uniforms."""
-    u1 = _uniform(F.lit(seed), *keys, F.lit(1))
-    u2 = _uniform(F.lit(seed), *keys, F.lit(2))
-    return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2.0 * math.pi) * u2)
+    return spread(rows, PID).groupBy(PID).applyInPandas(factor, _LOADING_SCHEMA)
 
 
 def scenario_pnl(loadings: DataFrame, sizes=(10_000,), value: float = DEFAULT_VALUE,
                  horizon: int = DEFAULT_HORIZON, seed: int = 7) -> DataFrame:
-    """(portfolio_id, n_scenarios, scenario, pnl) for each requested size.
+    """(portfolio_id, n_scenarios, pnl) for each requested size, ``pnl`` an array of
+    one value per scenario.
 
-    Loadings are few but each becomes a row per scenario, so they are kept once,
-    counted, and dealt over partitions by the rows that they will become.
+    Loadings are few but each becomes a draw per scenario, so they are kept once,
+    counted, and dealt over partitions by the draws that they will become.
     """
     scale = float(value) * math.sqrt(horizon)
     loadings = cut_lineage(loadings)
     parts = partitions_for(loadings.sparkSession, loadings.count() * sum(sizes), DRAWS_PER_TASK)
-    sized = loadings.repartition(parts, PID).withColumn(
-        "n_scenarios", F.explode(F.array(*[F.lit(int(n)).cast("bigint") for n in sizes]))
-    )
-    rows = sized.withColumn("scenario", F.explode(F.sequence(F.lit(0), F.col("n_scenarios").cast("int") - 1)))
-    z = hashed_normal(seed, F.col(PID), F.col("n_scenarios"), F.col("scenario"), F.col("factor"))
-    return rows.groupBy(PID, "n_scenarios", "scenario").agg(
-        (F.lit(scale) * F.sum(F.col("loading") * z)).alias("pnl")
-    )
+
+    @F.pandas_udf(T.ArrayType(T.DoubleType(), containsNull=False))
+    def simulate(pids: pd.Series, counts: pd.Series, factors: pd.Series) -> pd.Series:
+        out = []
+        for pid, n, own in zip(pids, counts, factors):
+            pnl = np.zeros(n)
+            for k, loading in enumerate(own):
+                pnl += loading * standard_normals(seed, n, "scenario", pid, n, k)
+            out.append(scale * pnl)
+        return pd.Series(out, dtype=object)
+
+    by_portfolio = loadings.repartition(parts, PID).groupBy(PID).agg(
+        F.sort_array(F.collect_list(F.struct("factor", "loading")))["loading"].alias("loadings"))
+    sized = by_portfolio.withColumn("n_scenarios", F.explode(F.array(*[F.lit(int(n)).cast("bigint") for n in sizes])))
+    return sized.select(PID, "n_scenarios", simulate(PID, "n_scenarios", "loadings").alias("pnl"))
 
 
 def scenario_var(pnl: DataFrame, confidence: float = DEFAULT_CONFIDENCE) -> DataFrame:
     """-Q(1-c) of scenario PnL (linear interpolation) and ES = -mean of the
     PnL at or below -VaR, from one pass over the scenarios.
 
-    A group is one portfolio's draws at one size, bounded by the requested
-    number of scenarios, so its sorted values are aggregated once and both
-    statistics are read from them; the scenarios are never generated twice.
+    A row holds one portfolio's draws at one size, bounded by the requested
+    number of scenarios, so they are sorted once and both statistics are read
+    from them; the scenarios are never generated twice.
     """
     prob = 1.0 - confidence
     v = F.col("_v")
@@ -115,7 +109,7 @@ def scenario_var(pnl: DataFrame, confidence: float = DEFAULT_CONFIDENCE) -> Data
     low = F.element_at(v, lo + 1)
     high = F.element_at(v, F.least(lo + 2, n))
     q = low + (high - low) * (h - lo)
-    sorted_pnl = pnl.groupBy(PID, "n_scenarios").agg(F.sort_array(F.collect_list("pnl")).alias("_v"))
+    sorted_pnl = pnl.select(PID, "n_scenarios", F.sort_array("pnl").alias("_v"))
     with_q = sorted_pnl.withColumn("_q", q)
     tail = F.filter(v, lambda x: x <= F.col("_q"))
     es = -F.aggregate(tail, F.lit(0.0), lambda acc, x: acc + x) / F.size(tail)

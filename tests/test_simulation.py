@@ -87,3 +87,16 @@ def test_standardized_residuals_divide_by_fitted_vol(spark, sf001):
 def test_scenarios_of_many_portfolios_spread_over_many_tasks(spark):
     loadings = spark.sql("SELECT CAST(id AS string) AS portfolio_id, 0 AS factor, 0.01D AS loading FROM range(3000)")
     assert sc.scenario_pnl(loadings, sizes=(10_000,)).rdd.getNumPartitions() >= 15
+
+
+def test_scenarios_add_up_their_factors_in_one_row_per_size(spark):
+    loadings = spark.sql("SELECT 'p' AS portfolio_id, CAST(id AS int) AS factor, id + 1D AS loading FROM range(3)")
+    pnl = sc.scenario_pnl(loadings, sizes=(500, 20_000), value=1.0, horizon=1)
+    draws = {r.n_scenarios: np.array(r.pnl) for r in pnl.collect()}
+    assert {n: len(v) for n, v in draws.items()} == {500: 500, 20_000: 20_000}
+    assert math.isclose(draws[20_000].std(), math.sqrt(1 + 4 + 9), rel_tol=0.03)
+    assert not np.isin(draws[500], draws[20_000]).any()
+    found = {r.n_scenarios: (r["var"], r.es) for r in sc.scenario_var(pnl).collect()}
+    for n, values in draws.items():
+        cut = np.quantile(values, 0.01)
+        np.testing.assert_allclose(found[n], (-cut, -values[values <= cut].mean()), rtol=1e-9)
