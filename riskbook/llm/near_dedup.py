@@ -15,8 +15,8 @@ bands with others.  Two similar texts that both differ from it must share some
 of these differences; the texts it turns down are therefore grouped anew by
 min-hashes of their differences, and compared with the hubs of these groups.
 That settles most groups at a small cost.  Where texts of one bucket are still in
-different classes, longer signatures of all their pairs are compared, block by
-block, and the texts of those pairs that may be similar.
+different classes, those that share one of their rarest shingles are compared;
+two similar texts always do (prefix filtering).
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskbook.llm.hashing import mix, shingle_hashes, text_blocks, uniform, word_hashes
@@ -33,8 +33,6 @@ from riskbook.session import cut_lineage
 
 _STEP = np.uint64(0xD1342543DE82EF95)
 DIFFERENCE_KEYS = 12
-FINE_REGISTERS = 1024  # of the signatures that decide which left-over pairs are compared
-SMALL_BUCKET, BLOCK_TEXTS = 16, 512  # texts whose pairs are listed; of one side of a block of pairs, about
 
 
 def prob_minhash(shingles: np.ndarray, offsets: np.ndarray, registers: int) -> np.ndarray:
@@ -259,55 +257,61 @@ def _free_files(docs: DataFrame) -> None:
 
 
 def _remaining_links(entries: DataFrame, labels: DataFrame, texts: DataFrame, shingle: int, threshold: float) -> DataFrame:
-    """Links (node, hub) between all similar texts that share a bucket but not a
-    class.
-
-    Pairs of small buckets are listed.  Others are dealt into blocks, so that any
-    two texts of different classes meet in a group (bucket, i, j), one of them on
-    the ``left``.  The largest class is only on the right: a bucket with few
-    other texts has few groups."""
+    """Links (node, hub) between all similar texts of different classes, among
+    the texts that share a bucket with another class."""
     apart = entries.select("node", "bucket").join(labels, "node")
-    classes = apart.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n"))
-    mixed = classes.groupBy("bucket").agg(F.max(F.struct("n", "label")).alias("most"), F.sum("n").alias("n")).where("most.n < n")
-    apart = cut_lineage(apart.join(mixed, "bucket"))
+    mixed = apart.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
+    wanted = apart.join(mixed, "bucket", "left_semi").select("node").distinct()
+    pairs = cut_lineage(_rare_pairs(texts.join(wanted, "node", "left_semi"), labels, shingle, threshold))
+    return cut_lineage(_compared(pairs, texts, shingle, threshold).where("similar").select("node", "hub"))
+
 
-    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _rare_pairs(texts: DataFrame, labels: DataFrame, shingle: int, threshold: float) -> DataFrame:
+    """Pairs (node, hub) of different classes, among them all that are similar.
+
+    Each text's shingles are put in one order, the rarest first.  The first one
+    that two texts share bounds what they can share: the ``rest`` of either text
+    from there on.  So only a text's rarest shingles can begin a similar pair,
+    each with texts up to a size, its ``reach``.  What a whole group has in common
+    comes late in the order and pairs nobody.
+    """
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for part in text_blocks(batch["text"].tolist(), 1 << 16):
-                shingles = shingle_hashes(*word_hashes(batch["text"].iloc[part].tolist()), shingle)
-                registers = prob_minhash(*shingles, FINE_REGISTERS).astype(np.uint8)
-                yield pd.DataFrame({"node": batch["node"].iloc[part], "sketch": [own.tobytes() for own in registers]})
-
-    wanted = texts.join(apart.select("node").distinct(), "node", "left_semi")
-    sketches = cut_lineage(wanted.mapInPandas(sketch, "node long, sketch binary"))
-
-    small = apart.where(F.col("n") <= SMALL_BUCKET).select("bucket", "node", "label")
-    others = small.select("bucket", F.col("node").alias("hub"), F.col("label").alias("hub_label"))
-    listed = small.join(others, "bucket").where("node < hub and label <> hub_label").select("node", "hub").distinct()
-    listed = _likely(listed, sketches, FINE_REGISTERS, threshold)
-
-    large = apart.where(F.col("n") > SMALL_BUCKET).select(
-        "node", "label", "bucket", F.col("most.label").alias("largest"),
-        F.ceil((F.col("n") - F.col("most.n")) / BLOCK_TEXTS).alias("rows"), F.ceil(F.col("n") / BLOCK_TEXTS).alias("columns"))
-    own, every = "cast(pmod(xxhash64(node), {0}) as int)", "explode(sequence(0, cast({0} as int) - 1))"
-    left = large.where("label <> largest").selectExpr(
-        "node", "label", "bucket", "true as left", f"{own.format('rows')} as i", f"{every.format('columns')} as j")
-    right = large.selectExpr(
-        "node", "label", "bucket", "false as left", f"{every.format('rows')} as i", f"{own.format('columns')} as j")
-    least = _least_agreement(FINE_REGISTERS, threshold)
-
-    def promising(group: pd.DataFrame) -> pd.DataFrame:
-        sketches = np.frombuffer(b"".join(group["sketch"]), np.uint8).reshape(len(group), -1)
-        left, node, label = (group[c].to_numpy() for c in ("left", "node", "label"))
-        others, hubs, hub_labels = sketches[~left], node[~left], label[~left]
-        found = [(node[i], hub) for i in np.flatnonzero(left)
-                 for hub in hubs[((others == sketches[i]).sum(axis=1) >= least) & (hub_labels != label[i])]]
-        pairs = np.array(found, np.int64).reshape(-1, 2)
-        return pd.DataFrame({"node": pairs.min(axis=1), "hub": pairs.max(axis=1)})
-
-    met = left.union(right).join(sketches, "node").groupBy("bucket", "i", "j").applyInPandas(promising, "node long, hub long")
-    pairs = cut_lineage(listed.union(met).distinct())
-    return cut_lineage(_compared(pairs, texts, shingle, threshold).where("similar").select("node", "hub"))
+            for part in text_blocks(batch["text"].tolist()):
+                own = [counted_shingles(text, shingle).view(np.int64) for text in batch["text"].iloc[part]]
+                yield pd.DataFrame({"node": batch["node"].iloc[part].to_numpy(), "size": [len(s) for s in own], "shingles": own})
+
+    sets = cut_lineage(texts.select("node", "text").mapInPandas(split, "node long, size long, shingles array<long>"))
+    held = sets.select("node", "size", F.explode("shingles").alias("shingle"))
+    common = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    rest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n"), "shingle"))
+    slack = 1e-6  # for rounding
+    first = cut_lineage(
+        held.join(common, "shingle").withColumn("rest", rest)
+        .withColumn("reach", F.col("rest") * ((1 + threshold) / threshold) - F.col("size") + slack)
+        .where(F.col("reach") >= F.col("size") * threshold)
+        .join(labels, "node").select("node", "label", "shingle", "size", "reach")
+    )
+
+    def band(size):  # sizes within 5 %
+        return F.floor(F.log(F.greatest(size, F.lit(1.0))) / np.log(1.05))
+
+    # The shorter text of a pair is in the band of its size, the longer one in all bands of its partners.
+    short = first.where("reach >= size").withColumn("band", band(F.col("size") + slack))
+    long = first.withColumn("band", F.explode(F.sequence(
+        band(F.col("size") * threshold - slack), band(F.least("reach", F.col("size") + 2 * slack)))))
+    # Texts of the class that most of them belong to do not meet each other.
+    most = cut_lineage(short.groupBy("shingle", "band").agg(F.mode("label", True).alias("most")))
+    short = short.join(most, ["shingle", "band"]).withColumn("of_most", F.expr("label = most"))
+    long = long.join(most, ["shingle", "band"]).withColumn(
+        "of_most", F.explode(F.expr("if(label = most, array(false), array(false, true))")))
+    keys = ["shingle", "band", "of_most"]
+    short = short.select(*keys, *(F.col(c).alias(f"short_{c}") for c in ("node", "label", "size", "reach")))
+    return (
+        short.join(long, keys)
+        .where("label <> short_label and short_size <= size and size <= short_reach and short_size <= reach")
+        .select(F.least("node", "short_node").alias("node"), F.greatest("node", "short_node").alias("hub")).distinct()
+    )
 
 
 def _least_agreement(registers: int, threshold: float) -> float:

@@ -62,6 +62,19 @@ def test_copies_are_found_among_texts_of_one_template(spark):
     assert [r.class_id for r in sorted(classes)] == expected
 
 
+def test_few_pairs_are_compared_in_a_group_of_one_template(spark, monkeypatch):
+    template, compared = [f"t{j}" for j in range(260)], []
+    texts = [" ".join([*template, *(f"o{i}x{j}" for j in range(40))]) for i in range(150)]  # 0.76 alike
+    texts.append(texts[7].replace("o7x30", "v"))
+    rows = spark.createDataFrame(list(enumerate(texts)), "node long, text string")
+    compare = near_dedup._compared
+    monkeypatch.setattr(near_dedup, "_compared", lambda pairs, *rest: compared.append(pairs.count()) or compare(pairs, *rest))
+    links = near_dedup._remaining_links(
+        rows.selectExpr("node", "1L bucket"), rows.selectExpr("node", "node label"), rows, 5, 0.8).collect()
+    assert [tuple(sorted(link)) for link in links] == [(7, 150)]
+    assert sum(compared) < len(texts)
+
+
 def test_shingles_count_as_often_as_they_occur(spark):
     line, rest = " ".join(f"l{j}" for j in range(10)), " ".join(f"r{j}" for j in range(190))
     texts = [" ".join([line] * n + [rest]) for n in (1, 2, 20, 21, 60)]
