@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ from riskbook.llm.hashing import text_blocks
 from riskbook.session import cut_lineage
 
 CACHED_WORDS = 1_000_000  # about 200 MB
+ROWS = 256  # texts that are taken out of a batch at a time
 # Characters that lower-casing and composition leave to themselves; other texts go to the tokenizer whole.
 _OTHER = re.compile("[^\t\n\r -~¡-¬®-įı-ſ]")
 # The vocabulary's words in lower-case Latin text: endings, letters, single digits, signs.
@@ -88,23 +90,32 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: in
     piece with the end token.  ``tokenizer`` is a path that every task can read."""
     id_type = docs.schema[id_col].dataType.simpleString()
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = _tokenizer(tokenizer), np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            texts = batch["text"].fillna("").tolist()
-            for part in text_blocks(texts, 1 << 22):
-                rows = []
-                for key, ids in zip(batch["id"].iloc[part], encode(texts[part]), strict=True):
-                    ids += end
-                    for piece, start in enumerate(range(0, len(ids), 4 * length)):
-                        own = ids[start : start + 4 * length]
-                        rows.append((key, piece, start // 4, len(own) // 4, zlib.crc32(own),
-                                     *([np.frombuffer(own, "<u4").astype(np.int32)] if keep_ids else [])))
-                yield pd.DataFrame(rows, columns=names)
+            # Few texts are Python strings at a time, and their ids leave the task before the next ones come.
+            for few in (batch.slice(first, ROWS) for first in range(0, len(batch), ROWS)):
+                texts = few.column(1).fill_null("").to_pylist()
+                for part in text_blocks(texts):
+                    rows, tokens = [], []
+                    for at, ids in enumerate(encode(texts[part]), part.start):
+                        ids += end
+                        for piece, start in enumerate(range(0, len(ids), 4 * length)):
+                            own = ids[start : start + 4 * length]
+                            rows.append((at, piece, start // 4, len(own) // 4, zlib.crc32(own)))
+                        if keep_ids:
+                            tokens.append(ids)
+                    at, piece, start, size, crc = np.array(rows, np.int64).T
+                    columns = [few.column(0).take(pa.array(at)), pa.array(piece.astype(np.int32)), *map(pa.array, (start, size, crc))]
+                    if keep_ids:
+                        borders = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)
+                        values = np.frombuffer(b"".join(tokens), "<u4").astype(np.int32)
+                        columns.append(pa.ListArray.from_arrays(pa.array(borders), pa.array(values)))
+                    yield pa.RecordBatch.from_arrays(columns, names)
 
     names = [id_col, "piece", "start", "length", "ids_crc32", *["ids"] * keep_ids]
     schema = f"`{id_col}` {id_type}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInPandas(cut, schema)
+    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(cut, schema)
 
 
 def fill_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:
