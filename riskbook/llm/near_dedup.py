@@ -33,6 +33,7 @@ from riskbook.session import cut_lineage
 
 _STEP = np.uint64(0xD1342543DE82EF95)
 DIFFERENCE_KEYS = 12
+FEW_LINKS = 100_000  # that one task follows in a second or two
 
 
 def prob_minhash(shingles: np.ndarray, offsets: np.ndarray, registers: int) -> np.ndarray:
@@ -151,7 +152,8 @@ def connect(labels: DataFrame, links: DataFrame) -> DataFrame:
     ``labels`` holds (node, label); a class is named by its smallest node.
     A step gives each class the smallest name among its neighbours and itself
     and then that class's own new name, so chains shrink by more than half;
-    names only fall, and an unchanged sum ends the loop.
+    names only fall, and an unchanged sum ends the loop.  Few links are followed in
+    one partition, which spares a shuffle for every join of every step.
     """
     edges = (
         links.join(labels, "node").withColumnRenamed("label", "a").drop("node")
@@ -159,14 +161,20 @@ def connect(labels: DataFrame, links: DataFrame) -> DataFrame:
         .where("a <> b")
     )
     edges = cut_lineage(edges.union(edges.select("b", "a")).distinct())
+    few = edges.count() <= FEW_LINKS
+
+    def gather(df: DataFrame) -> DataFrame:
+        return df.coalesce(1) if few else df
+
+    edges = gather(edges)
     names, before = edges.groupBy("a").agg(F.least("a", F.min("b")).alias("name")), None
     while True:
         for _ in range(2):
             offers = edges.join(names.withColumnRenamed("a", "b"), "b").select("a", "name")
-            names = names.union(offers).groupBy("a").agg(F.min("name").alias("name"))
+            names = gather(names.union(offers)).groupBy("a").agg(F.min("name").alias("name"))
             names = names.join(names.select(F.col("a").alias("name"), F.col("name").alias("next")), "name").select(
                 "a", F.col("next").alias("name"))
-        names = cut_lineage(names)
+        names = gather(cut_lineage(names))
         total = names.agg(F.sum(F.col("name").cast("decimal(30,0)"))).first()[0]
         if total == before:
             break
