@@ -33,7 +33,7 @@ from riskbook.session import cut_lineage
 
 _STEP = np.uint64(0xD1342543DE82EF95)
 DIFFERENCE_KEYS = 12
-FEW_LINKS = 100_000  # that one task follows in a second or two
+FEW_LINKS = 100_000  # that one task follows within a second, in about 10 MB
 
 
 def prob_minhash(shingles: np.ndarray, offsets: np.ndarray, registers: int) -> np.ndarray:
@@ -146,6 +146,20 @@ def _compared(pairs: DataFrame, texts: DataFrame, shingle: int, threshold: float
     )
 
 
+def _smallest_names(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each class (a) with the smallest name among all that the edges join to it;
+    every edge is there in both directions."""
+    edges = pd.concat(batches)[["a", "b"]].to_numpy(np.int64)
+    classes, ends = np.unique(edges, return_inverse=True)
+    a, b = ends.reshape(-1, 2).T
+    name, before = np.arange(len(classes)), None
+    while before is None or (name != before).any():
+        before, name = name, name.copy()
+        np.minimum.at(name, before[a], before[b])
+        name = name[name]
+    yield pd.DataFrame({"a": classes, "name": classes[name]})
+
+
 def connect(labels: DataFrame, links: DataFrame) -> DataFrame:
     """Merge the classes that ``links`` (node, hub) join.
 
@@ -153,7 +167,7 @@ def connect(labels: DataFrame, links: DataFrame) -> DataFrame:
     A step gives each class the smallest name among its neighbours and itself
     and then that class's own new name, so chains shrink by more than half;
     names only fall, and an unchanged sum ends the loop.  Few links are followed in
-    one partition, which spares a shuffle for every join of every step.
+    one task, which spares the joins of every step and their sort buffers.
     """
     edges = (
         links.join(labels, "node").withColumnRenamed("label", "a").drop("node")
@@ -161,28 +175,33 @@ def connect(labels: DataFrame, links: DataFrame) -> DataFrame:
         .where("a <> b")
     )
     edges = cut_lineage(edges.union(edges.select("b", "a")).distinct())
-    few = edges.count() <= FEW_LINKS
+    count = edges.count()
+    if not count:
+        return labels
+    if count <= FEW_LINKS:
+        names = edges.coalesce(1).mapInPandas(_smallest_names, "a long, name long")
+    else:
+        names = _followed(edges)
+    return cut_lineage(
+        labels.join(names.withColumnRenamed("a", "label"), "label", "left")
+        .select("node", F.coalesce("name", "label").alias("label"))
+    )
 
-    def gather(df: DataFrame) -> DataFrame:
-        return df.coalesce(1) if few else df
 
-    edges = gather(edges)
+def _followed(edges: DataFrame) -> DataFrame:
+    """The same names as by _smallest_names, for any number of edges."""
     names, before = edges.groupBy("a").agg(F.least("a", F.min("b")).alias("name")), None
     while True:
         for _ in range(2):
             offers = edges.join(names.withColumnRenamed("a", "b"), "b").select("a", "name")
-            names = gather(names.union(offers)).groupBy("a").agg(F.min("name").alias("name"))
+            names = names.union(offers).groupBy("a").agg(F.min("name").alias("name"))
             names = names.join(names.select(F.col("a").alias("name"), F.col("name").alias("next")), "name").select(
                 "a", F.col("next").alias("name"))
-        names = gather(cut_lineage(names))
+        names = cut_lineage(names)
         total = names.agg(F.sum(F.col("name").cast("decimal(30,0)"))).first()[0]
         if total == before:
-            break
+            return names
         before = total
-    return cut_lineage(
-        labels.join(names.withColumnRenamed("a", "label"), "label", "left")
-        .select("node", F.coalesce("name", "label").alias("label"))
-    )
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, shingle: int = 5,

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from riskbook.llm.hashing import text_blocks
 from riskbook.session import cut_lineage
 
-CACHED_WORDS = 1_000_000  # about 200 MB
+CACHED_WORDS = 200_000  # twice as many at most, about 80 MB
 ROWS = 256  # texts that are taken out of a batch at a time
 # Characters that lower-casing and composition leave to themselves; other texts go to the tokenizer whole.
 _OTHER = re.compile("[^\t\n\r -~¡-¬®-įı-ſ]")
@@ -46,6 +46,7 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for word, i in vocabulary.items() if word.endswith("</w>")]] = True
@@ -67,9 +68,12 @@ class WordTokenizer:
         out: list[bytes | None] = [None] * len(texts)
         for part in text_blocks(texts):
             words = [None if _OTHER.search(t) or "<|" in t else _WORD.findall(t.lower()) for t in texts[part]]
-            if len(self.known) > CACHED_WORDS:
-                self.known.clear()
-            self._learn(list(set().union(*(w for w in words if w)).difference(self.known)))
+            if len(self.known) > CACHED_WORDS:  # frequent words come back from the older ones, rare ones are forgotten
+                self.older, self.known = self.known, {}
+            new = set().union(*(w for w in words if w)).difference(self.known)
+            again = {w: self.older[w] for w in new if w in self.older}
+            self.known.update(again)
+            self._learn(list(new.difference(again)))
             get = self.known.__getitem__
             for i, own in enumerate(words, part.start):
                 out[i] = b"".join(map(get, own)) if own is not None else self._encode([texts[i]])[0]

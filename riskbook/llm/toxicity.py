@@ -25,7 +25,7 @@ BUCKETS = 1 << 20
 DIMENSIONS = 8
 PASSAGE = 8  # words
 SAMPLE_ROWS = 4000  # labelled texts that a model is fitted on, half of either class
-CACHED_WORDS = 500_000
+CACHED_WORDS = 100_000  # about 20 MB
 _WORDS = re.compile(r"[^\W\d_]+")
 
 

@@ -55,6 +55,19 @@ def test_known_words_give_the_tokenizers_ids():
     assert encode(texts) == encode._encode(texts) == encode(texts)
 
 
+def test_frequent_words_stay_known_while_rare_ones_are_forgotten(monkeypatch):
+    monkeypatch.setattr(packing, "CACHED_WORDS", 50)
+    encode, learned = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")), Counter()
+    learn = encode._learn
+    monkeypatch.setattr(encode, "_learn", lambda words: learned.update(words) or learn(words))
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    for a in letters:
+        texts = [f"the river {a}{b}x" for b in letters]
+        assert encode(texts) == encode._encode(texts)
+        assert len(encode.known) + len(encode.older) <= 2 * (50 + 28)
+    assert learned["the"] == learned["river"] == 1
+
+
 def test_sampled_pieces_decode_to_the_text_and_repeat():
     sampler = PieceSampler(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     keys = np.arange(len(ODD_TEXTS), dtype=np.uint64)

@@ -75,6 +75,21 @@ def test_few_pairs_are_compared_in_a_group_of_one_template(spark, monkeypatch):
     assert sum(compared) < len(texts)
 
 
+def test_few_links_are_followed_in_one_step_and_many_give_the_same_classes(spark, monkeypatch):
+    chain = np.random.default_rng(3).permutation(60).tolist()
+    links = [*zip(chain[:40], chain[1:41], strict=True), (chain[50], chain[51]), (chain[51], chain[50]), (7, 7)]
+    expected = {n: n for n in range(60)} | dict.fromkeys(chain[:41], min(chain[:41])) | dict.fromkeys(chain[50:52], min(chain[50:52]))
+    labels = spark.createDataFrame([(n, n) for n in range(60)], "node long, label long")
+    stored, cut_lineage = [], near_dedup.cut_lineage
+    monkeypatch.setattr(near_dedup, "cut_lineage", lambda df: stored.append(df) or cut_lineage(df))
+    found = near_dedup.connect(labels, spark.createDataFrame(links, "node long, hub long"))
+    assert dict(found.collect()) == expected
+    assert len(stored) == 2  # the edges and the result
+    monkeypatch.setattr(near_dedup, "FEW_LINKS", 0)
+    assert dict(near_dedup.connect(labels, spark.createDataFrame(links, "node long, hub long")).collect()) == expected
+    assert near_dedup.connect(labels, spark.createDataFrame([], "node long, hub long")).count() == 60
+
+
 def test_shingles_count_as_often_as_they_occur(spark):
     line, rest = " ".join(f"l{j}" for j in range(10)), " ".join(f"r{j}" for j in range(190))
     texts = [" ".join([line] * n + [rest]) for n in (1, 2, 20, 21, 60)]
